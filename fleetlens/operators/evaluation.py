@@ -15,52 +15,51 @@ DEGRADED_RECALL_FLOOR = 0.55
 
 def confusion_cells(runs: DataFrame) -> DataFrame:
     """Nine rows per run and split with a matrix, with row percentages."""
-    cells = []
+    parts = []
     for split, col in (("train", "train_confusion"), ("test", "test_confusion")):
-        m = F.col(col)
-        for i in range(mx.K):
-            for j in range(mx.K):
-                cells.append(
-                    F.when(m.isNotNull(), F.struct(
-                        F.lit(split).alias("split"), F.lit(i).alias("true_class"), F.lit(j).alias("predicted_class"),
-                        mx.cell(m, i, j).alias("count"),
-                        F.when(mx.row_sum(m, i) > 0, F.lit(100.0) * mx.cell(m, i, j) / mx.row_sum(m, i)).alias("row_percent"),
-                    ))
-                )
-    return runs.select("run_id", F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("c")).select(
-        "run_id", "c.split", "c.true_class", "c.predicted_class", "c.count", "c.row_percent"
-    )
+        staged = mx.with_cells(runs.where(F.col(col).isNotNull()).select("run_id", col), col, "c")
+        cells = [
+            F.struct(
+                F.lit(i).alias("true_class"), F.lit(j).alias("predicted_class"), mx.cell("c", i, j).alias("count"),
+                F.when(mx.row_sum("c", i) > 0, F.lit(100.0) * mx.cell("c", i, j) / mx.row_sum("c", i)).alias("row_percent"),
+            )
+            for i in range(mx.K)
+            for j in range(mx.K)
+        ]
+        parts.append(staged.select("run_id", F.lit(split).alias("split"), F.explode(F.array(*cells)).alias("x")))
+    return parts[0].unionByName(parts[1]).select("run_id", "split", "x.*")
 
 
 def classification_report(runs: DataFrame) -> DataFrame:
-    m = F.col("test_confusion")
+    staged = mx.with_cells(runs.where(F.col("test_confusion").isNotNull()), "test_confusion", "t")
     per_class = F.array(
         *[
             F.struct(
                 F.lit(i).alias("class"), F.lit(CLASS_NAMES[i]).alias("class_name"),
-                mx.precision(m, i).alias("precision"), mx.recall(m, i).alias("recall"),
-                mx.f1(m, i).alias("f1"), mx.row_sum(m, i).alias("support"),
+                mx.precision("t", i).alias("precision"), mx.recall("t", i).alias("recall"),
+                mx.f1("t", i).alias("f1"), mx.row_sum("t", i).alias("support"),
             )
             for i in range(mx.K)
         ]
     )
-    return runs.where(m.isNotNull()).select("run_id", F.explode(per_class).alias("c")).select("run_id", "c.*")
+    return staged.select("run_id", F.explode(per_class).alias("c")).select("run_id", "c.*")
 
 
 def summary_metrics(runs: DataFrame) -> DataFrame:
-    m, t = F.col("test_confusion"), F.col("train_confusion")
-    return runs.where(m.isNotNull()).select(
+    staged = mx.with_cells(mx.with_cells(runs.where(F.col("test_confusion").isNotNull()), "test_confusion", "t"), "train_confusion", "r")
+    has_train = F.col("train_confusion").isNotNull()
+    return staged.select(
         "run_id", "deployment", "family", "finished_at",
-        mx.total(m).alias("test_n"),
-        mx.accuracy(m).alias("accuracy"),
-        mx.macro(m, mx.precision).alias("precision_macro"),
-        mx.macro(m, mx.recall).alias("recall_macro"),
-        mx.macro(m, mx.f1).alias("f1_macro"),
-        mx.weighted(m, mx.precision).alias("precision_weighted"),
-        mx.weighted(m, mx.recall).alias("recall_weighted"),
-        mx.weighted(m, mx.f1).alias("f1_weighted"),
-        F.when(t.isNotNull(), mx.accuracy(t)).alias("train_accuracy"),
-        F.when(t.isNotNull(), mx.macro(t, mx.f1)).alias("train_f1_macro"),
+        mx.total("t").alias("test_n"),
+        mx.accuracy("t").alias("accuracy"),
+        mx.macro("t", mx.precision).alias("precision_macro"),
+        mx.macro("t", mx.recall).alias("recall_macro"),
+        mx.macro("t", mx.f1).alias("f1_macro"),
+        mx.weighted("t", mx.precision).alias("precision_weighted"),
+        mx.weighted("t", mx.recall).alias("recall_weighted"),
+        mx.weighted("t", mx.f1).alias("f1_weighted"),
+        F.when(has_train, mx.accuracy("r")).alias("train_accuracy"),
+        F.when(has_train, mx.macro("r", mx.f1)).alias("train_f1_macro"),
     )
 
 
@@ -69,33 +68,34 @@ def overfitting_status(gap):
 
 
 def run_scores(runs: DataFrame) -> DataFrame:
-    """Summary figures and gate of each run in one narrow projection (no join between them)."""
-    m, t = F.col("test_confusion"), F.col("train_confusion")
-    acc = mx.accuracy(m)
-    f1m = mx.macro(m, mx.f1)
-    tacc = F.when(t.isNotNull(), mx.accuracy(t))
-    gap = tacc - acc
-    status = overfitting_status(gap)
-    rec1 = mx.recall(m, 1)
+    """Summary figures and gate of each run: one narrow projection over the staged cells."""
+    summary = summary_metrics(runs)
+    staged = mx.with_cells(runs.where(F.col("test_confusion").isNotNull()).select("run_id", "model_version", "test_confusion"), "test_confusion", "t")
+    rec = staged.select("run_id", "model_version", mx.recall("t", 1).alias("degraded_recall"))
+    gap = F.col("train_accuracy") - F.col("accuracy")
     passed = (
-        F.coalesce(acc >= ACCURACY_GATE, F.lit(False))
-        & F.coalesce(f1m >= F1_GATE, F.lit(False))
-        & F.coalesce(status.isin("good", "moderate"), F.lit(False))
+        F.coalesce(F.col("accuracy") >= ACCURACY_GATE, F.lit(False))
+        & F.coalesce(F.col("f1_macro") >= F1_GATE, F.lit(False))
+        & F.coalesce(F.col("status").isin("good", "moderate"), F.lit(False))
     )
-    return runs.where(m.isNotNull()).select(
-        "run_id", "deployment", "family", "model_version", "finished_at",
-        acc.alias("accuracy"), f1m.alias("f1_macro"), gap.alias("gap"), status.alias("status"),
-        rec1.alias("degraded_recall"), (rec1 < DEGRADED_RECALL_FLOOR).alias("trigger_retraining"),
-        passed.alias("gate_passed"),
+    return (
+        summary.join(rec, "run_id")
+        .withColumn("gap", gap)
+        .withColumn("status", overfitting_status(F.col("gap")))
+        .withColumn("trigger_retraining", F.col("degraded_recall") < DEGRADED_RECALL_FLOOR)
+        .withColumn("gate_passed", passed)
+        .select(
+            "run_id", "deployment", "family", "model_version", "finished_at", "accuracy", "f1_macro", "gap", "status",
+            "degraded_recall", "trigger_retraining", "gate_passed",
+        )
     )
 
 
 def vendor_metrics(runs: DataFrame) -> DataFrame:
     v = runs.select("run_id", F.explode("vendor_confusion").alias("v")).where(F.col("v").isNotNull())
-    m = F.col("v.confusion")
-    return v.select(
-        "run_id", F.col("v.vendor").alias("vendor"), mx.total(m).alias("n_test"),
-        mx.accuracy(m).alias("accuracy"), mx.macro(m, mx.f1).alias("f1_macro"),
+    staged = mx.with_cells(v.select("run_id", F.col("v.vendor").alias("vendor"), F.col("v.confusion").alias("m")), "m", "v")
+    return staged.select(
+        "run_id", "vendor", mx.total("v").alias("n_test"), mx.accuracy("v").alias("accuracy"), mx.macro("v", mx.f1).alias("f1_macro"),
     ).where(F.col("n_test") > 0)
 
 
