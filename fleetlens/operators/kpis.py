@@ -79,10 +79,11 @@ def urgent_counts(fc: DataFrame) -> DataFrame:
 
 
 def mean_slope(fc: DataFrame) -> DataFrame:
-    # Four-place slopes are averaged as exact decimals: the mean is then the same whatever the
+    # Four-place slopes are summed as exact decimals: the mean is then the same whatever the
     # partitioning or batch split that fed the sum.
     rows = _keyed(fc).withColumn("__s", F.round("slope", 4).cast("decimal(24,4)"))
-    g = _grouped(rows, [OVERALL, BY_VENDOR, BY_CITY], {"m": F.avg("__s").cast("double"), "n": F.count("__s")})
+    exact_mean = F.try_divide(F.sum("__s").cast("double"), F.count("__s"))
+    g = _grouped(rows, [OVERALL, BY_VENDOR, BY_CITY], {"m": exact_mean, "n": F.count("__s")})
     g = g.where(_overall(g) | (F.col("n") > 0))
     return _kpi(g, F.lit("mean_slope"), F.coalesce("m", F.lit(0.0)))
 

@@ -61,6 +61,9 @@ def impute_mean(typed: DataFrame, cols, means: DataFrame | None = None) -> DataF
 def latest_per_device(typed: DataFrame, order_cols: list[str], key: str = "device_id") -> DataFrame:
     """The whole newest row per key, by ``order_cols`` descending (NULLs lose).
 
+    Rows that tie on every ordering column go to the greatest remaining values, in column
+    order, a missing value counting as the smallest: a filled copy wins over a blank one.
+
     Planned as a max over a struct that leads with the ordering columns: a partial aggregate
     runs before the shuffle, so a device holding a large share of all rows costs one row per
     map task in the exchange, not all its rows in one reducer.

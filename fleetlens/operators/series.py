@@ -24,8 +24,9 @@ def ordered_series(typed: DataFrame, spec: FamilySpec, n: int = SERIES_LENGTH) -
     so each reducer group holds at most ``n`` rows and ``collect_list`` stays bounded.
     """
     p = spec.prefix
+    # Readings sort by time, arrival, then raw signal text with missing text last.
     reading = F.struct(
-        "timestamp", "received_at", SIGNAL_TEXT,
+        "timestamp", "received_at", F.col(SIGNAL_TEXT).isNull().alias("text_missing"), SIGNAL_TEXT,
         F.col(spec.signal).alias("value"), "health_score", "root_cause", *spec.metadata,
     )
     rows = keep_keys_with_count(typed, "device_id", n)

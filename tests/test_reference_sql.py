@@ -1,0 +1,81 @@
+"""Each deterministic query equals its reference SQL run by DuckDB on the same tables."""
+
+import pytest
+
+from fleetlens.plans import diagnosis, forecast, health, kpis, models, rootcause, telemetry
+from fleetlens.plans.reference_sql import REFERENCE_SQL
+from tests.compare import duck_connection, duck_rows, mismatches, rows_of
+
+QUERIES = {
+    "fibre_ingest": telemetry.fibre_ingest,
+    "dsl_ingest": telemetry.dsl_ingest,
+    "fibre_mean_impute": telemetry.fibre_mean_impute,
+    "dsl_mean_impute": telemetry.dsl_mean_impute,
+    "fibre_snapshot": telemetry.fibre_snapshot,
+    "dsl_snapshot": telemetry.dsl_snapshot,
+    "vendor_counts": telemetry.vendor_counts,
+    "fibre_telemetry_profile": telemetry.fibre_telemetry_profile,
+    "dsl_telemetry_profile": telemetry.dsl_telemetry_profile,
+    "fibre_class_distribution": telemetry.fibre_class_distribution,
+    "dsl_class_distribution": telemetry.dsl_class_distribution,
+    "root_cause_distribution": telemetry.root_cause_distribution,
+    "fibre_label_correlations": telemetry.fibre_label_correlations,
+    "dsl_label_correlations": telemetry.dsl_label_correlations,
+    "fibre_rule_labels": telemetry.fibre_rule_labels,
+    "dsl_rule_labels": telemetry.dsl_rule_labels,
+    "dsl_line_capacity": telemetry.dsl_line_capacity,
+    "dsl_profile_labels": telemetry.dsl_profile_labels,
+    "rule_label_agreement": telemetry.rule_label_agreement,
+    "fibre_forecast_job": forecast.fibre_forecast_job,
+    "dsl_forecast_job": forecast.dsl_forecast_job,
+    "fibre_critical_devices": forecast.fibre_critical_devices,
+    "dsl_critical_devices": forecast.dsl_critical_devices,
+    "risk_counts": kpis.risk_counts,
+    "urgent_counts": kpis.urgent_counts,
+    "mean_slope": kpis.mean_slope,
+    "health_state_counts": kpis.health_state_counts,
+    "model_kpis": kpis.model_kpis,
+    "fleet_kpis": kpis.fleet_kpis,
+    "parse_diagnoses": diagnosis.parse_diagnoses,
+    "diagnosis_probabilities": diagnosis.diagnosis_probabilities,
+    "cause_counts": diagnosis.cause_counts,
+    "diagnosis_summary": diagnosis.diagnosis_summary,
+    "diagnosis_with_measurements": diagnosis.diagnosis_with_measurements,
+    "diagnosis_parse_quality": diagnosis.diagnosis_parse_quality,
+    "urgent_devices_report": diagnosis.urgent_devices_report,
+    "city_risk_overview": diagnosis.city_risk_overview,
+    "cause_documents": rootcause.cause_documents,
+    "run_confusion_cells": models.run_confusion_cells,
+    "run_classification_report": models.run_classification_report,
+    "run_summary_metrics": models.run_summary_metrics,
+    "run_quality_gate": models.run_quality_gate,
+    "run_vendor_metrics": models.run_vendor_metrics,
+    "champion_promotion": models.champion_promotion,
+    "current_champions": models.current_champions,
+    "source_versions": models.source_versions,
+    "retrain_signals": models.retrain_signals,
+    "class_weights": health.class_weights,
+}
+
+
+def test_every_reference_has_a_query():
+    assert set(REFERENCE_SQL) == set(QUERIES)
+
+
+def _check(spark, data_dir, name):
+    df = QUERIES[name](spark, data_dir)
+    cols = df.columns
+    got = rows_of(df, cols)
+    want = duck_rows(duck_connection(data_dir), REFERENCE_SQL[name], cols)
+    bad = mismatches(got, want)
+    assert not bad, f"{name}: {len(bad)} rows differ, e.g. {bad[:2]}"
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_small_tables(spark, small_dir, name):
+    _check(spark, small_dir, name)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_odd_tables(spark, odd_dir, name):
+    _check(spark, odd_dir, name)
