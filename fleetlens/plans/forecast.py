@@ -55,3 +55,14 @@ def fibre_critical_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dsl_critical_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _critical(spark, data_dir, DSL)
+
+
+def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family: forecast devices, mean of the unrounded slopes and devices per risk level."""
+    from pyspark.sql import functions as F
+
+    parts = [
+        series.forecast_summary(series.forecast(typed_telemetry(spark, data_dir, spec), spec)).select(F.lit(spec.name).alias("family"), "*")
+        for spec in (FIBRE, DSL)
+    ]
+    return parts[0].unionByName(parts[1])

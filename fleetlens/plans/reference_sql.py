@@ -568,6 +568,13 @@ FROM s WHERE train_rows > 0"""
 
 CLASS_WEIGHTS_SQL = _class_weights()
 
+FORECAST_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{spec.name}' AS family, count(*) AS devices, avg(slope) AS mean_slope, "
+    + ", ".join(f"count_if(risk_level = '{lv}') AS {lv}" for lv in ("critique", "eleve", "modere", "faible", "stable"))
+    + f" FROM ({_forecast(spec)})"
+    for spec in (FIBRE, DSL)
+)
+
 FLEET_KPIS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS metric, deployment, family, vendor, city, bucket, value FROM ({sql})"
     for name, sql in (
@@ -625,4 +632,5 @@ REFERENCE_SQL = {
     "champion_promotion": CHAMPION_PROMOTION_SQL,
     "current_champions": CURRENT_CHAMPIONS_SQL,
     "fleet_kpis": FLEET_KPIS_SQL,
+    "forecast_summary": FORECAST_SUMMARY_SQL,
 }

@@ -30,6 +30,7 @@ QUERIES = {
     "dsl_forecast_job": forecast.dsl_forecast_job,
     "fibre_critical_devices": forecast.fibre_critical_devices,
     "dsl_critical_devices": forecast.dsl_critical_devices,
+    "forecast_summary": forecast.forecast_summary,
     "risk_counts": kpis.risk_counts,
     "urgent_counts": kpis.urgent_counts,
     "mean_slope": kpis.mean_slope,
