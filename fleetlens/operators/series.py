@@ -17,6 +17,15 @@ from fleetlens.spec import FamilySpec
 SERIES_LENGTH = 10
 
 
+def reading_struct(spec: FamilySpec):
+    """One reading as a struct whose natural order is the series order: time, arrival, then the
+    raw signal text with missing text last, then the remaining values."""
+    return F.struct(
+        "timestamp", "received_at", F.col(SIGNAL_TEXT).isNull().alias("text_missing"), SIGNAL_TEXT,
+        F.col(spec.signal).alias("value"), "health_score", "root_cause", *spec.metadata,
+    )
+
+
 def ordered_series(typed: DataFrame, spec: FamilySpec, n: int = SERIES_LENGTH) -> DataFrame:
     """One row per device with exactly ``n`` readings: the readings sorted by time, plus statistics.
 
@@ -24,14 +33,9 @@ def ordered_series(typed: DataFrame, spec: FamilySpec, n: int = SERIES_LENGTH) -
     so each reducer group holds at most ``n`` rows and ``collect_list`` stays bounded.
     """
     p = spec.prefix
-    # Readings sort by time, arrival, then raw signal text with missing text last.
-    reading = F.struct(
-        "timestamp", "received_at", F.col(SIGNAL_TEXT).isNull().alias("text_missing"), SIGNAL_TEXT,
-        F.col(spec.signal).alias("value"), "health_score", "root_cause", *spec.metadata,
-    )
     rows = keep_keys_with_count(typed, "device_id", n)
     return rows.groupBy("device_id").agg(
-        F.array_sort(F.collect_list(reading)).alias("readings"),
+        F.array_sort(F.collect_list(reading_struct(spec))).alias("readings"),
         F.avg(spec.signal).alias(f"{p}_mean"),
         F.stddev_samp(spec.signal).alias(f"{p}_std"),
         F.min(spec.signal).alias(f"{p}_min"),
@@ -39,38 +43,39 @@ def ordered_series(typed: DataFrame, spec: FamilySpec, n: int = SERIES_LENGTH) -
     )
 
 
-def forecast(typed: DataFrame, spec: FamilySpec, n: int = SERIES_LENGTH) -> DataFrame:
-    """The forecast row per complete device (``typed`` must carry ``SIGNAL_TEXT``)."""
+def from_readings(s: DataFrame, spec: FamilySpec, n: int = SERIES_LENGTH, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Forecast fields from a sorted ``readings`` array of ``n`` readings (plus ``keep`` columns)."""
     p = spec.prefix
-    s = ordered_series(typed, spec, n)
     last_reading = F.element_at("readings", n)
-    first = F.element_at("readings", 1)["value"]
-    last = last_reading["value"]
-    slope = rules.endpoint_slope(F.col(f"{p}_first"), F.col(f"{p}_last"), n)
-    lower, upper = rules.confidence_band(F.col(f"{p}_last"), F.col(f"{p}_std"))
-    steps = rules.steps_to_threshold(F.col(f"{p}_last"), F.col("slope"), spec.threshold)
     meta = [last_reading[c].alias(c) for c in spec.metadata]
     base = s.select(
-        "device_id",
-        *meta,
+        "device_id", *meta, *keep,
         last_reading["health_score"].alias("health_score"),
         last_reading["root_cause"].alias("root_cause"),
         F.transform("readings", lambda r: r["value"]).alias(f"{p}_series"),
         F.transform("readings", lambda r: r["timestamp"]).alias("timestamp_series"),
-        first.alias(f"{p}_first"),
-        last.alias(f"{p}_last"),
-        f"{p}_mean", f"{p}_std", f"{p}_min", f"{p}_max",
+        F.element_at("readings", 1)["value"].alias(f"{p}_first"),
+        last_reading["value"].alias(f"{p}_last"),
     )
+    slope = rules.endpoint_slope(F.col(f"{p}_first"), F.col(f"{p}_last"), n)
+    steps = rules.steps_to_threshold(F.col(f"{p}_last"), F.col("slope"), spec.threshold)
     return (
         base.withColumn("slope", slope)
         .withColumn("steps_to_threshold", steps)
-        .withColumn("ci_lower", lower)
-        .withColumn("ci_upper", upper)
         .withColumn("risk_level", rules.forecast_risk(F.col("slope"), F.col("steps_to_threshold")))
         .withColumn("trend", rules.trend_label(F.col("slope")))
     )
 
 
+def forecast(typed: DataFrame, spec: FamilySpec, n: int = SERIES_LENGTH) -> DataFrame:
+    """The forecast row per complete device (``typed`` must carry ``SIGNAL_TEXT``)."""
+    p = spec.prefix
+    stats = (f"{p}_mean", f"{p}_std", f"{p}_min", f"{p}_max")
+    fc = from_readings(ordered_series(typed, spec, n), spec, n, keep=stats)
+    lower, upper = rules.confidence_band(F.col(f"{p}_last"), F.col(f"{p}_std"))
+    return fc.withColumn("ci_lower", lower).withColumn("ci_upper", upper)
+
+
 def forecast_columns(spec: FamilySpec) -> list[str]:
     p = spec.prefix
     return [

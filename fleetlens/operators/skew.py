@@ -28,6 +28,9 @@ def keep_keys_with_count(df: DataFrame, key: str, rows: int, limit: int = HOT_KE
     the ``limit`` heaviest keys; the remaining keys reach a semi join on the key whose partitioning
     the caller's aggregate reuses.
     """
+    # A NULL key never matches a join; filtering it here gives both uses of ``counts`` the same
+    # plan, so Spark computes the count exchange once and reuses it.
+    df = df.where(F.col(key).isNotNull())
     counts = key_counts(df, key)
     hot = counts.where(F.col("__rows") > rows).orderBy(F.col("__rows").desc()).limit(limit).select(key)
     exact = counts.where(F.col("__rows") == rows).select(key)

@@ -21,7 +21,7 @@ def forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     state = new_run_dir(spark, "forecast_stream")
     for spec in (FIBRE, DSL):
         ForecastStream(spark, spec, state).run(data_dir)
-    return read_forecasts(spark, state, RESULT_COLUMNS)
+    return read_forecasts(spark, state, (FIBRE, DSL), RESULT_COLUMNS)
 
 
 def fibre_latest_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,12 @@ table is replaced as a whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.plans.kpis import refresh_kpis
 from fleetlens.sources.schemas import EVALUATION_RUNS, MODEL_REPLIES, raw_telemetry_schema
 from fleetlens.spec import DSL, FIBRE
 from fleetlens.streaming.common import DEFAULT_BUCKETS, exists, run_available, table_stream, write_batch
-from fleetlens.streaming.forecast import STORED_COLUMNS, _STORED_TYPES, ForecastStream
+from fleetlens.streaming.forecast import ForecastStream, read_forecasts
 
 
 class KpiRefreshStream:
@@ -33,11 +32,7 @@ class KpiRefreshStream:
         return self.spark.read.parquet(path).drop("batch_id").dropDuplicates([key])
 
     def refresh(self) -> None:
-        fc_path = f"{self.state_dir}/forecast"
-        if exists(self.spark, fc_path):
-            forecasts = self.spark.read.parquet(fc_path).where(F.col("device_id").isNotNull()).select(*STORED_COLUMNS)
-        else:
-            forecasts = self.spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _STORED_TYPES))
+        forecasts = read_forecasts(self.spark, self.state_dir, (FIBRE, DSL))
         replies = self._stored(self.replies, MODEL_REPLIES, "reply_id")
         runs = self._stored(self.runs, EVALUATION_RUNS, "run_id")
         refresh_kpis(self.spark, forecasts, replies, runs, self.kpi_dir)

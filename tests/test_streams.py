@@ -61,7 +61,7 @@ def test_forecast_stream_equals_batch(spark, odd_dir, landing, state):
     _feed(dsl, 3)
     for spec in (FIBRE, DSL):
         ForecastStream(spark, spec, state, buckets=8).run(landing, max_files_per_trigger=1)
-    got = rows_of(read_forecasts(spark, state, RESULT_COLUMNS), RESULT_COLUMNS)
+    got = rows_of(read_forecasts(spark, state, (FIBRE, DSL), RESULT_COLUMNS), RESULT_COLUMNS)
     parts = []
     for spec, fn in ((FIBRE, forecast.fibre_forecast), (DSL, forecast.dsl_forecast)):
         parts.append(fn(spark, odd_dir).select(F.lit(spec.name).alias("family"), "device_id",
