@@ -1,19 +1,19 @@
 """Scoring requests as they arrive, exactly once per (request_id, instance).
 
-Each batch keeps one copy per request_id, drops ids already handled by earlier batches (read
-from the ``seen`` log, never from the batch itself, so a replayed batch is handled the same
-way), validates, scores with models loaded once per run, and writes predictions, quarantine and
-seen ids under its batch id.
+Copies of a request are removed by the stream's own deduplication on ``request_id``, whose
+seen ids live in the checkpointed state store: each batch costs in proportion to its size, and
+a replayed batch sees the same state. Each batch then validates, scores with models loaded once
+per run, and writes predictions and quarantine under its batch id (overwrite), so a replay
+rewrites the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import scoring
 from fleetlens.sources.schemas import SCORING_REQUESTS
-from fleetlens.streaming.common import exists, run_available, table_stream, write_batch
+from fleetlens.streaming.common import run_available, table_stream, write_batch
 
 
 class ScoreRequestStream:
@@ -23,29 +23,21 @@ class ScoreRequestStream:
         self.models = models
         self.sink = f"{state_dir}/predictions"
         self.quarantine = f"{state_dir}/quarantine"
-        self.seen = f"{state_dir}/seen"
         self.checkpoint = f"{state_dir}/checkpoints/scoring"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        reqs = batch.dropDuplicates(["request_id"])
-        if exists(self.spark, self.seen):
-            earlier = self.spark.read.parquet(self.seen).where(F.col("batch_id") < batch_id).select("request_id")
-            reqs = reqs.join(earlier, "request_id", "left_anti")
-        reqs = reqs.persist()
-        validated = scoring.validate_requests(reqs).persist()
+        validated = scoring.validate_requests(batch).persist()
         parts = [scoring.score_valid(validated, model, spec, version) for spec, model, version in self.models.values()]
         scored = parts[0]
         for p in parts[1:]:
             scored = scored.unionByName(p)
         write_batch(scored, self.sink, batch_id)
         write_batch(scoring.quarantine(validated), self.quarantine, batch_id)
-        write_batch(reqs.select("request_id"), self.seen, batch_id)
         validated.unpersist()
-        reqs.unpersist()
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = None):
         stream = table_stream(self.spark, source_dir, "scoring_requests", SCORING_REQUESTS, max_files_per_trigger)
-        return run_available(stream, self.handle, self.checkpoint)
+        return run_available(stream.dropDuplicates(["request_id"]), self.handle, self.checkpoint)
 
 
 def read_predictions(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Polls are appended to a store per batch. A poll time of a deployment is settled once the
 deployment has been seen ``lateness_s`` past it; settled poll times are folded in time order
-with the deployment's saved state (first poll time, last firing, last emitted time) and
-emitted once. The state is saved as a snapshot per batch id, so a replayed batch starts from
+with the deployment's saved state (first poll time, last firing, last emitted time and the
+highest modification time seen per dataset) and emitted once. Only polls after the emitted
+times are read back, so a batch does not reread the whole log. The state is saved as a snapshot per batch id, so a replayed batch starts from
 the same state and rewrites the same rows. ``close()`` settles everything left once the log is
 complete (a bounded replay); rows it emits go to a separate closing table.
 """
@@ -11,7 +12,7 @@ complete (a bounded replay); rows it emits go to a separate closing table.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import governance
@@ -23,7 +24,10 @@ DECISION_SCHEMA = (
     "deployment string, polled_at timestamp_ntz, new_data boolean, scheduled boolean, degraded boolean, "
     "in_cooldown boolean, fired boolean"
 )
-STATE_SCHEMA = "deployment string, first_at timestamp_ntz, last_fire timestamp_ntz, emitted_upto timestamp_ntz"
+STATE_SCHEMA = (
+    "deployment string, first_at timestamp_ntz, last_fire timestamp_ntz, emitted_upto timestamp_ntz, "
+    "seen map<string, timestamp_ntz>"
+)
 
 
 def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -59,15 +63,45 @@ class RetrainDecisionStream:
             return self.spark.createDataFrame([], STATE_SCHEMA)
         return snaps.where(F.col("batch_id") == last).drop("batch_id")
 
+    def _pending_times(self, polls: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Poll times not yet emitted, with their flags.
+
+        New data compares a dataset's modification time with the highest seen at earlier poll
+        times: the emitted ones (kept in the state) and the earlier pending ones (a window).
+        """
+        per_ds = polls.groupBy("deployment", "dataset", "polled_at").agg(
+            F.max("modified_at").alias("modified_at"), F.collect_set("metrics_run_id").alias("run_ids")
+        )
+        w = Window.partitionBy("deployment", "dataset").orderBy("polled_at").rowsBetween(Window.unboundedPreceding, -1)
+        seen = F.element_at(F.col("seen"), F.col("dataset"))
+        per_ds = per_ds.join(state.select("deployment", "seen"), "deployment", "left").withColumn(
+            "new", F.coalesce(F.col("modified_at") > F.greatest(F.max("modified_at").over(w), seen), F.lit(False))
+        )
+        bad = self.scores.where(
+            F.coalesce(F.col("accuracy") < 0.80, F.lit(False)) | F.coalesce(F.col("degraded_recall") < 0.55, F.lit(False))
+        ).select(F.col("run_id").alias("bad_run"))
+        runs = per_ds.select("deployment", "polled_at", F.explode("run_ids").alias("bad_run")).join(bad, "bad_run", "left_semi")
+        deg = runs.select("deployment", "polled_at").distinct().withColumn("degraded", F.lit(True))
+        times = per_ds.groupBy("deployment", "polled_at").agg(F.max(F.col("new").cast("int")).cast("boolean").alias("new_data"))
+        times = times.join(deg, ["deployment", "polled_at"], "left").withColumn("degraded", F.coalesce("degraded", F.lit(False)))
+        return times, per_ds
+
     def _settle(self, upto_batch: int, close: bool):
-        polls = self.spark.read.parquet(self.store).where(F.col("batch_id") <= upto_batch).drop("batch_id").dropDuplicates(["poll_id"])
-        times = governance.poll_times(polls, self.scores)
         state = self._state_before(upto_batch + (1 if close else 0))
+        floor = state.agg(F.min("emitted_upto")).first()[0]
+        polls = self.spark.read.parquet(self.store).where(F.col("batch_id") <= upto_batch)
+        if floor is not None:
+            # A literal bound reaches the Parquet scan: files of settled times are skipped by their statistics.
+            polls = polls.where(F.col("polled_at") > F.lit(floor))
+        polls = polls.drop("batch_id").dropDuplicates(["poll_id"])
+        polls = polls.join(state.select("deployment", "emitted_upto"), "deployment", "left").where(
+            F.col("emitted_upto").isNull() | (F.col("polled_at") > F.col("emitted_upto"))
+        ).drop("emitted_upto")
+        times, per_ds = self._pending_times(polls, state)
         horizon = polls.groupBy("deployment").agg(
             (F.max("polled_at") - F.make_dt_interval(secs=F.lit(self.lateness_s))).alias("horizon")
         )
-        todo = times.join(state, "deployment", "left").join(horizon, "deployment")
-        todo = todo.where(F.col("emitted_upto").isNull() | (F.col("polled_at") > F.col("emitted_upto")))
+        todo = times.join(state.select("deployment", "first_at", "last_fire"), "deployment", "left").join(horizon, "deployment")
         if not close:
             todo = todo.where(F.col("polled_at") <= F.col("horizon"))
         todo = todo.persist()
@@ -76,11 +110,20 @@ class RetrainDecisionStream:
             F.min("polled_at").alias("__first"), F.max("polled_at").alias("__upto"),
             F.max(F.when(F.col("fired"), F.col("polled_at"))).alias("__fire"),
         )
-        new_state = state.join(progress, "deployment", "full").select(
+        newest = per_ds.join(emitted.select("deployment", "polled_at"), ["deployment", "polled_at"], "left_semi").groupBy(
+            "deployment", "dataset"
+        ).agg(F.max("modified_at").alias("m")).where(F.col("m").isNotNull()).groupBy("deployment").agg(
+            F.map_from_entries(F.collect_list(F.struct("dataset", "m"))).alias("__seen")
+        )
+        merged_seen = F.when(F.col("seen").isNull(), F.col("__seen")).when(F.col("__seen").isNull(), F.col("seen")).otherwise(
+            F.map_zip_with("seen", "__seen", lambda k, a, b: F.greatest(a, b))
+        )
+        new_state = state.join(progress, "deployment", "full").join(newest, "deployment", "left").select(
             "deployment",
             F.coalesce("first_at", "__first").alias("first_at"),
             F.greatest("last_fire", "__fire").alias("last_fire"),
             F.greatest("emitted_upto", "__upto").alias("emitted_upto"),
+            merged_seen.alias("seen"),
         )
         return emitted, new_state, todo
 
