@@ -38,7 +38,8 @@ def nearest_causes(queries: DataFrame, cause_vectors: DataFrame, k: int = 3) ->
     joined = queries.join(F.broadcast(per_family), "family")
 
     def dist(c):
-        return F.aggregate(F.zip_with(c["vector"], F.col("vector"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+        diff = F.zip_with(c["vector"], F.col("vector"), lambda a, b: (a.cast("double") - b.cast("double")) * (a.cast("double") - b.cast("double")))
+        return F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x)
 
     ranked = F.slice(
         F.array_sort(F.transform("causes", lambda c: F.struct(dist(c).alias("distance"), c["cause_no"].alias("cause_no"), c["cause"].alias("cause")))),
