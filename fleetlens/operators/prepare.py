@@ -92,3 +92,25 @@ def snapshot(typed_with_text: DataFrame, spec: FamilySpec, means: DataFrame | No
 
 def snapshot_columns(spec: FamilySpec) -> list[str]:
     return ["device_id", "timestamp", *spec.features, "health_score", *spec.metadata]
+
+
+def union_vendors(frames: dict[str, DataFrame]) -> DataFrame:
+    """Stack per-vendor telemetry tables, tagging each row with its vendor.
+
+    The tables must carry the same columns; a mismatch is an error rather than silent NULLs.
+    """
+    items = list(frames.items())
+    first_cols = set(items[0][1].columns)
+    for vendor, df in items[1:]:
+        if set(df.columns) != first_cols:
+            raise ValueError(f"columns of {vendor} differ: {sorted(set(df.columns) ^ first_cols)}")
+    tagged = [df.withColumn("vendor", F.lit(vendor)) for vendor, df in items]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def preview(df: DataFrame, order: list[str], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order``: a top-k, planned as a bounded take-ordered."""
+    return df.orderBy(*order).limit(k)

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        # Full microsecond precision: the CSV default keeps only milliseconds.
+        writer = (
+            writer.option("header", "true")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -4,6 +4,7 @@ a row logged twice under one key, keeps one copy per key (copies are identical).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.sources import schemas
 from fleetlens.spec import FamilySpec
@@ -39,3 +40,56 @@ def read_dataset_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_requests", schemas.SCORING_REQUESTS).dropDuplicates(["request_id"])
+
+
+def read_telemetry_csv(spark: SparkSession, path: str, spec: FamilySpec) -> DataFrame:
+    """Raw telemetry exported as UTF-8 CSV with a header: every column read as declared, never inferred."""
+    return (
+        spark.read.schema(schemas.raw_telemetry_schema(spec))
+        .option("header", "true")
+        .option("encoding", "UTF-8")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+
+
+def read_results(spark: SparkSession, path: str, schema, optional: bool = False) -> DataFrame:
+    """JSON results (JSON Lines or one document per file) with a declared schema.
+
+    With ``optional``, a missing path reads as an empty frame, as monitoring treats absent results.
+    """
+    try:
+        return spark.read.schema(schema).option("multiLine", "true").json(path)
+    except Exception as exc:
+        if optional and ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def read_knowledge_base(spark: SparkSession, path: str, family: str) -> DataFrame:
+    """A cause catalog stored as one JSON array of ``{Cause, Indicators, Description}``; the
+    position in the file gives ``cause_no`` from 1."""
+    item = "array<struct<Cause: string, Indicators: array<string>, Description: string>>"
+    doc = spark.read.text(path, wholetext=True)
+    return doc.select(F.posexplode(F.from_json("value", item)).alias("pos", "c")).select(
+        F.lit(family).alias("family"), (F.col("pos") + 1).cast("int").alias("cause_no"),
+        F.col("c.Cause").alias("cause"), F.col("c.Indicators").alias("indicators"), F.col("c.Description").alias("description"),
+    )
+
+
+def file_versions(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Last modification time of each watched raw dataset (``{dataset: path or glob}``).
+
+    The binary-file source lists files with their modification times; file contents are not
+    read because only metadata columns are selected.
+    """
+    parts = [
+        spark.read.format("binaryFile").load(p).select(F.lit(name).alias("dataset"), "path", "modificationTime")
+        for name, p in paths.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("dataset").agg(
+        F.max("modificationTime").cast("timestamp_ntz").alias("modified_at"), F.count(F.lit(1)).alias("files")
+    )
