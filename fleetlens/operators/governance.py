@@ -141,3 +141,81 @@ def fold_poll_times(state: WatcherState, rows, every_s: int = SCHEDULE_EVERY_S,
             state.last_fire = at
         out.append((deployment, at, bool(new_data), bool(scheduled), bool(degraded), bool(in_cooldown), fired))
     return out
+
+
+_EPOCH_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', polled_at)"
+
+
+def _next_pointers(times: DataFrame, every_s: int, cooldown_s: int) -> DataFrame:
+    """Per poll time: where the next firing would be if this poll fired, and the first firing.
+
+    After a firing at t the next one is the earlier of: the first poll with a reason at least
+    ``cooldown_s`` later, and the first poll at least ``every_s`` later (the schedule fires by
+    itself). Both are minima over growing frames in descending time order, which Spark computes
+    in one streaming pass per deployment without holding the deployment's log in memory.
+    """
+    us = 1_000_000
+    t = times.withColumn("ts", F.expr(_EPOCH_MICROS)).withColumn("event", F.col("new_data") | F.col("degraded"))
+    later = Window.partitionBy("deployment").orderBy(F.col("ts").desc())
+    nxt_event = F.min(F.when(F.col("event"), F.col("ts"))).over(later.rangeBetween(Window.unboundedPreceding, -cooldown_s * us))
+    nxt_sched = F.min("ts").over(later.rangeBetween(Window.unboundedPreceding, -every_s * us))
+    first = F.min("ts").over(Window.partitionBy("deployment"))
+    return (
+        t.withColumn("nxt", F.least(nxt_event, nxt_sched))
+        .withColumn("first_ts", first)
+        .withColumn(
+            "start",
+            F.min(F.when(F.col("event") | (F.col("ts") - F.col("first_ts") >= every_s * us), F.col("ts"))).over(
+                Window.partitionBy("deployment")
+            ),
+        )
+    )
+
+
+def fired_poll_times(pointers: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """(deployment, ts) of every firing: the chain start, nxt(start), nxt(nxt(start)), ...
+
+    Pointer doubling: ``jump`` maps a poll time to its 2^k-th successor and ``reached`` holds
+    the first 2^k firings; each round is two equi-joins on (deployment, ts), so the chain of any
+    length is found in log2(firings) rounds, spread over the cluster. Lineage is cut by
+    checkpointing each round (``spark.checkpoint.dir``).
+    """
+    jump = pointers.select("deployment", "ts", F.col("nxt").alias("to")).where(F.col("to").isNotNull())
+    reached = pointers.select("deployment", F.col("start").alias("ts")).where(F.col("ts").isNotNull()).distinct()
+    jump, reached = jump.checkpoint(), reached.checkpoint()
+    size = reached.count()
+    for _ in range(max_rounds):
+        step = reached.join(jump, ["deployment", "ts"]).select("deployment", F.col("to").alias("ts"))
+        grown = reached.unionByName(step).distinct().checkpoint()
+        new_size = grown.count()
+        j2 = jump.alias("a").join(jump.alias("b"), (F.col("a.deployment") == F.col("b.deployment")) & (F.col("a.to") == F.col("b.ts")))
+        jump = j2.select(F.col("a.deployment").alias("deployment"), F.col("a.ts").alias("ts"), F.col("b.to").alias("to")).checkpoint()
+        reached = grown
+        if new_size == size:
+            return reached
+        size = new_size
+    raise RuntimeError("firing chain longer than 2**max_rounds poll times")
+
+
+def decisions_from_fires(pointers: DataFrame, fires: DataFrame, every_s: int, cooldown_s: int) -> DataFrame:
+    """Reasons, cooldown and firing of every poll time, given the set of firings."""
+    us = 1_000_000
+    marked = pointers.join(fires.withColumn("fired", F.lit(True)), ["deployment", "ts"], "left").withColumn(
+        "fired", F.coalesce("fired", F.lit(False))
+    )
+    before = Window.partitionBy("deployment").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("fired"), F.col("ts"))).over(before)
+    out = marked.withColumn("last_fire", last)
+    return out.select(
+        "deployment", "polled_at", "new_data",
+        (F.col("ts") - F.coalesce("last_fire", "first_ts") >= every_s * us).alias("scheduled"),
+        "degraded",
+        F.coalesce(F.col("ts") - F.col("last_fire") < cooldown_s * us, F.lit(False)).alias("in_cooldown"),
+        "fired",
+    )
+
+
+def retrain_replay(times: DataFrame, every_s: int = SCHEDULE_EVERY_S, cooldown_s: int = COOLDOWN_S) -> DataFrame:
+    """The watcher over whole poll logs, distributed (same result as ``fold_poll_times``)."""
+    pointers = _next_pointers(times, every_s, cooldown_s).checkpoint()
+    return decisions_from_fires(pointers, fired_poll_times(pointers), every_s, cooldown_s)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import evaluation, governance
 from fleetlens.sources.sinks import append_table
 from fleetlens.sources.tables import read_dataset_polls, read_evaluation_runs
-from fleetlens.workspace import new_run_dir
+from fleetlens.workspace import new_run_dir, work_root
 
 
 def run_confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +90,15 @@ def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def retrain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watcher replay: flags come from window expressions; the cooldown fold runs per deployment.
+    """Watcher replay: flags from window expressions, firings by pointer doubling (no per-deployment loop)."""
+    work_root(spark)
+    scores = evaluation.run_scores(read_evaluation_runs(spark, data_dir))
+    times = governance.poll_times(read_dataset_polls(spark, data_dir), scores)
+    return governance.retrain_replay(times)
 
-    Only (deployment, time, two flags) reach Python, one deployment's poll times per group.
-    """
+
+def retrain_decisions_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same replay as a sequential fold per deployment (one group per deployment's log)."""
     scores = evaluation.run_scores(read_evaluation_runs(spark, data_dir))
     times = governance.poll_times(read_dataset_polls(spark, data_dir), scores)
     return times.groupBy("deployment").applyInPandas(_fold_group, DECISION_SCHEMA)

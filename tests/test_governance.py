@@ -49,3 +49,27 @@ def test_promotion_rules(spark):
     }
     champ = {r.deployment: r for r in governance.current_champions(governance.promotion_decisions(scores)).collect()}
     assert champ["d"].champion_run_id == 5 and champ["d"].promotions == 3
+
+
+def test_distributed_replay_equals_sequential_fold(spark, odd_dir):
+    from fleetlens.plans import models
+
+    a = models.retrain_decisions(spark, odd_dir)
+    b = models.retrain_decisions_sequential(spark, odd_dir)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_distributed_replay_on_built_polls(spark):
+    # Poll times chosen around the cooldown and schedule boundaries.
+    minutes = [0, 15, 30, 44, 45, 60, 405, 406, 800, 829, 830, 1300]
+    events = {15: (True, False), 30: (True, False), 44: (True, False), 45: (False, True), 829: (True, False), 830: (True, False)}
+    rows = [("d", _at(m), *events.get(m, (False, False))) for m in minutes]
+    rows += [("e", _at(m), False, False) for m in (0, 360, 361, 720)]
+    times = spark.createDataFrame(rows, "deployment string, polled_at timestamp_ntz, new_data boolean, degraded boolean")
+    got = {(r.deployment, r.polled_at): tuple(r)[2:] for r in governance.retrain_replay(times).collect()}
+    want = {}
+    for dep in ("d", "e"):
+        seq = sorted((r for r in rows if r[0] == dep), key=lambda r: r[1])
+        for out in governance.fold_poll_times(governance.WatcherState(), seq):
+            want[(out[0], out[1])] = out[2:]
+    assert got == want
