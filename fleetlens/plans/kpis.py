@@ -41,26 +41,27 @@ def model_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 KPI_GROUPS = ("risk_counts", "urgent_counts", "mean_slope", "health_state_counts", "cause_counts", "model_kpis")
 
 
-def kpi_groups(forecasts: DataFrame, replies: DataFrame, runs: DataFrame) -> dict:
-    """Builders of each KPI group from already prepared inputs (forecast rows, raw replies, runs)."""
+def kpi_groups(forecasts: DataFrame, latest_replies: DataFrame, runs: DataFrame) -> dict:
+    """Builders of each KPI group from prepared inputs: forecast rows, the latest parsed reply per
+    (family, device), and evaluation runs."""
     return {
         "risk_counts": lambda: kpis.risk_counts(forecasts),
         "urgent_counts": lambda: kpis.urgent_counts(forecasts),
         "mean_slope": lambda: kpis.mean_slope(forecasts),
         "health_state_counts": lambda: kpis.health_state_counts(forecasts),
-        "cause_counts": lambda: diagnosis.cause_counts(diagnosis.latest_per_device(diagnosis.parse_diagnoses(replies))),
+        "cause_counts": lambda: diagnosis.cause_counts(latest_replies),
         "model_kpis": lambda: kpis.model_kpis(evaluation.run_scores(runs), evaluation.vendor_metrics(runs)),
     }
 
 
-def refresh_kpis(spark: SparkSession, forecasts: DataFrame, replies: DataFrame, runs: DataFrame, out_dir: str) -> DataFrame:
+def refresh_kpis(spark: SparkSession, forecasts: DataFrame, latest_replies: DataFrame, runs: DataFrame, out_dir: str) -> DataFrame:
     """Compute every group into its own folder, then replace the KPI table with the union.
 
     A group that fails is logged and left out; the others are still written. The KPI table is
     overwritten as a whole, so groups that vanished from the data vanish from it.
     """
     done = []
-    for name, build in kpi_groups(forecasts, replies, runs).items():
+    for name, build in kpi_groups(forecasts, latest_replies, runs).items():
         try:
             write_table(build().select(F.lit(name).alias("metric"), *KPI_COLUMNS), f"{out_dir}/groups/{name}")
             done.append(name)
@@ -78,4 +79,5 @@ def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "fleet_kpis")
     write_table(both_forecasts(spark, data_dir), f"{out}/forecasts")
     forecasts = spark.read.parquet(f"{out}/forecasts")
-    return refresh_kpis(spark, forecasts, read_model_replies(spark, data_dir), read_evaluation_runs(spark, data_dir), out)
+    latest = diagnosis.latest_per_device(diagnosis.parse_diagnoses(read_model_replies(spark, data_dir)))
+    return refresh_kpis(spark, forecasts, latest, read_evaluation_runs(spark, data_dir), out)

@@ -1,19 +1,24 @@
 """Fleet KPI table refreshed while telemetry, replies and evaluation runs stream in.
 
-Telemetry feeds the incremental forecast table; replies and runs are appended to stores.
-After every batch of any input the KPI groups are recomputed from those tables (forecast rows
-are one per device, so this is an aggregate over the fleet, not over history) and the KPI
-table is replaced as a whole.
+Telemetry feeds the incremental forecast state; each batch of replies is parsed once and
+merged into a latest-reply-per-device table (a maximum, so replays change nothing); runs are
+appended to a small store. After every batch of any input the KPI groups are recomputed from
+those per-device tables, not from history, and the KPI table is replaced as a whole.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens.operators import diagnosis
 
 from fleetlens.plans.kpis import refresh_kpis
 from fleetlens.sources.schemas import EVALUATION_RUNS, MODEL_REPLIES, raw_telemetry_schema
 from fleetlens.spec import DSL, FIBRE
-from fleetlens.streaming.common import DEFAULT_BUCKETS, exists, run_available, table_stream, write_batch
+from fleetlens.streaming.common import (
+    DEFAULT_BUCKETS, bucket_of, exists, overwrite_partitions, run_available, table_stream, touched_buckets, write_batch,
+)
 from fleetlens.streaming.forecast import ForecastStream, read_forecasts
 
 
@@ -21,8 +26,9 @@ class KpiRefreshStream:
     def __init__(self, spark: SparkSession, state_dir: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.state_dir = state_dir
+        self.buckets = buckets
         self.forecasts = [ForecastStream(spark, spec, state_dir, buckets) for spec in (FIBRE, DSL)]
-        self.replies = f"{state_dir}/replies"
+        self.replies = f"{state_dir}/latest_replies"
         self.runs = f"{state_dir}/runs"
         self.kpi_dir = f"{state_dir}/kpi"
 
@@ -33,9 +39,25 @@ class KpiRefreshStream:
 
     def refresh(self) -> None:
         forecasts = read_forecasts(self.spark, self.state_dir, (FIBRE, DSL))
-        replies = self._stored(self.replies, MODEL_REPLIES, "reply_id")
+        if exists(self.spark, self.replies):
+            latest = self.spark.read.parquet(self.replies).drop("bucket")
+        else:
+            latest = diagnosis.latest_per_device(diagnosis.parse_diagnoses(self.spark.createDataFrame([], MODEL_REPLIES)))
         runs = self._stored(self.runs, EVALUATION_RUNS, "run_id")
-        refresh_kpis(self.spark, forecasts, replies, runs, self.kpi_dir)
+        refresh_kpis(self.spark, forecasts, latest, runs, self.kpi_dir)
+
+    def _replies_handler(self, batch: DataFrame, batch_id: int) -> None:
+        newest = diagnosis.latest_per_device(diagnosis.parse_diagnoses(batch.dropDuplicates(["reply_id"])))
+        newest = newest.withColumn("bucket", bucket_of("family", "device_id", buckets=self.buckets)).persist()
+        buckets = touched_buckets(newest)
+        if buckets:
+            merged = newest
+            if exists(self.spark, self.replies):
+                stored = self.spark.read.parquet(self.replies).where(F.col("bucket").isin(buckets))
+                merged = diagnosis.latest_per_device(stored.unionByName(newest))
+            overwrite_partitions(merged, self.replies, ["bucket"])
+        newest.unpersist()
+        self.refresh()
 
     def _telemetry_handler(self, fs: ForecastStream):
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -53,9 +75,10 @@ class KpiRefreshStream:
         for fs in self.forecasts:
             stream = table_stream(self.spark, source_dir, fs.spec.table, raw_telemetry_schema(fs.spec), max_files_per_trigger)
             run_available(stream, self._telemetry_handler(fs), fs.checkpoint)
-        for table, schema, path in (("model_replies", MODEL_REPLIES, self.replies), ("evaluation_runs", EVALUATION_RUNS, self.runs)):
-            stream = table_stream(self.spark, source_dir, table, schema, max_files_per_trigger)
-            run_available(stream, self._store_handler(path), f"{self.state_dir}/checkpoints/{table}")
+        replies = table_stream(self.spark, source_dir, "model_replies", MODEL_REPLIES, max_files_per_trigger)
+        run_available(replies, self._replies_handler, f"{self.state_dir}/checkpoints/model_replies")
+        runs = table_stream(self.spark, source_dir, "evaluation_runs", EVALUATION_RUNS, max_files_per_trigger)
+        run_available(runs, self._store_handler(self.runs), f"{self.state_dir}/checkpoints/evaluation_runs")
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.kpi_dir}/kpis")

@@ -123,3 +123,16 @@ def test_kpi_stream_equals_fleet_kpis(spark, small_dir):
     want = kpis.fleet_kpis(spark, small_dir)
     cols = want.columns
     assert not mismatches(rows_of(got, cols), rows_of(want, cols))
+
+
+def test_failing_kpi_group_does_not_stop_the_others(spark, small_dir):
+    from fleetlens.operators import diagnosis
+    from fleetlens.plans.common import both_forecasts
+    from fleetlens.sources.tables import read_model_replies
+
+    out = tempfile.mkdtemp(prefix="kpi-")
+    latest = diagnosis.latest_per_device(diagnosis.parse_diagnoses(read_model_replies(spark, small_dir)))
+    broken_runs = spark.createDataFrame([(1,)], "run_id bigint")  # lacks every matrix column
+    table = kpis.refresh_kpis(spark, both_forecasts(spark, small_dir), latest, broken_runs, out)
+    metrics = {r.metric for r in table.select("metric").distinct().collect()}
+    assert metrics == {"risk_counts", "urgent_counts", "mean_slope", "health_state_counts", "cause_counts"}
