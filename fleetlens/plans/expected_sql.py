@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the deterministic queries return.
+"""Expected results as SQL (DuckDB dialect): what each deterministic query returns.
 
 Each constant is a standalone query over the input tables registered as views under their
 own names. Tests run them with DuckDB and compare the results with the Spark queries; they
@@ -583,7 +583,7 @@ FLEET_KPIS_SQL = " UNION ALL ".join(
     )
 )
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "fibre_ingest": FIBRE_INGEST_SQL,
     "dsl_ingest": DSL_INGEST_SQL,
     "fibre_mean_impute": FIBRE_MEAN_IMPUTE_SQL,

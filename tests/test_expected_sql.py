@@ -1,9 +1,9 @@
-"""Each deterministic query equals its reference SQL run by DuckDB on the same tables."""
+"""Each deterministic query equals its expected-result SQL run by DuckDB on the same tables."""
 
 import pytest
 
 from fleetlens.plans import diagnosis, forecast, health, kpis, models, rootcause, telemetry
-from fleetlens.plans.reference_sql import REFERENCE_SQL
+from fleetlens.plans.expected_sql import EXPECTED_SQL
 from tests.compare import duck_connection, duck_rows, mismatches, rows_of
 
 QUERIES = {
@@ -59,24 +59,24 @@ QUERIES = {
 }
 
 
-def test_every_reference_has_a_query():
-    assert set(REFERENCE_SQL) == set(QUERIES)
+def test_every_expected_sql_has_a_query():
+    assert set(EXPECTED_SQL) == set(QUERIES)
 
 
 def _check(spark, data_dir, name):
     df = QUERIES[name](spark, data_dir)
     cols = df.columns
     got = rows_of(df, cols)
-    want = duck_rows(duck_connection(data_dir), REFERENCE_SQL[name], cols)
+    want = duck_rows(duck_connection(data_dir), EXPECTED_SQL[name], cols)
     bad = mismatches(got, want)
     assert not bad, f"{name}: {len(bad)} rows differ, e.g. {bad[:2]}"
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_small_tables(spark, small_dir, name):
     _check(spark, small_dir, name)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_odd_tables(spark, odd_dir, name):
     _check(spark, odd_dir, name)

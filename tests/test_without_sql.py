@@ -1,4 +1,4 @@
-"""Queries without a reference SQL, checked by brute force, round trips, laws and held-out accuracy."""
+"""Queries without expected-result SQL, checked by brute force, round trips, laws and held-out accuracy."""
 
 import os
 import tempfile
