@@ -13,19 +13,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CONF = "spark.checkpoint.dir"
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def work_root(spark: SparkSession) -> str:
-    root = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"{_CONF} must name a shared folder when running on a cluster")
-    root = tempfile.mkdtemp(prefix="fleetlens-")
-    spark.conf.set(_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{_CONF} must name a shared folder when running on a cluster")
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="fleetlens-"))
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
