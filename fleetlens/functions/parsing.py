@@ -14,7 +14,7 @@ def strip_blanks(col: Column) -> Column:
 
 
 def parse_decimal(col: Column) -> Column:
-    """Measure text -> double: blanks trimmed; empty, unparsable or NaN text gives NULL."""
+    """Measure text -> double: ASCII blanks trimmed; empty, unparsable or NaN text gives NULL."""
     text = strip_blanks(col)
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 

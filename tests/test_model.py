@@ -39,3 +39,17 @@ def test_forest_scores_separable_fleet(spark, fleet):
     assert sum(map(sum, cm)) == len(rows)
     again = training.predict(model, test, FIBRE, ["device_id"]).select("device_id", "p_optimal")
     assert again.exceptAll(preds.select("device_id", "p_optimal")).count() == 0
+
+
+def test_saved_model_scores_the_same(spark, fleet, tmp_path):
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    split = training.stratified_split(fleet)
+    model = training.train_forest(split.where(F.col("split") == "train"), FIBRE)
+    path = str(tmp_path / "model")
+    model.write().overwrite().save(path)
+    again = RandomForestClassificationModel.load(path)
+    test = split.where(F.col("split") == "test")
+    a = training.predict(model, test, FIBRE, ["device_id"]).select("device_id", "p_optimal", "p_degraded", "p_critical")
+    b = training.predict(again, test, FIBRE, ["device_id"]).select("device_id", "p_optimal", "p_degraded", "p_critical")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
