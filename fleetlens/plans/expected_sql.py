@@ -568,6 +568,28 @@ FROM s WHERE train_rows > 0"""
 
 CLASS_WEIGHTS_SQL = _class_weights()
 
+def _wide(spec: FamilySpec) -> str:
+    p = spec.prefix
+    values = ", ".join(f"{p}_series[{i}] AS {p}_T{i}" for i in range(1, 11))
+    times = ", ".join(f"max(CASE WHEN i = {i} THEN timestamp END) AS timestamp_T{i}" for i in range(1, 11))
+    meta = ", ".join(spec.metadata)
+    stats = ", ".join(f"{p}_{s}" for s in ("mean", "std", "min", "max", "last", "first"))
+    order = f"timestamp, received_at, signal_text NULLS LAST, {spec.signal} NULLS FIRST, health_score NULLS FIRST, root_cause NULLS FIRST, " + ", ".join(
+        f"{c} NULLS FIRST" for c in spec.metadata
+    )
+    return f"""
+WITH t AS ({_typed(spec)}),
+n AS (SELECT device_id, timestamp, row_number() OVER (PARTITION BY device_id ORDER BY {order}) AS i FROM t),
+ts AS (SELECT device_id, {times} FROM n GROUP BY device_id),
+f AS ({_forecast(spec)})
+SELECT f.device_id, {values}, {", ".join(f"ts.timestamp_T{i}" for i in range(1, 11))}, health_score, root_cause, {meta}, slope, {stats},
+  ci_lower, ci_upper, {spec.threshold}::DOUBLE AS {p}_threshold, steps_to_threshold AS jours_avant_seuil, risk_level AS niveau_risque
+FROM f JOIN ts USING (device_id)"""
+
+
+FIBRE_WIDE_SERIES_SQL = _wide(FIBRE)
+DSL_WIDE_SERIES_SQL = _wide(DSL)
+
 FORECAST_SUMMARY_SQL = " UNION ALL ".join(
     f"SELECT '{spec.name}' AS family, count(*) AS devices, avg(slope) AS mean_slope, "
     + ", ".join(f"count_if(risk_level = '{lv}') AS {lv}" for lv in ("critique", "eleve", "modere", "faible", "stable"))
@@ -633,4 +655,6 @@ EXPECTED_SQL = {
     "current_champions": CURRENT_CHAMPIONS_SQL,
     "fleet_kpis": FLEET_KPIS_SQL,
     "forecast_summary": FORECAST_SUMMARY_SQL,
+    "fibre_wide_series": FIBRE_WIDE_SERIES_SQL,
+    "dsl_wide_series": DSL_WIDE_SERIES_SQL,
 }

@@ -66,3 +66,25 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         for spec in (FIBRE, DSL)
     ]
     return parts[0].unionByName(parts[1])
+
+
+def fibre_wide_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide layout of the fibre forecast: rx_T1..T10, timestamp_T1..T10, statistics, horizon, risk."""
+    fc = series.forecast(typed_telemetry(spark, data_dir, FIBRE), FIBRE)
+    return series.wide_series(fc, FIBRE)
+
+
+def dsl_wide_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    fc = series.forecast(typed_telemetry(spark, data_dir, DSL), DSL)
+    return series.wide_series(fc, DSL)
+
+
+def fibre_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested report per fibre device: rounded evolution, prediction, message, action, cause risk."""
+    fc = series.forecast(typed_telemetry(spark, data_dir, FIBRE), FIBRE)
+    return series.forecast_report(fc, FIBRE)
+
+
+def dsl_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    fc = series.forecast(typed_telemetry(spark, data_dir, DSL), DSL)
+    return series.forecast_report(fc, DSL)

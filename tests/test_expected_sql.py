@@ -31,6 +31,8 @@ QUERIES = {
     "fibre_critical_devices": forecast.fibre_critical_devices,
     "dsl_critical_devices": forecast.dsl_critical_devices,
     "forecast_summary": forecast.forecast_summary,
+    "fibre_wide_series": forecast.fibre_wide_series,
+    "dsl_wide_series": forecast.dsl_wide_series,
     "risk_counts": kpis.risk_counts,
     "urgent_counts": kpis.urgent_counts,
     "mean_slope": kpis.mean_slope,

@@ -136,3 +136,21 @@ def test_failing_kpi_group_does_not_stop_the_others(spark, small_dir):
     table = kpis.refresh_kpis(spark, both_forecasts(spark, small_dir), latest, broken_runs, out)
     metrics = {r.metric for r in table.select("metric").distinct().collect()}
     assert metrics == {"risk_counts", "urgent_counts", "mean_slope", "health_state_counts", "cause_counts"}
+
+
+def test_forecast_reports(spark, small_dir):
+    from fleetlens.plans import forecast
+
+    fc = {r.device_id: r for r in forecast.fibre_forecast(spark, small_dir).collect()}
+    reports = forecast.fibre_forecast_report(spark, small_dir).collect()
+    assert len(reports) == len(fc)
+    for r in reports:
+        f = fc[r.device_id]
+        assert r.prediction.niveau_risque == f.risk_level and r.rx_evolution.tendance == f.trend
+        assert r.prediction.slope == (None if f.slope is None else round(f.slope, 4))
+        assert r.rx_evolution.rx_last == (None if f.rx_last is None else round(f.rx_last, 2))
+        assert r.diagnostic.message and r.diagnostic.action_recommandee and r.diagnostic.risque_identifie
+        if f.risk_level == "stable":
+            assert r.diagnostic.risque_identifie == "Aucun risque identifié"
+    dsl = forecast.dsl_forecast_report(spark, small_dir)
+    assert "snr_evolution" in dsl.columns and dsl.count() == forecast.dsl_forecast(spark, small_dir).count()
