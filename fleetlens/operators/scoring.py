@@ -26,47 +26,46 @@ def _feature_value(elem: Column, name: str) -> Column:
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """One row per instance (``instance_no`` from 1), or one 'malformed' row per unusable body."""
+    """One row per instance (``instance_no`` from 1), or one 'malformed' row per unusable body.
+
+    One pass: each body is parsed once, instances are exploded with ``posexplode_outer`` (a
+    missing array gives the malformed row, an empty one gives no row), and the feature list is
+    chosen per row by family.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     single = F.try_variant_get(F.col("__w"), "$[1]", "variant").isNull()
     instances = F.try_variant_get(F.col("__w"), "$[0].instances", "array<variant>")
-    staged = requests.withColumn("__w", wrapped).withColumn(
-        "__inst", F.when(F.col("__w").isNotNull() & single, instances)
-    )
-    malformed = staged.where(F.col("__inst").isNull()).select(
-        "request_id", F.lit(None).cast("int").alias("instance_no"), "family", "device_id",
-        F.lit("malformed").alias("status"), F.lit(None).cast("array<string>").alias("missing_features"),
-        F.lit(None).cast("array<double>").alias("features"),
-    )
-    exploded = staged.where(F.col("__inst").isNotNull()).select(
-        "request_id", "family", "device_id", F.posexplode("__inst").alias("__pos", "__e")
+    staged = (
+        requests.select("request_id", "family", "device_id", wrapped.alias("__w"))
+        .select("request_id", "family", "device_id", F.when(F.col("__w").isNotNull() & single, instances).alias("__inst"))
+        .where(F.col("__inst").isNull() | (F.size("__inst") > 0))
+        .select("request_id", "family", "device_id", F.col("__inst").isNull().alias("__bad"), F.posexplode_outer("__inst").alias("__pos", "__e"))
     )
-    parts = [malformed]
+    is_obj = F.coalesce(F.schema_of_variant(F.col("__e")).startswith("OBJECT"), F.lit(False))
+    missing_by_family, values_by_family = None, None
     for spec in FAMILIES.values():
-        fam = exploded.where(F.col("family") == spec.name)
-        is_obj = F.coalesce(F.schema_of_variant(F.col("__e")).startswith("OBJECT"), F.lit(False))
         values = [F.when(is_obj, _feature_value(F.col("__e"), f)) for f in spec.features]
         missing = F.filter(F.array(*[F.when(v.isNull(), F.lit(f)) for v, f in zip(values, spec.features)]), lambda x: x.isNotNull())
-        checked = fam.select(
-            "request_id", (F.col("__pos") + 1).alias("instance_no"), "family", "device_id",
-            missing.alias("missing_features"), F.array(*values).alias("__vals"),
-        )
-        parts.append(
-            checked.select(
-                "request_id", "instance_no", "family", "device_id",
-                F.when(F.size("missing_features") == 0, "valid").otherwise("rejected").alias("status"),
-                "missing_features",
-                F.when(F.size("missing_features") == 0, F.col("__vals")).alias("features"),
-            )
-        )
-    other = exploded.where(~F.col("family").isin(*FAMILIES)).select(
-        "request_id", (F.col("__pos") + 1).alias("instance_no"), "family", "device_id", F.lit("rejected").alias("status"),
-        F.array().cast("array<string>").alias("missing_features"), F.lit(None).cast("array<double>").alias("features"),
+        fam = F.col("family") == spec.name
+        missing_by_family = F.when(fam, missing) if missing_by_family is None else missing_by_family.when(fam, missing)
+        values_by_family = F.when(fam, F.array(*values)) if values_by_family is None else values_by_family.when(fam, F.array(*values))
+    missing_col = F.when(~F.col("__bad"), missing_by_family.otherwise(F.array().cast("array<string>")))
+    known = F.col("family").isin(*FAMILIES)
+    checked = staged.select(
+        "request_id", "family", "device_id", "__bad",
+        F.when(~F.col("__bad"), (F.col("__pos") + 1).cast("int")).alias("instance_no"),
+        missing_col.alias("missing_features"), values_by_family.alias("__vals"),
+    )
+    status = (
+        F.when(F.col("__bad"), "malformed")
+        .when(known & (F.size("missing_features") == 0), "valid")
+        .otherwise("rejected")
+    )
+    return checked.select(
+        "request_id", "instance_no", "family", "device_id", status.alias("status"),
+        "missing_features",
+        F.when(known & ~F.col("__bad") & (F.size("missing_features") == 0), F.col("__vals")).alias("features"),
     )
-    out = parts[0]
-    for p in parts[1:] + [other]:
-        out = out.unionByName(p)
-    return out
 
 
 def quarantine(validated: DataFrame) -> DataFrame:
