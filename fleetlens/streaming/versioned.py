@@ -46,7 +46,9 @@ class VersionedBuckets:
     def write(self, df: DataFrame, batch_id: int, buckets: list[int]) -> None:
         """Write the new content of ``buckets`` (rows carry ``bucket``); a bucket may become empty."""
         target = f"{self.data}/batch_id={batch_id}"
-        df.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        # Rows of one bucket are brought together first: one file per bucket and version,
+        # instead of one per task and bucket.
+        df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
         written = _written_buckets(self.spark, target)
         rows = [(b, b in written) for b in buckets]
         self.spark.createDataFrame(rows, "bucket int, has_rows boolean").write.mode("overwrite").parquet(
