@@ -66,14 +66,36 @@ def source_versions(polls: DataFrame) -> DataFrame:
     )
 
 
+CHUNK_SECONDS = 86400
+
+
+def prior_max(df: DataFrame, keys: list[str], time_col: str, order: list[str], value: str, chunk_s: int = CHUNK_SECONDS):
+    """Max of ``value`` over the strictly earlier rows of each key (in ``order``), as ``__prior``.
+
+    A two-level prefix maximum: per (key, day) maxima are carried forward by a window over
+    days (a few hundred rows per key and year), and combined with a running max inside each
+    day. Every window partition holds at most one day of one key, so a key holding a large share
+    of all rows is still spread over many tasks.
+    """
+    chunk = F.floor(F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {time_col})") / chunk_s)
+    chunked = df.withColumn("__chunk", chunk)
+    per_chunk = chunked.groupBy(*keys, "__chunk").agg(F.max(value).alias("__cmax"))
+    earlier_chunks = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select(*keys, "__chunk", F.max("__cmax").over(earlier_chunks).alias("__carry"))
+    inside = Window.partitionBy(*keys, "__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = chunked.withColumn("__in", F.max(value).over(inside))
+    return within.join(carried, [*keys, "__chunk"]).withColumn("__prior", F.greatest("__in", "__carry")).drop(
+        "__chunk", "__in", "__carry"
+    )
+
+
 def new_data_flags(polls: DataFrame) -> DataFrame:
     """Per poll: is its modification time above every earlier one of the same dataset?
 
-    The first sighting is silent. Window per (deployment, dataset), earlier rows only.
+    The first sighting is silent (no earlier value). Earlier means earlier in (polled_at, poll_id).
     """
-    w = Window.partitionBy("deployment", "dataset").orderBy("polled_at", "poll_id").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.max("modified_at").over(w)
-    return polls.withColumn("new_data", F.coalesce(F.col("modified_at") > prev, F.lit(False)))
+    flagged = prior_max(polls, ["deployment", "dataset"], "polled_at", ["polled_at", "poll_id"], "modified_at")
+    return flagged.withColumn("new_data", F.coalesce(F.col("modified_at") > F.col("__prior"), F.lit(False))).drop("__prior")
 
 
 def retrain_signals(polls: DataFrame, scores: DataFrame) -> DataFrame:
@@ -95,8 +117,8 @@ def poll_times(polls: DataFrame, scores: DataFrame) -> DataFrame:
     per_ds = polls.groupBy("deployment", "dataset", "polled_at").agg(
         F.max("modified_at").alias("modified_at"), F.collect_set("metrics_run_id").alias("run_ids")
     )
-    w = Window.partitionBy("deployment", "dataset").orderBy("polled_at").rowsBetween(Window.unboundedPreceding, -1)
-    per_ds = per_ds.withColumn("new", F.coalesce(F.col("modified_at") > F.max("modified_at").over(w), F.lit(False)))
+    per_ds = prior_max(per_ds, ["deployment", "dataset"], "polled_at", ["polled_at"], "modified_at")
+    per_ds = per_ds.withColumn("new", F.coalesce(F.col("modified_at") > F.col("__prior"), F.lit(False))).drop("__prior")
     bad = scores.where(
         F.coalesce(F.col("accuracy") < 0.80, F.lit(False)) | F.coalesce(F.col("degraded_recall") < 0.55, F.lit(False))
     ).select(F.col("run_id").alias("bad_run"))
