@@ -37,25 +37,25 @@ def quarantine_telemetry(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("timestamp").isNull()).withColumn("reason", F.lit("missing_timestamp"))
 
 
-def measure_means(typed: DataFrame, cols) -> DataFrame:
-    """One-row frame of the mean of every column over the whole history (a global partial aggregate)."""
-    return typed.agg(*[F.avg(c).alias(f"__mean_{c}") for c in cols])
+def measure_means(typed: DataFrame, cols) -> dict:
+    """Mean of every column over the whole history: one global aggregate (partial per task, then
+    one row), returned as plain numbers."""
+    cols = list(cols)
+    row = typed.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    return {c: row[c] for c in cols}
 
 
-def impute_mean(typed: DataFrame, cols, means: DataFrame | None = None) -> DataFrame:
-    """Fill NULL measures with their mean over all rows of ``typed`` (or the given one-row ``means``).
+def impute_mean(typed: DataFrame, cols, means: dict | None = None) -> DataFrame:
+    """Fill NULL measures with their mean over all rows of ``typed`` (or the given ``means``).
 
-    The means are a single row, so the join is a broadcast nested loop with a proven size bound.
+    The means are scalars applied as literals, so the rows are filled in a narrow projection.
     A column that is NULL everywhere stays NULL.
     """
     cols = list(cols)
     means = measure_means(typed, cols) if means is None else means
-    joined = typed.crossJoin(F.broadcast(means))
-    out = [
-        F.coalesce(F.col(c), F.col(f"__mean_{c}")).alias(c) if c in cols else F.col(c)
-        for c in typed.columns
-    ]
-    return joined.select(*out)
+    return typed.select(
+        *[F.coalesce(F.col(c), F.lit(means[c]).cast("double")).alias(c) if c in cols else F.col(c) for c in typed.columns]
+    )
 
 
 def latest_per_device(typed: DataFrame, order_cols: list[str], key: str = "device_id") -> DataFrame:
@@ -77,7 +77,7 @@ def latest_per_device(typed: DataFrame, order_cols: list[str], key: str = "devic
     )
 
 
-def snapshot(typed_with_text: DataFrame, spec: FamilySpec, means: DataFrame | None = None) -> DataFrame:
+def snapshot(typed_with_text: DataFrame, spec: FamilySpec, means: dict | None = None) -> DataFrame:
     """Latest reading per device, measures imputed with the all-history means.
 
     Imputation is per value and the choice of row uses only time and the raw signal text, so

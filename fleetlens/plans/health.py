@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluation, kpis, prepare, training
 from fleetlens.plans.common import family_snapshot
+from fleetlens.sources import schemas
 from fleetlens.sources.sinks import write_results, write_table
 from fleetlens.spec import DSL, FIBRE, FamilySpec
 from fleetlens.workspace import new_run_dir
@@ -112,21 +113,17 @@ def run_health_job(spark: SparkSession, data_dir: str, spec: FamilySpec, out_dir
 
 
 def evaluation_row(spark, spec, version, finished, scored_train, scored_test) -> DataFrame:
-    """One evaluation-run row (same layout as the evaluation log) for this model."""
-    train_cm = training.confusion(scored_train).select(F.col("matrix").alias("train_confusion"))
-    test_cm = training.confusion(scored_test).select(F.col("matrix").alias("test_confusion"))
+    """One evaluation-run row (same layout as the evaluation log) for this model.
+
+    The matrices are 3x3 counts (and one per vendor), so they are gathered as plain lists.
+    """
+    train_cm = training.confusion(scored_train).first()["matrix"]
+    test_cm = training.confusion(scored_test).first()["matrix"]
+    vendors = None
     if spec.has_vendor:
-        vend = training.confusion(scored_test, by=["vendor"]).agg(
-            F.collect_list(F.struct("vendor", F.col("matrix").alias("confusion"))).alias("vendor_confusion")
-        )
-    else:
-        vend = spark.range(1).select(F.lit(None).cast("array<struct<vendor:string,confusion:array<array<bigint>>>>").alias("vendor_confusion"))
-    head = spark.range(1).select(
-        F.lit(0).cast("bigint").alias("run_id"), F.lit("local").alias("deployment"), F.lit(spec.name).alias("family"),
-        F.lit(version).alias("model_version"), F.lit(finished).cast("timestamp_ntz").alias("finished_at"),
-        F.lit(spec.n_trees).alias("n_trees"), F.lit(spec.max_depth).alias("max_depth"),
-    )
-    return head.crossJoin(train_cm).crossJoin(test_cm).crossJoin(vend)
+        vendors = [(r["vendor"], r["matrix"]) for r in training.confusion(scored_test, by=["vendor"]).collect()]
+    row = (0, "local", spec.name, version, finished, spec.n_trees, spec.max_depth, train_cm, test_cm, vendors)
+    return spark.createDataFrame([row], schemas.EVALUATION_RUNS)
 
 
 def trained_run(spark: SparkSession, data_dir: str, spec: FamilySpec) -> HealthRun:
