@@ -11,6 +11,7 @@ from fleetlens.spec import FIBRE
 
 @pytest.fixture(scope="module")
 def fleet(spark):
+    # A made-up fleet for the test: three well separated health classes.
     rng = random.Random(7)
     rows = []
     for i in range(400):

@@ -98,6 +98,7 @@ def test_missing_class_gives_zero_scores(spark):
 
 
 def _series_rows(device, values, start=dt.datetime(2026, 3, 1)):
+    """Made-up daily fibre readings for the test, one per value."""
     return [(device, "X", start + dt.timedelta(days=i), start + dt.timedelta(days=i, minutes=1),
              "40", v, "9000", "3.3", 1, "OPTICAL_AGING", "HUAWEI", "Valmorin") for i, v in enumerate(values)]
 
