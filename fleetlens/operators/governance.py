@@ -194,27 +194,36 @@ def _next_pointers(times: DataFrame, every_s: int, cooldown_s: int) -> DataFrame
     )
 
 
-def fired_poll_times(pointers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def fired_poll_times(pointers: DataFrame, max_rounds: int = 64, checkpoint_every: int = 3) -> DataFrame:
     """(deployment, ts) of every firing: the chain start, nxt(start), nxt(nxt(start)), ...
 
     Pointer doubling: ``jump`` maps a poll time to its 2^k-th successor and ``reached`` holds
     the first 2^k firings; each round is two equi-joins on (deployment, ts), so the chain of any
-    length is found in log2(firings) rounds, spread over the cluster. Lineage is cut by
-    checkpointing each round (``spark.checkpoint.dir``).
+    length is found in log2(firings) rounds, spread over the cluster. Each round is cached and
+    every ``checkpoint_every`` rounds the lineage is cut by a checkpoint (``spark.checkpoint.dir``),
+    so a lost executor recomputes at most a few rounds.
     """
-    jump = pointers.select("deployment", "ts", F.col("nxt").alias("to")).where(F.col("to").isNotNull())
-    reached = pointers.select("deployment", F.col("start").alias("ts")).where(F.col("ts").isNotNull()).distinct()
-    jump, reached = jump.checkpoint(), reached.checkpoint()
+    jump = pointers.select("deployment", "ts", F.col("nxt").alias("to")).where(F.col("to").isNotNull()).checkpoint()
+    reached = pointers.select("deployment", F.col("start").alias("ts")).where(F.col("ts").isNotNull()).distinct().checkpoint()
     size = reached.count()
-    for _ in range(max_rounds):
+    cached = []
+    for round_no in range(1, max_rounds + 1):
         step = reached.join(jump, ["deployment", "ts"]).select("deployment", F.col("to").alias("ts"))
-        grown = reached.unionByName(step).distinct().checkpoint()
-        new_size = grown.count()
+        grown = reached.unionByName(step).distinct()
         j2 = jump.alias("a").join(jump.alias("b"), (F.col("a.deployment") == F.col("b.deployment")) & (F.col("a.to") == F.col("b.ts")))
-        jump = j2.select(F.col("a.deployment").alias("deployment"), F.col("a.ts").alias("ts"), F.col("b.to").alias("to")).checkpoint()
-        reached = grown
+        jump2 = j2.select(F.col("a.deployment").alias("deployment"), F.col("a.ts").alias("ts"), F.col("b.to").alias("to"))
+        if round_no % checkpoint_every == 0:
+            grown, jump2 = grown.checkpoint(), jump2.checkpoint()
+        else:
+            grown, jump2 = grown.persist(), jump2.persist()
+            cached += [grown, jump2]
+        new_size = grown.count()
+        reached, jump = grown, jump2
         if new_size == size:
-            return reached
+            result = reached.checkpoint()
+            for df in cached:
+                df.unpersist()
+            return result
         size = new_size
     raise RuntimeError("firing chain longer than 2**max_rounds poll times")
 
