@@ -1,40 +1,4 @@
-"""Grouping-set counts in the long KPI layout ``(deployment, family, vendor, city, bucket, value)``.
-
-All groupings of one measure are computed in one pass (``Expand`` + partial aggregation).
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+"""Long KPI layout shared by every KPI group: ``(deployment, family, vendor, city, bucket, value)``."""
 
 KPI_COLUMNS = ["deployment", "family", "vendor", "city", "bucket", "value"]
 UNKNOWN = "UNKNOWN"
-
-
-def fill_unknown(df: DataFrame, cols=("vendor", "city")) -> DataFrame:
-    return df.select(*[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
-def grouping_sets(df: DataFrame, sets: list[tuple[str, ...]], extra_keys: list[str], aggs: list[Column]) -> DataFrame:
-    """Aggregate ``df`` over the listed grouping sets of vendor/city, always keyed by ``extra_keys``.
-
-    Columns outside a set come out NULL; ``__gid`` tells the sets apart. One ``Expand`` feeds one
-    partially aggregated exchange, whatever the number of sets.
-    """
-    dims = ["vendor", "city"]
-    named = [a.alias(f"__agg{i}") for i, a in enumerate(aggs)]
-    return df.groupingSets([[*extra_keys, *s] for s in sets], *extra_keys, *dims).agg(
-        *named, F.grouping_id().alias("__gid")
-    )
-
-
-def kpi_frame(df: DataFrame, value: Column, bucket: Column) -> DataFrame:
-    return df.select(
-        F.lit(None).cast("string").alias("deployment"),
-        "family",
-        F.col("vendor").cast("string"),
-        F.col("city").cast("string"),
-        bucket.cast("string").alias("bucket"),
-        value.cast("double").alias("value"),
-    )

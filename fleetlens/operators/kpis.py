@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.grouping import KPI_COLUMNS, UNKNOWN
-from fleetlens.spec import CLASS_NAMES, FAMILIES, RISK_LEVELS
+from fleetlens.spec import CLASS_NAMES, RISK_LEVELS
 
 OVERALL: tuple[str, ...] = ()
 BY_VENDOR = ("vendor",)
@@ -52,10 +52,6 @@ def _overall(df: DataFrame) -> Column:
     return (F.col("__gv") == 1) & (F.col("__gc") == 1)
 
 
-def _all_families(spark) -> DataFrame:
-    return spark.createDataFrame([(f,) for f in FAMILIES], "family string")
-
-
 def risk_counts(fc: DataFrame) -> DataFrame:
     rows = _keyed(fc)
     levels = list(RISK_LEVELS)

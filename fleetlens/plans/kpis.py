@@ -38,9 +38,6 @@ def model_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.model_kpis(evaluation.run_scores(runs), evaluation.vendor_metrics(runs))
 
 
-KPI_GROUPS = ("risk_counts", "urgent_counts", "mean_slope", "health_state_counts", "cause_counts", "model_kpis")
-
-
 def kpi_groups(forecasts: DataFrame, latest_replies: DataFrame, runs: DataFrame) -> dict:
     """Builders of each KPI group from prepared inputs: forecast rows, the latest parsed reply per
     (family, device), and evaluation runs."""

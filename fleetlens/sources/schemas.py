@@ -86,11 +86,3 @@ SCORING_REQUESTS = T.StructType(
         T.StructField("body", S),
     ]
 )
-
-EMBEDDINGS = T.StructType(
-    [
-        T.StructField("vec_id", L),
-        T.StructField("label", S),
-        T.StructField("vec", T.ArrayType(T.FloatType())),
-    ]
-)

@@ -48,14 +48,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema_df: DataFrame, before: int | None = None) -> DataFrame:
-    """Rows written by ``write_batch`` (optionally only batches before ``before``); empty if none yet."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema_df.schema).withColumn("batch_id", F.lit(None).cast("int"))
-    df = spark.read.parquet(path)
-    return df.where(F.col("batch_id") < before) if before is not None else df
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
