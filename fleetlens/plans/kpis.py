@@ -64,6 +64,8 @@ def refresh_kpis(spark: SparkSession, forecasts: DataFrame, latest_replies: Data
             done.append(name)
         except Exception:
             log.exception("KPI group %s failed; the other groups are kept", name)
+    if not done:
+        raise RuntimeError("every KPI group failed; the KPI table is left as it was")
     parts = [spark.read.parquet(f"{out_dir}/groups/{n}") for n in done]
     table = parts[0]
     for p in parts[1:]:
