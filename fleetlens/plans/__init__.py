@@ -1,3 +1,6 @@
-"""Queries and end-to-end jobs. Every public function takes ``(spark, data_dir)``, where
-``data_dir`` holds one Parquet file per table, and returns a DataFrame; jobs also write their
-tables under a fresh run folder of the session's work area."""
+"""Queries and end-to-end jobs.
+
+Every query is a function ``(spark, data_dir) -> DataFrame``, where ``data_dir`` holds one
+Parquet file per table. Jobs (``run_*``) also take an output folder and write their tables
+there; the queries that wrap them use a fresh run folder under the session's work area.
+"""

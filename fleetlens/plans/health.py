@@ -90,9 +90,9 @@ def run_health_job(spark: SparkSession, data_dir: str, spec: FamilySpec, out_dir
     model.write().overwrite().save(f"{out_dir}/model")
     keep = ["device_id", *spec.metadata, "health_score"]
     write_table(training.predict(model, test, spec, keep), f"{out_dir}/scored_test")
-    write_table(training.predict(model, train, spec, keep).select("health_score", "predicted_label", *spec.metadata), f"{out_dir}/scored_train")
     scored_test = spark.read.parquet(f"{out_dir}/scored_test")
-    scored_train = spark.read.parquet(f"{out_dir}/scored_train")
+    # Training-split predictions only feed one 3x3 matrix: aggregated directly, not stored.
+    scored_train = training.predict(model, train, spec, keep)
 
     counts = split.groupBy("split").count().collect()
     sizes = {r["split"]: r["count"] for r in counts}
