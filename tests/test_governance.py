@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from fleetlens.operators import governance
 
 T0 = dt.datetime(2026, 3, 1)
@@ -51,10 +53,11 @@ def test_promotion_rules(spark):
     assert champ["d"].champion_run_id == 5 and champ["d"].promotions == 3
 
 
-def test_distributed_replay_equals_sequential_fold(spark, odd_dir):
+@pytest.mark.parametrize("fold_limit", [0, 10**9])
+def test_replay_paths_equal_sequential_fold(spark, odd_dir, fold_limit):
     from fleetlens.plans import models
 
-    a = models.retrain_decisions(spark, odd_dir)
+    a = models.retrain_decisions(spark, odd_dir, fold_limit=fold_limit)
     b = models.retrain_decisions_sequential(spark, odd_dir)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
