@@ -61,6 +61,7 @@ class ForecastStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
+        batch = batch.persist()
         write_batch(prepare.quarantine_telemetry(batch), self.quarantine, batch_id)
         typed = prepare.parse_telemetry(batch, spec, keep_signal_text=True).persist()
         fresh = self._batch_state(typed).withColumn("bucket", bucket_of("device_id", buckets=self.buckets)).persist()
@@ -83,6 +84,7 @@ class ForecastStream:
             state.unpersist()
         fresh.unpersist()
         typed.unpersist()
+        batch.unpersist()
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = None):
         stream = table_stream(self.spark, source_dir, self.spec.table, raw_telemetry_schema(self.spec), max_files_per_trigger)
