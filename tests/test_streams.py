@@ -146,3 +146,21 @@ def test_score_stream_exactly_once(spark, small_dir, landing, state):
     cols = got.columns
     assert got.count() == got.select("request_id", "instance_no").distinct().count()
     assert not mismatches(rows_of(got, cols), rows_of(want, cols))
+
+
+def test_kpi_stream_with_restart_equals_batch(spark, small_dir, landing, state):
+    from fleetlens.plans import kpis
+    from fleetlens.streaming.kpis import KpiRefreshStream
+
+    tables = ["fibre_readings", "dsl_readings", "model_replies", "evaluation_runs"]
+    parts = {t: _split_table(small_dir, t, landing, 2) for t in tables}
+    for t in tables:
+        _feed(parts[t], 1)
+    KpiRefreshStream(spark, state, buckets=4).run(landing, max_files_per_trigger=1)
+    for t in tables:
+        _feed(parts[t], 2)
+    stream = KpiRefreshStream(spark, state, buckets=4)
+    stream.run(landing, max_files_per_trigger=1)
+    want = kpis.fleet_kpis(spark, small_dir)
+    cols = want.columns
+    assert not mismatches(rows_of(stream.table(), cols), rows_of(want, cols))
