@@ -71,18 +71,20 @@ def test_forecast_stream_equals_batch(spark, odd_dir, landing, state):
     assert not mismatches(got, want)
 
 
-def test_latest_reading_stream_equals_batch(spark, odd_dir, landing, state):
-    parts = _split_table(odd_dir, "fibre_readings", landing, 3)
+@pytest.mark.parametrize("spec", [FIBRE, DSL], ids=["fibre", "dsl"])
+def test_latest_reading_stream_equals_batch(spark, odd_dir, landing, state, spec):
+    parts = _split_table(odd_dir, spec.table, landing, 3)
     _feed(parts, 1)
-    LatestReadingStream(spark, FIBRE, state, buckets=4).run(landing, max_files_per_trigger=1)
+    LatestReadingStream(spark, spec, state, buckets=4).run(landing, max_files_per_trigger=1)
     _feed(parts, 3)
-    LatestReadingStream(spark, FIBRE, state, buckets=4).run(landing, max_files_per_trigger=1)
-    got = read_latest(spark, state, FIBRE)
-    typed = prepare.parse_telemetry(spark.read.parquet(os.path.join(odd_dir, "fibre_readings.parquet")), FIBRE, True)
+    LatestReadingStream(spark, spec, state, buckets=4).run(landing, max_files_per_trigger=1)
+    got = read_latest(spark, state, spec)
+    raw = spark.read.parquet(os.path.join(odd_dir, f"{spec.table}.parquet"))
+    typed = prepare.parse_telemetry(raw, spec, True)
     want = prepare.latest_per_device(typed, ["timestamp", "received_at", prepare.SIGNAL_TEXT]).select(*got.columns)
     assert not mismatches(rows_of(got, got.columns), rows_of(want, got.columns))
-    quarantined = spark.read.parquet(f"{state}/quarantine/fibre").count()
-    assert quarantined == typed.sparkSession.read.parquet(os.path.join(odd_dir, "fibre_readings.parquet")).where("timestamp IS NULL").count()
+    quarantined = spark.read.parquet(f"{state}/quarantine/{spec.name}").count()
+    assert quarantined == raw.where("timestamp IS NULL").count()
 
 
 def _ordered_parts_with_late_rows(src_dir, landing, parts):
