@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,13 +58,19 @@ def refresh_kpis(spark: SparkSession, forecasts: DataFrame, latest_replies: Data
     A group that fails is logged and left out; the others are still written. The KPI table is
     overwritten as a whole, so groups that vanished from the data vanish from it.
     """
-    done = []
-    for name, build in kpi_groups(forecasts, latest_replies, runs).items():
+    def compute(item) -> str | None:
+        name, build = item
         try:
             write_table(build().select(F.lit(name).alias("metric"), *KPI_COLUMNS), f"{out_dir}/groups/{name}")
-            done.append(name)
+            return name
         except Exception:
             log.exception("KPI group %s failed; the other groups are kept", name)
+            return None
+
+    # The groups are small independent jobs: submitted together, Spark runs them side by side.
+    groups = list(kpi_groups(forecasts, latest_replies, runs).items())
+    with ThreadPoolExecutor(max_workers=len(groups)) as pool:
+        done = [n for n in pool.map(compute, groups) if n is not None]
     if not done:
         raise RuntimeError("every KPI group failed; the KPI table is left as it was")
     parts = [spark.read.parquet(f"{out_dir}/groups/{n}") for n in done]
