@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import series
 from fleetlens.plans.common import typed_telemetry
-from fleetlens.sources.sinks import write_results, write_table
+from fleetlens.sources.sinks import write_all, write_results, write_table
 from fleetlens.spec import DSL, FIBRE, FamilySpec
 from fleetlens.workspace import new_run_dir
 
@@ -19,9 +19,11 @@ def run_forecast_job(spark: SparkSession, data_dir: str, spec: FamilySpec, out_d
     fc = series.forecast(typed_telemetry(spark, data_dir, spec), spec)
     write_table(fc, f"{out_dir}/forecast")
     fc = spark.read.parquet(f"{out_dir}/forecast")
-    write_table(series.wide_series(fc, spec), f"{out_dir}/wide_series")
-    write_results(series.forecast_report(fc, spec), f"{out_dir}/report")
-    write_table(series.forecast_summary(fc), f"{out_dir}/summary")
+    write_all([
+        lambda: write_table(series.wide_series(fc, spec), f"{out_dir}/wide_series"),
+        lambda: write_results(series.forecast_report(fc, spec), f"{out_dir}/report"),
+        lambda: write_table(series.forecast_summary(fc), f"{out_dir}/summary"),
+    ])
     return fc.select(*series.forecast_columns(spec))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import labels, prepare, profile
 from fleetlens.plans.common import family_snapshot, typed_telemetry
-from fleetlens.sources.sinks import write_table
+from fleetlens.sources.sinks import write_all, write_table
 from fleetlens.sources.tables import read_raw_telemetry
 from fleetlens.spec import DSL, FIBRE, FamilySpec
 from fleetlens.workspace import new_run_dir
@@ -16,8 +16,10 @@ from fleetlens.workspace import new_run_dir
 def run_ingest(spark: SparkSession, data_dir: str, spec: FamilySpec, out_dir: str) -> DataFrame:
     """Typed rows to ``out_dir/typed``, rows without reading time to ``out_dir/quarantine``."""
     raw = read_raw_telemetry(spark, data_dir, spec)
-    write_table(prepare.parse_telemetry(raw, spec), f"{out_dir}/typed")
-    write_table(prepare.quarantine_telemetry(raw), f"{out_dir}/quarantine")
+    write_all([
+        lambda: write_table(prepare.parse_telemetry(raw, spec), f"{out_dir}/typed"),
+        lambda: write_table(prepare.quarantine_telemetry(raw), f"{out_dir}/quarantine"),
+    ])
     return spark.read.parquet(f"{out_dir}/typed")
 
 

@@ -26,3 +26,15 @@ def write_results(df: DataFrame, path: str) -> None:
 
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
+
+
+def write_all(writes) -> None:
+    """Run independent writes (zero-argument callables) as concurrent Spark jobs; re-raise the
+    first failure once all have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    writes = list(writes)
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
