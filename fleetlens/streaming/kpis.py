@@ -17,9 +17,10 @@ from fleetlens.plans.kpis import refresh_kpis
 from fleetlens.sources.schemas import EVALUATION_RUNS, MODEL_REPLIES, raw_telemetry_schema
 from fleetlens.spec import DSL, FIBRE
 from fleetlens.streaming.common import (
-    DEFAULT_BUCKETS, bucket_of, exists, overwrite_partitions, run_available, table_stream, touched_buckets, write_batch,
+    DEFAULT_BUCKETS, bucket_of, overwrite_partitions, run_available, table_stream, touched_buckets, write_batch,
 )
 from fleetlens.streaming.forecast import ForecastStream, read_forecasts
+from fleetlens.workspace import exists
 
 
 class KpiRefreshStream:

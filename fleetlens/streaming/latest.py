@@ -14,8 +14,9 @@ from fleetlens.operators import prepare
 from fleetlens.sources.schemas import raw_telemetry_schema
 from fleetlens.spec import FamilySpec
 from fleetlens.streaming.common import (
-    DEFAULT_BUCKETS, bucket_of, exists, overwrite_partitions, run_available, table_stream, touched_buckets, write_batch,
+    DEFAULT_BUCKETS, bucket_of, overwrite_partitions, run_available, table_stream, touched_buckets, write_batch,
 )
+from fleetlens.workspace import exists
 
 ORDER = ["timestamp", "received_at", prepare.SIGNAL_TEXT]
 

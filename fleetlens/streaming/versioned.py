@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.streaming.common import exists
+from fleetlens.workspace import exists
 
 
 class VersionedBuckets:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import governance
 from fleetlens.sources.schemas import DATASET_POLLS
-from fleetlens.streaming.common import exists, run_available, table_stream, write_batch
+from fleetlens.streaming.common import run_available, table_stream, write_batch
+from fleetlens.workspace import exists
 
 DECISION_COLUMNS = ["deployment", "polled_at", "new_data", "scheduled", "degraded", "in_cooldown", "fired"]
 DECISION_SCHEMA = (

@@ -6,7 +6,6 @@ path). Only a local-mode session without that setting gets a fresh local folder,
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -22,15 +21,36 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{_CONF} must name a shared folder when running on a cluster")
-        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="fleetlens-"))
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="fleetlens-")
+        root = _LOCAL_ROOTS[sc.applicationId]
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that owns ``path`` and the path in it, whatever its scheme."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(sc._jsc.hadoopConfiguration()), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target = hadoop_path(spark, path)
+    return fs.exists(target)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job: nothing in it predates the run."""
     path = f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    fs, target = hadoop_path(spark, path)
+    fs.mkdirs(target)
     return path
+
+
+def stored(spark: SparkSession, df, name: str):
+    """``df`` written to a fresh shared folder and read back: cuts lineage, survives lost executors."""
+    path = f"{new_run_dir(spark, name)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
