@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, jaccard, packing, pii, toxicity
+from fleetlens.llm import chat, decontamination, html, jaccard, packing, pii, toxicity, vectors, warc
+from fleetlens.workspace import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +51,38 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that occur in documents, with their edits and places."""
     return decontamination.benchmark_passages(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every web page to a fresh WARC archive and returns what reading it back gives, payloads restored."""
+    path = f"{new_run_dir(spark, 'page-archive')}/warc"
+    warc.write_archive(_table(spark, data_dir, "pages"), path)
+    records = warc.restore(warc.read_archive(spark, path), F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by the inner product of components in 256ths."""
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(256 * x).cast("double")))
+    vectors_ = _table(spark, data_dir, "embeddings").select("vec_id", scaled.alias("vector"))
+    return vectors.exact_neighbours(spark, vectors_, F.col("vec_id") % 50 == 0).withColumn("score", F.col("score").cast("long"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of conversations as read back from their formatted texts, and of the text under their loss masks."""
+    joined = lambda parts: F.array_join(parts, "")
+    formatted = chat.format_conversations(conversations).select(
+        "conv_id", joined(F.transform("segments", lambda s: s["text"])).alias("formatted"),
+        joined(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat.unescape(s["text"]))).alias("learned"),
+    )
+    turns = formatted.withColumn("turns", chat.read_turns(F.col("formatted")))
+    return turns.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(joined(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
+    )
