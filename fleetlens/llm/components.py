@@ -21,8 +21,9 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     in practice. Each round is written to the shared folder. Edges of a node to itself are ignored.
     """
     edges = stored(spark, _distinct(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))), "components")
-    before = None
-    while True:
+    fingerprint = [F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
+    before = edges.agg(*fingerprint).first()
+    while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = _distinct(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
@@ -33,7 +34,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
             _distinct(small.select("a", F.col("low").alias("b")).unionByName(small.select(F.col("b").alias("a"), F.col("low").alias("b")))),
             "components",
         )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = edges.agg(*fingerprint).first()
         if now == before:
             break
         before = now

@@ -35,6 +35,7 @@ COUNTER_BITS = 19
 SIGNATURE_WORDS = 16
 BUCKET_POSTINGS = 2_000_000
 TILE_SHINGLES = 2_000_000
+ID_SLOTS = 1 << 22
 
 _COUNTERS = 1 << COUNTER_BITS
 _CHUNKS = 16
@@ -47,26 +48,38 @@ def _node_ids(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64))
 
 
-def _set_sizes_and_counts(width: int):
-    """Per text its set's size and name; per task the counts of hashed shingles, in chunks."""
+def _signatures(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A bitmap of hashed shingles for each set."""
+    sizes = np.diff(offsets)
+    bits = np.zeros((len(sizes), SIGNATURE_WORDS * 64), dtype=bool)
+    bits[np.repeat(np.arange(len(sizes)), sizes), (values % np.uint64(SIGNATURE_WORDS * 64)).astype(np.int64)] = True
+    return pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())
+
+
+def _sets_and_counts(width: int):
+    """Per text its set's size, name and bitmap; per task the counts of hashed shingles, in chunks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_COUNTERS, dtype=np.int64)
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, bitmaps = [], [], []
             for _, _, values, offsets in shingle_sets(batch.column("text"), width):
                 sizes.append(np.diff(offsets))
                 nodes.append(_node_ids(values, offsets))
+                bitmaps.append(_signatures(values, offsets))
                 counts += np.bincount((values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=_COUNTERS)
             if sizes:
                 none = pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())
                 yield pa.record_batch(
-                    [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nodes).view(np.int64)), *none],
-                    names=["doc_id", "n", "node", "chunk", "counts"],
+                    [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nodes).view(np.int64)), pa.concat_arrays(bitmaps), *none],
+                    names=["doc_id", "n", "node", "signature", "chunk", "counts"],
                 )
         none = pa.nulls(_CHUNKS, pa.int64())
         parts = [part.astype(np.uint32).tobytes() for part in np.minimum(counts, 0xFFFFFFFF).reshape(_CHUNKS, -1)]
-        yield pa.record_batch([none, none, none, pa.array(range(_CHUNKS), pa.int32()), pa.array(parts, pa.binary())], names=["doc_id", "n", "node", "chunk", "counts"])
+        yield pa.record_batch(
+            [none, none, none, pa.nulls(_CHUNKS, pa.binary()), pa.array(range(_CHUNKS), pa.int32()), pa.array(parts, pa.binary())],
+            names=["doc_id", "n", "node", "signature", "chunk", "counts"],
+        )
 
     return run
 
@@ -143,31 +156,32 @@ def _buckets(table: pa.Table) -> pa.Table:
     return pa.table({"bucket": np.repeat(name[first], sizes[first]).view(np.int64), "node": node[member].view(np.int64)})
 
 
-def _arrays_and_signatures(width: int):
-    """Per text its set's name and size, its bitmap signature, and its sorted shingle array."""
+def _slots(spark: SparkSession, ids: DataFrame):
+    """A bitmap of hashed ``doc_id``, always 2^22 bits: it may let other ids pass but misses none of these."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    words = ids.select(F.shiftright(slot, 5).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(31)).cast("int")).alias("bit"))
+    bits = np.zeros(ID_SLOTS // 32, dtype="<u4")
+    for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect():
+        bits[row.word] = row.bits
+    return slot, spark.sparkContext.broadcast(np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool))
+
+
+def _shingle_arrays(width: int, wanted):
+    """The name and sorted shingle array of each text whose slot is wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted.value[batch.column("slot").to_numpy()]))
             for _, _, values, offsets in shingle_sets(batch.column("text"), width):
-                sizes = np.diff(offsets)
-                bits = np.zeros((len(sizes), SIGNATURE_WORDS * 64), dtype=bool)
-                bits[np.repeat(np.arange(len(sizes)), sizes), (values % np.uint64(SIGNATURE_WORDS * 64)).astype(np.int64)] = True
-                packed = np.packbits(bits, axis=1)
                 bounds = offsets.tolist()
-                yield pa.record_batch(
-                    [
-                        pa.array(_node_ids(values, offsets).view(np.int64)), pa.array(sizes),
-                        pa.array([x.tobytes() for x in packed], pa.binary()),
-                        pa.array([values[s:e].tobytes() for s, e in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
-                    ],
-                    names=["node", "n", "signature", "shingles"],
-                )
+                arrays = [values[s:e].tobytes() for s, e in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.record_batch([pa.array(_node_ids(values, offsets).view(np.int64)), pa.array(arrays, pa.binary())], names=["node", "shingles"])
 
     return run
 
 
 def _tiles(members: DataFrame, group: str, percent: int, weight: str) -> DataFrame:
-    """``members`` with the tile of each copy: any two of a group that may link meet in at least one tile.
+    """``members (group, node, n)`` with the tile of each copy: any two of a group that may link meet in at least one tile.
 
     ``weight`` is what a member takes of TILE_SHINGLES. Bands are a trifle wider than the size ratio,
     so that rounding never sets linked sizes two bands apart.
@@ -191,15 +205,16 @@ def _tiles(members: DataFrame, group: str, percent: int, weight: str) -> DataFra
 
 
 def _forest(nodes: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, arrays: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
-    """Edges that connect the members of a tile as their links do; without ``arrays``, as the bitmap bound does."""
+    """A star for each group of members of a tile that their links connect; without ``arrays``, that the bitmap bound does."""
     if arrays is not None:
         _, codes = np.unique(np.concatenate(arrays), return_inverse=True)
         starts = np.concatenate(([0], np.cumsum(sizes)))
         flags = np.zeros(int(codes.max()) + 1, dtype=np.int64)
-    left, edges, queue = np.arange(len(nodes)), [], []
+    left, groups, queue = np.arange(len(nodes)), [], []
     while len(left):
         if not queue:
             queue, left = [int(left[0])], left[1:]
+            groups.append(queue[:])
             continue
         x = queue.pop()
         n, m = sizes[x], sizes[left]
@@ -218,10 +233,12 @@ def _forest(nodes: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, arrays
             common = np.add.reduceat(flags[codes[place]], np.concatenate(([0], np.cumsum(lengths)[:-1])))
             near[some] = 100 * common >= percent * (n + lengths - common)
             flags[codes[starts[x] : starts[x + 1]]] = 0
-        edges += [(int(nodes[x]), int(nodes[y])) for y in left[near]]
-        queue += left[near].tolist()
+        reached = left[near].tolist()
+        groups[-1] += reached
+        queue += reached
         left = left[~near]
-    return edges
+    found = [nodes[group].tolist() for group in groups if len(group) > 1]
+    return [(min(group), node) for group in found for node in group]
 
 
 def _link_tiles(percent: int, exact: bool):
@@ -274,7 +291,8 @@ def similarity_components(spark: SparkSession, docs: DataFrame, width: int = WID
     ``doc_id``, a text counts as one of its component but never names it. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = stored(spark, texts.mapInArrow(_set_sizes_and_counts(width), "doc_id long, n long, node long, chunk int, counts binary"), "shingle-sets")
+    schema = "doc_id long, n long, node long, signature binary, chunk int, counts binary"
+    found = stored(spark, texts.mapInArrow(_sets_and_counts(width), schema), "shingle-sets")
     sets = found.where("chunk IS NULL").select("doc_id", "n", "node")
     postings = sets.agg(F.sum(F.expr(f"n - ceil({percent} * n / 100) + 1"))).first()[0] or 0
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(postings / BUCKET_POSTINGS))
@@ -283,20 +301,21 @@ def similarity_components(spark: SparkSession, docs: DataFrame, width: int = WID
     packed = texts.mapInArrow(_prefixes(width, percent, parts, commonness), "part int, tokens binary, nodes binary")
     buckets = stored(spark, packed.groupBy("part").applyInArrow(_buckets, "bucket long, node long").distinct(), "buckets")
 
-    named = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    wanted = buckets.select("node").distinct().join(named, "node").select(F.col("first_id").alias("doc_id")).distinct()
-    arrays = texts.join(wanted, "doc_id").select("text").mapInArrow(_arrays_and_signatures(width), "node long, n long, signature binary, shingles binary")
-    arrays = stored(spark, arrays.dropDuplicates(["node"]), "shingle-arrays")
+    named = stored(spark, found.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n").alias("n"), F.min("signature").alias("signature")), "sets")
+    tiles = _tiles(buckets.join(named.select("node", "n"), "node"), "bucket", percent, "64")
+    near = _edges(tiles.join(named.select("node", "signature"), "node"), ["node", "n", "signature"], percent)
+    blocks = stored(spark, connected_components(spark, near).withColumnRenamed("component", "block").join(named, "node"), "blocks")
 
-    signed = buckets.join(arrays.select("node", "n", "signature"), "node")
-    near = _edges(_tiles(signed, "bucket", percent, "64"), ["node", "n", "signature"], percent)
-    blocks = connected_components(spark, near).withColumnRenamed("component", "block")
-    linked = _edges(_tiles(arrays.join(blocks, "node"), "block", percent, "n + 64"), ["node", "n", "signature", "shingles"], percent)
+    slot, wanted = _slots(spark, blocks.select(F.col("first_id").alias("doc_id")))
+    arrays = texts.select("text", slot.alias("slot")).mapInArrow(_shingle_arrays(width, wanted), "node long, shingles binary")
+    arrays = stored(spark, arrays.join(blocks.select("node", "signature"), "node"), "shingle-arrays")
+    tiles = _tiles(blocks.select("block", "node", "n"), "block", percent, "n + 64")
+    linked = _edges(tiles.join(arrays, "node"), ["node", "n", "signature", "shingles"], percent)
     groups = connected_components(spark, linked)
 
     lowest = named.join(groups, "node").groupBy("component").agg(F.min("first_id").alias("lowest"))
     reached = groups.join(lowest, "component").select("node", "lowest")
-    own = named.join(reached, "node", "left").select("node", F.coalesce("lowest", "first_id").alias("component_id"))
-    return sets.join(own.withColumnRenamed("node", "_node"), (F.col("n") > 0) & (F.col("node") == F.col("_node")), "left").select(
+    own = named.join(reached, "node", "left").select(F.col("node").alias("_node"), F.coalesce("lowest", "first_id").alias("component_id"))
+    return sets.join(own, (F.col("n") > 0) & (F.col("node") == F.col("_node")), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
