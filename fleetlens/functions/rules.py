@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetlens.functions.parsing import half_up
-from fleetlens.spec import CLASS_NAMES, FamilySpec
+from fleetlens.spec import CLASS_NAMES, RISK_ACTIONS, FamilySpec
 
 
 def endpoint_slope(first: Column, last: Column, n: int = 10) -> Column:
@@ -51,30 +51,21 @@ def literal_lookup(key: Column, pairs, default: str | None = None) -> Column:
     return expr.otherwise(default) if default is not None else expr
 
 
-def forecast_action(risk: Column, spec: FamilySpec) -> Column:
-    return literal_lookup(risk, spec.forecast_actions, "Surveillance conseillée")
+def forecast_action(risk: Column) -> Column:
+    return literal_lookup(risk, RISK_ACTIONS)
 
 
-def forecast_message(risk: Column, steps: Column, last: Column, spec: FamilySpec) -> Column:
-    last_txt = F.format_string("%.2f", last)
-    return (
-        F.when(
-            risk == "stable",
-            F.concat(F.lit(f"{spec.signal_label} stable ("), last_txt, F.lit(f" {spec.unit}) : pas de franchissement attendu")),
-        )
-        .when(
-            steps <= 0,
-            F.concat(
-                F.lit(f"Seuil critique déjà franchi : {spec.signal_label} "),
-                last_txt,
-                F.lit(f" {spec.unit}, seuil {spec.threshold} {spec.unit}"),
-            ),
-        )
-        .when(
-            steps.isNotNull(),
-            F.concat(F.lit("Franchissement du seuil critique attendu dans "), F.format_string("%.2f", F.abs(steps)), F.lit(" relevés")),
-        )
-        .otherwise(F.lit(f"Tendance {spec.signal_label} indéterminée"))
+def forecast_outcome(risk: Column, steps: Column) -> Column:
+    """Whether the signal is ``stable``, ``crossing`` its threshold, has ``crossed`` it, or is ``undetermined``."""
+    return F.when(risk == "stable", "stable").when(steps.isNull(), "undetermined").when(steps <= 0, "crossed").otherwise("crossing")
+
+
+def forecast_message(risk: Column, steps: Column, last: Column, root_cause: Column, spec: FamilySpec) -> Column:
+    """The facts of a forecast in one line: last value, threshold, readings left, risk level and recorded cause."""
+    number = lambda value: F.when(value.isNotNull(), F.format_string("%.2f", value)).otherwise("inconnu")
+    return F.concat(
+        F.lit(f"{spec.signal_label} : "), number(last), F.lit(f" {spec.unit}, seuil {spec.threshold} {spec.unit}, relevés avant le seuil : "), number(steps),
+        F.lit(", risque : "), F.coalesce(risk, F.lit("inconnu")), F.lit(", cause enregistrée : "), F.coalesce(root_cause, F.lit("inconnue")),
     )
 
 
@@ -92,8 +83,8 @@ def first_keyword_match(text: Column, rules, default: str) -> Column:
 
 
 def cause_risk(root_cause: Column, risk: Column, spec: FamilySpec) -> Column:
-    matched = first_keyword_match(root_cause, [(text, (key,)) for key, text in spec.cause_risks], spec.cause_risk_default)
-    return F.when(risk == "stable", "Aucun risque identifié").otherwise(matched)
+    """The family's known cause that the recorded one names; ``none`` while the signal is stable."""
+    return F.when(risk == "stable", "none").otherwise(first_keyword_match(root_cause, [(cause, (cause,)) for cause in spec.root_causes], "other"))
 
 
 def cause_bucket(text: Column, spec: FamilySpec) -> Column:

@@ -43,7 +43,7 @@ def describe_device(spec: FamilySpec, predicted_class: Column) -> Column:
     parts = []
     for f in spec.features:
         label, fmt, unit = MEASURE_FORMATS[f]
-        value = F.coalesce(F.format_string(fmt, F.col(f)), F.lit("inconnu"))
+        value = F.when(F.col(f).isNotNull(), F.format_string(fmt, F.col(f))).otherwise("inconnu")
         parts.append(F.concat(F.lit(f"{label} : "), value, F.lit(f" {unit}".rstrip())))
     return F.concat(
         F.lit("Équipement "), F.col("device_id"), F.lit(" (état "), display_label(predicted_class, spec), F.lit(") : "),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.grouping import KPI_COLUMNS, UNKNOWN
-from fleetlens.spec import CLASS_NAMES, RISK_LEVELS
+from fleetlens.spec import CLASS_NAMES, FAMILIES, RISK_LEVELS
 
 OVERALL: tuple[str, ...] = ()
 BY_VENDOR = ("vendor",)
@@ -36,7 +36,11 @@ def _grouped(rows: DataFrame, sets, aggs: dict) -> DataFrame:
     )
     # DSL has no vendor: its vendor sets would repeat the city-only or overall sets.
     dsl_ok = (F.col("family") != "dsl") | (F.col("__gv") == 1)
-    return grouped.where(dsl_ok)
+    grouped = grouped.where(dsl_ok)
+    # One overall row for each family, also for one without any device: its figures are then empty.
+    families = rows.sparkSession.createDataFrame([(name, 1, 1) for name in FAMILIES], "family string, __gv byte, __gc byte")
+    overall = families.join(grouped.where(_overall(grouped)).drop("__gv", "__gc"), "family", "left").select(*grouped.columns)
+    return grouped.where(~_overall(grouped)).unionByName(overall)
 
 
 def _kpi(df: DataFrame, bucket, value) -> DataFrame:
@@ -64,14 +68,14 @@ def risk_counts(fc: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(n).alias("b"), F.col(n).alias("v")) for n in names])).alias("k"),
     )
     keep = _overall(long) | (F.col("k.b") == "total") | (F.col("k.v") > 0)
-    return _kpi(long.where(keep), F.col("k.b"), F.col("k.v"))
+    return _kpi(long.where(keep), F.col("k.b"), F.coalesce("k.v", F.lit(0)))
 
 
 def urgent_counts(fc: DataFrame) -> DataFrame:
     rows = _keyed(fc)
     urgent = F.col("steps_to_threshold").isNotNull() & (F.col("steps_to_threshold") <= 7)
     g = _grouped(rows, [OVERALL, BY_VENDOR, BY_CITY, BY_CITY_VENDOR], {"urgent": F.count_if(urgent)})
-    return _kpi(g.where(_overall(g) | (F.col("urgent") > 0)), F.lit("urgent"), F.col("urgent"))
+    return _kpi(g.where(_overall(g) | (F.col("urgent") > 0)), F.lit("urgent"), F.coalesce("urgent", F.lit(0)))
 
 
 def mean_slope(fc: DataFrame) -> DataFrame:

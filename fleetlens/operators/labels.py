@@ -46,7 +46,7 @@ def theoretical_rate(max_rate: Column, snr: Column, atten: Column) -> Column:
     shannon = max_rate * F.log2(F.lit(1.0) + F.pow(F.lit(10.0), snr / 10.0)) / 10.0
     factor = F.greatest(F.lit(0.1), F.lit(1.0) - atten / 80.0)
     capped = shannon * factor
-    return F.when(max_rate.isNotNull() & capped.isNotNull(), F.least(max_rate, capped))
+    return F.when(max_rate.isNotNull() & atten.isNotNull() & capped.isNotNull(), F.least(max_rate, capped))
 
 
 def line_capacity(snapshot: DataFrame) -> DataFrame:

@@ -120,9 +120,9 @@ def forecast_report(fc: DataFrame, spec: FamilySpec, n: int = SERIES_LENGTH) ->
         F.struct(_r2("ci_lower").alias("lower"), _r2("ci_upper").alias("upper")).alias("intervalle_confiance"),
     )
     diagnostic = F.struct(
-        rules.forecast_message(F.col("risk_level"), F.col("steps_to_threshold"), F.col(f"{p}_last"), spec).alias("message"),
+        rules.forecast_message(F.col("risk_level"), F.col("steps_to_threshold"), F.col(f"{p}_last"), F.col("root_cause"), spec).alias("message"),
         rules.cause_risk(F.col("root_cause"), F.col("risk_level"), spec).alias("risque_identifie"),
-        rules.forecast_action(F.col("risk_level"), spec).alias("action_recommandee"),
+        rules.forecast_action(F.col("risk_level")).alias("action_recommandee"),
     )
     return fc.select(
         "device_id", *spec.metadata, "health_score", "root_cause",
@@ -143,3 +143,23 @@ def forecast_summary(fc: DataFrame) -> DataFrame:
 def critical_devices(fc: DataFrame, k: int = 5) -> DataFrame:
     """The report's short list: the first ``k`` devices at level 'critique' in device-id order."""
     return fc.where(F.col("risk_level") == "critique").orderBy("device_id").limit(k)
+
+
+def coded_report(fc: DataFrame, spec: FamilySpec) -> DataFrame:
+    """One nested report per device in the layout that both families share, with codes for outcome, action and cause."""
+    p, risk, steps = spec.prefix, F.col("risk_level"), F.col("steps_to_threshold")
+    text = lambda name: (F.col(name) if name in fc.columns else F.lit(None)).cast("string").alias(name)
+    evolution = F.struct(
+        F.transform(F.col(f"{p}_series").cast("array<double>"), lambda x: F.round(x, 2)).alias("series"),
+        *[_r2(f"{p}_{name}").alias(name) for name in ("first", "last", "std", "min", "max")], F.col("trend").alias("trend"),
+    )
+    prediction = F.struct(
+        F.round("slope", 4).alias("slope"), steps.cast("double").alias("steps_to_threshold"), F.lit(float(spec.threshold)).alias("threshold"), risk.alias("risk_level"),
+        _r2("ci_lower").alias("ci_lower"), _r2("ci_upper").alias("ci_upper"),
+    )
+    return fc.select(
+        F.lit(spec.name).alias("family"), "device_id", text("vendor"), text("city"), F.col("health_score").cast("int").alias("health_score"), "root_cause",
+        evolution.alias("evolution"), _r2(f"{p}_mean").alias("signal_mean"), prediction.alias("prediction"),
+        rules.forecast_outcome(risk, steps).alias("message_code"), rules.forecast_action(risk).alias("action_code"), rules.cause_risk(F.col("root_cause"), risk, spec).alias("cause_code"),
+        rules.forecast_message(risk, steps, F.col(f"{p}_last"), F.col("root_cause"), spec).alias("message"),
+    )

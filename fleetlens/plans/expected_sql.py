@@ -349,7 +349,8 @@ SELECT l.family, (SELECT count(DISTINCT reply_id) FROM a WHERE a.family = l.fami
 FROM l GROUP BY l.family"""
 
 DIAGNOSIS_WITH_MEASUREMENTS_SQL = f"""
-WITH l AS ({_LATEST_PARSED}), s AS ({_SNAP_DEVICES})
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY family, device_id ORDER BY requested_at DESC NULLS LAST, reply_id DESC) AS latest
+                          FROM ({PARSE_DIAGNOSES_SQL})) WHERE latest = 1 AND parsed), s AS ({_SNAP_DEVICES})
 SELECT l.family, l.device_id, l.reply_id, l.cause_principale, l.action_recommandee, s.signal, s.health_score, s.city
 FROM l JOIN s ON s.family = l.family AND s.device_id = l.device_id"""
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import series
-from fleetlens.plans.common import typed_telemetry
+from fleetlens.plans.common import family_forecast, typed_telemetry
 from fleetlens.sources.sinks import write_all, write_results, write_table
+from fleetlens.sources.tables import read_results
 from fleetlens.spec import DSL, FIBRE, FamilySpec
 from fleetlens.workspace import new_run_dir
 
@@ -90,3 +91,12 @@ def fibre_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dsl_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     fc = series.forecast(typed_telemetry(spark, data_dir, DSL), DSL)
     return series.forecast_report(fc, DSL)
+
+
+def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested forecast reports of both families, written as JSON Lines with nulls kept, and read back."""
+    out = f"{new_run_dir(spark, 'forecast-report')}/reports"
+    reports = [series.coded_report(family_forecast(spark, data_dir, spec), spec) for spec in (FIBRE, DSL)]
+    reports = reports[0].unionByName(reports[1])
+    write_results(reports, out)
+    return read_results(spark, out, reports.schema)

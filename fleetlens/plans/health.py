@@ -103,6 +103,8 @@ def run_health_job(spark: SparkSession, data_dir: str, spec: FamilySpec, out_dir
     write_results(metrics, f"{out_dir}/metrics")
     metrics = spark.read.json(f"{out_dir}/metrics", schema=metrics.schema)
     write_results(evaluation.summary_metrics(metrics).join(evaluation.quality_gate(metrics), "run_id"), f"{out_dir}/metrics_summary")
+    if spec.has_vendor:
+        write_results(evaluation.vendor_metrics(metrics), f"{out_dir}/vendor_metrics")
     verdict = evaluation.quality_gate(metrics).first()
     if gate and not verdict["gate_passed"]:
         raise QualityGateFailed(f"{spec.name} model {version} failed the quality gate (status {verdict['status']})")

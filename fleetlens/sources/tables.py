@@ -43,23 +43,24 @@ def read_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_telemetry_csv(spark: SparkSession, path: str, spec: FamilySpec) -> DataFrame:
-    """Raw telemetry exported as UTF-8 CSV with a header: every column read as declared, never inferred."""
-    return (
-        spark.read.schema(schemas.raw_telemetry_schema(spec))
-        .option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    """Raw telemetry exported as UTF-8 CSV with a header, columns taken by name and cast as declared.
+
+    Columns that the file lacks are null, and others than the declared ones are left out.
+    """
+    raw = spark.read.option("header", "true").option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(path)
+    declared = schemas.raw_telemetry_schema(spec)
+    names = {c.strip().lower(): c for c in raw.columns}
+    value = lambda f: F.col(f"`{names[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in names else F.lit(None).cast(f.dataType)
+    return raw.select(*[value(f).alias(f.name) for f in declared])
 
 
 def read_results(spark: SparkSession, path: str, schema, optional: bool = False) -> DataFrame:
-    """JSON results (JSON Lines or one document per file) with a declared schema.
+    """JSON Lines results, one record to a line, with a declared schema.
 
     With ``optional``, a missing path reads as an empty frame, as monitoring treats absent results.
     """
     try:
-        return spark.read.schema(schema).option("multiLine", "true").json(path)
+        return spark.read.schema(schema).json(path)
     except Exception as exc:
         if optional and ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)):
             return spark.createDataFrame([], schema)

@@ -27,9 +27,7 @@ class FamilySpec:
     min_instances_per_node: int
     display_labels: tuple[str, str, str]
     cause_buckets: tuple[tuple[str, tuple[str, ...]], ...]
-    cause_risks: tuple[tuple[str, str], ...]
-    cause_risk_default: str
-    forecast_actions: tuple[tuple[str, str], ...]
+    root_causes: tuple[str, ...]
 
     @property
     def has_vendor(self) -> bool:
@@ -43,6 +41,9 @@ class FamilySpec:
 # Risk levels of a forecast, from the most to the least urgent.
 RISK_LEVELS = ("critique", "eleve", "modere", "faible", "stable")
 
+# What each risk level calls for.
+RISK_ACTIONS = (("stable", "none"), ("faible", "watch"), ("modere", "plan_check"), ("eleve", "prevent"), ("critique", "urgent"))
+
 # Health classes: label 0, 1, 2.
 CLASS_NAMES = ("optimal", "degraded", "critical")
 
@@ -73,21 +74,7 @@ FIBRE = FamilySpec(
         ("rupture", ("rupture",)),
     ),
     # Recorded root-cause codes that name a forecast risk, checked in this order.
-    cause_risks=(
-        ("OPTICAL_AGING", "Laser ou optique en fin de vie : puissance en baisse continue"),
-        ("CRITICAL_FIBER_ISSUE", "Fibre endommagée : rupture ou courbure serrée probable"),
-        ("ENVIRONMENTAL", "Conditions ambiantes défavorables autour du boîtier"),
-        ("POWER_ISSUE", "Alimentation instable du terminal optique"),
-        ("NORMAL", "Baisse de puissance sans cause enregistrée : à surveiller"),
-    ),
-    cause_risk_default="Perte optique à localiser : contrôler connecteurs et câblage",
-    forecast_actions=(
-        ("stable", "Rien à faire : puissance reçue stable ou en hausse"),
-        ("faible", "Contrôle de routine"),
-        ("modere", "Programmer une vérification du lien optique"),
-        ("eleve", "Intervention préventive sur connecteurs et fibre"),
-        ("critique", "Intervention immédiate : perte du lien GPON imminente"),
-    ),
+    root_causes=("OPTICAL_AGING", "CRITICAL_FIBER_ISSUE", "ENVIRONMENTAL", "POWER_ISSUE", "NORMAL"),
 )
 
 DSL = FamilySpec(
@@ -129,21 +116,7 @@ DSL = FamilySpec(
         ("crosstalk", ("crosstalk",)),
         ("config", ("config",)),
     ),
-    cause_risks=(
-        ("Line degradation", "Ligne cuivre qui se dégrade"),
-        ("High Interference / Noise", "Bruit ou interférences sur la paire"),
-        ("Crosstalk / Saturation", "Diaphonie ou zone saturée"),
-        ("Configuration / Ports overload", "Profil ou port DSLAM surchargé"),
-        ("NORMAL", "Baisse de marge sans cause enregistrée : à surveiller"),
-    ),
-    cause_risk_default="Cause environnementale ou matérielle à rechercher",
-    forecast_actions=(
-        ("stable", "Rien à faire : marge SNR stable ou en hausse"),
-        ("faible", "Contrôle de routine"),
-        ("modere", "Programmer une vérification de la ligne"),
-        ("eleve", "Intervention préventive sous sept jours"),
-        ("critique", "Intervention immédiate : seuil critique imminent"),
-    ),
+    root_causes=("Line degradation", "High Interference / Noise", "Crosstalk / Saturation", "Configuration / Ports overload", "NORMAL"),
 )
 
 FAMILIES = {FIBRE.name: FIBRE, DSL.name: DSL}

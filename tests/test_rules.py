@@ -37,7 +37,7 @@ def test_forecast_risk(spark, slope, steps, level):
 
 
 def test_trend_labels(spark):
-    slopes = [0.6, 0.2, 0.0, -0.3, -0.7, -1.5, 0.5, -0.1, -1.0, None]
+    slopes = [2.0, 0.45, -0.02, -0.11, -0.95, -40.0, 0.5, -0.1, -1.0, None]
     rows = _one(spark, [rules.trend_label(F.col("s")).alias("t")], "s double", [(s,) for s in slopes])
     assert [r.t for r in rows] == [
         "amélioration rapide", "amélioration légère", "stable", "dégradation légère", "dégradation modérée",

@@ -151,6 +151,6 @@ def test_forecast_reports(spark, small_dir):
         assert r.rx_evolution.rx_last == (None if f.rx_last is None else round(f.rx_last, 2))
         assert r.diagnostic.message and r.diagnostic.action_recommandee and r.diagnostic.risque_identifie
         if f.risk_level == "stable":
-            assert r.diagnostic.risque_identifie == "Aucun risque identifié"
+            assert r.diagnostic.risque_identifie == "none"
     dsl = forecast.dsl_forecast_report(spark, small_dir)
     assert "snr_evolution" in dsl.columns and dsl.count() == forecast.dsl_forecast(spark, small_dir).count()
