@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ BREAK = "\r\n\r\n"
 
 
 def write_archive(pages: DataFrame, path: str) -> None:
-    """One record per row of ``pages (page_id, url, html)`` in WARC 1.1 files under ``path``.
+    """One record per row of ``pages (page_id, url, html)`` in compressed WARC 1.1 files under ``path``.
 
     Payloads are the html in UTF-8, null as empty. Of records with equal payloads of at least 100 bytes, the one
     with the smallest page id is a response with the payload; the others are revisits that name it and
@@ -43,7 +44,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
     )
     mean = pages.select(F.avg(F.octet_length(body))).first()[0] or 1
     per_file = max(1, int(FILE_BYTES / max(mean, 500)))
-    rows.select(record.alias("value")).write.option("lineSep", BREAK).option("maxRecordsPerFile", per_file).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", BREAK).option("maxRecordsPerFile", per_file).option("compression", "gzip").text(path)
 
 
 def _records(content: memoryview) -> Iterator[tuple[str, memoryview]]:
@@ -62,7 +63,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             headers, payloads, size = [], [], 0
-            for header, payload in _records(memoryview(content.as_py())):
+            for header, payload in _records(memoryview(gzip.decompress(content.as_buffer()))):
                 headers.append(header)
                 payloads.append(payload.tobytes())
                 size += len(payload)
