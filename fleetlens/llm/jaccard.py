@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ COUNTER_BITS = 19
 SIGNATURE_WORDS = 16
 BUCKET_POSTINGS = 2_000_000
 TILE_SHINGLES = 2_000_000
+BATCH_BYTES = 16_000_000
+ROW_WORDS = 2_000_000
 ID_SLOTS = 1 << 22
 
 _COUNTERS = 1 << COUNTER_BITS
@@ -190,8 +193,10 @@ def _tiles(members: DataFrame, group: str, percent: int, weight: str) -> DataFra
     dealt = members.withColumn("_band", band).withColumn("_tile", F.explode(F.array(F.col("_band"), F.col("_band") - 1)))
     sizes = (
         dealt.groupBy(group, "_tile")
-        .agg(F.sum(F.expr(weight)).alias("_weight"), F.count("*").alias("_members"), F.max(F.col("_band") == F.col("_tile")).alias("_home"))
-        .where("_members > 1 AND _home")
+        .agg(F.sum(F.expr(weight)).alias("_weight"), F.count("*").alias("_members"), F.count_if(F.col("_band") == F.col("_tile")).alias("_home"))
+        # Without members of the next band, a tile repeats pairs of the tile below, if that has members of its own.
+        .withColumn("_below", F.expr(f"lag(struct(_tile, _home)) OVER (PARTITION BY {group} ORDER BY _tile)"))
+        .where("_members > 1 AND _home > 0 AND NOT (_members = _home AND coalesce(_below._tile = _tile - 1 AND _below._home > 0, false))")
         .select(group, "_tile", F.ceil(F.col("_weight") / F.lit(TILE_SHINGLES)).cast("int").alias("_chunks"))
     )
     chunk = F.pmod(F.xxhash64("node"), F.col("_chunks")).cast("int")
@@ -204,12 +209,31 @@ def _tiles(members: DataFrame, group: str, percent: int, weight: str) -> DataFra
     )
 
 
+def _bit_rows(codes: np.ndarray, starts: np.ndarray) -> np.ndarray | None:
+    """One bit for every shingle that several sets of a tile share, in a row per set; None if that takes too much memory.
+
+    Intersections of such rows are exact, and fast for the long texts that fill a bitmap signature.
+    """
+    shared = np.bincount(codes) > 1
+    place = np.cumsum(shared) - 1
+    words = int(shared.sum()) // 64 + 1
+    if words * (len(starts) - 1) > ROW_WORDS:
+        return None
+    rows = np.zeros((len(starts) - 1, words), dtype=np.uint64)
+    for i, (start, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)):
+        own, bits = codes[start:end], np.zeros(words * 64, dtype=bool)
+        bits[place[own[shared[own]]]] = True
+        rows[i] = np.packbits(bits).view(np.uint64)
+    return rows
+
+
 def _forest(nodes: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, arrays: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """A star for each group of members of a tile that their links connect; without ``arrays``, that the bitmap bound does."""
     if arrays is not None:
         _, codes = np.unique(np.concatenate(arrays), return_inverse=True)
         starts = np.concatenate(([0], np.cumsum(sizes)))
         flags = np.zeros(int(codes.max()) + 1, dtype=np.int64)
+        rows = _bit_rows(codes, starts)
     left, groups, queue = np.arange(len(nodes)), [], []
     while len(left):
         if not queue:
@@ -224,7 +248,11 @@ def _forest(nodes: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, arrays
             m - np.bitwise_count(signatures[left] & ~signatures[x]).sum(axis=1, dtype=np.int64),
         )
         near = 100 * common >= percent * (n + m - common)
-        if arrays is not None and near.any():
+        if arrays is not None and rows is not None and near.any():
+            some = np.flatnonzero(near)
+            common = np.bitwise_count(rows[x] & rows[left[some]]).sum(axis=1, dtype=np.int64)
+            near[some] = 100 * common >= percent * (n + sizes[left[some]] - common)
+        elif arrays is not None and near.any():
             flags[codes[starts[x] : starts[x + 1]]] = 1
             some = np.flatnonzero(near)
             own = left[some]
@@ -283,6 +311,21 @@ def _edges(tiles: DataFrame, columns: list[str], percent: int) -> DataFrame:
     return rows.mapInArrow(_link_tiles(percent, "shingles" in columns), "a long, b long")
 
 
+@contextmanager
+def _batches_of(spark: SparkSession, size: int):
+    """Arrow batches of at most about ``size`` bytes for what runs inside: long texts have long shingle arrays."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def similarity_components(spark: SparkSession, docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of ``docs (doc_id, text, ...)``, one row per row.
 
@@ -308,9 +351,9 @@ def similarity_components(spark: SparkSession, docs: DataFrame, width: int = WID
 
     slot, wanted = _slots(spark, blocks.select(F.col("first_id").alias("doc_id")))
     arrays = texts.select("text", slot.alias("slot")).mapInArrow(_shingle_arrays(width, wanted), "node long, shingles binary")
-    arrays = stored(spark, arrays.join(blocks.select("node", "signature"), "node"), "shingle-arrays")
-    tiles = _tiles(blocks.select("block", "node", "n"), "block", percent, "n + 64")
-    linked = _edges(tiles.join(arrays, "node"), ["node", "n", "signature", "shingles"], percent)
+    tiles = _tiles(blocks.select("block", "node", "n"), "block", percent, "n + 64").join(blocks.select("node", "signature"), "node")
+    with _batches_of(spark, BATCH_BYTES):
+        linked = stored(spark, _edges(tiles.join(arrays, "node"), ["node", "n", "signature", "shingles"], percent), "links")
     groups = connected_components(spark, linked)
 
     lowest = named.join(groups, "node").groupBy("component").agg(F.min("first_id").alias("lowest"))
