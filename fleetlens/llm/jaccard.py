@@ -35,7 +35,7 @@ PERCENT = 80
 COUNTER_BITS = 19
 SIGNATURE_WORDS = 16
 BUCKET_POSTINGS = 2_000_000
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 4_000_000
 BATCH_BYTES = 16_000_000
 ROW_WORDS = 2_000_000
 ID_SLOTS = 1 << 22
