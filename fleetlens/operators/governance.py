@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SCHEDULE_EVERY_S = 21600
 COOLDOWN_S = 1800
+DECISION_COLUMNS = ["deployment", "polled_at", "new_data", "scheduled", "degraded", "in_cooldown", "fired"]
+DECISION_SCHEMA = (
+    "deployment string, polled_at timestamp_ntz, new_data boolean, scheduled boolean, degraded boolean, "
+    "in_cooldown boolean, fired boolean"
+)
 
 
 def _decision(decision: str, reason: str):
@@ -108,16 +117,20 @@ def retrain_signals(polls: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def poll_times(polls: DataFrame, scores: DataFrame) -> DataFrame:
+def poll_times(polls: DataFrame, scores: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """One row per (deployment, polled_at): new data seen for any dataset, and degradation.
 
     New data compares a dataset's newest modification time at this poll time with the highest
-    seen at strictly earlier poll times of the deployment.
+    seen at strictly earlier poll times of the deployment. ``seen (deployment, dataset, modified_at)`` adds what
+    was seen before the first of ``polls``.
     """
     per_ds = polls.groupBy("deployment", "dataset", "polled_at").agg(
         F.max("modified_at").alias("modified_at"), F.collect_set("metrics_run_id").alias("run_ids")
     )
     per_ds = prior_max(per_ds, ["deployment", "dataset"], "polled_at", ["polled_at"], "modified_at")
+    if seen is not None:
+        before = seen.withColumnRenamed("modified_at", "__before")
+        per_ds = per_ds.join(before, ["deployment", "dataset"], "left").withColumn("__prior", F.greatest("__prior", "__before")).drop("__before")
     per_ds = per_ds.withColumn("new", F.coalesce(F.col("modified_at") > F.col("__prior"), F.lit(False))).drop("__prior")
     bad = scores.where(
         F.coalesce(F.col("accuracy") < 0.80, F.lit(False)) | F.coalesce(F.col("degraded_recall") < 0.55, F.lit(False))
@@ -165,88 +178,34 @@ def fold_poll_times(state: WatcherState, rows, every_s: int = SCHEDULE_EVERY_S,
     return out
 
 
-_EPOCH_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', polled_at)"
-
+def _moment(value):
+    return None if pd.isna(value) else value.to_pydatetime()
 
-def _next_pointers(times: DataFrame, every_s: int, cooldown_s: int) -> DataFrame:
-    """Per poll time: where the next firing would be if this poll fired, and the first firing.
 
-    After a firing at t the next one is the earlier of: the first poll with a reason at least
-    ``cooldown_s`` later, and the first poll at least ``every_s`` later (the schedule fires by
-    itself). Both are minima over growing frames in descending time order, which Spark computes
-    in one streaming pass per deployment without holding the deployment's log in memory.
-    """
-    us = 1_000_000
-    t = times.withColumn("ts", F.expr(_EPOCH_MICROS)).withColumn("event", F.col("new_data") | F.col("degraded"))
-    later = Window.partitionBy("deployment").orderBy(F.col("ts").desc())
-    nxt_event = F.min(F.when(F.col("event"), F.col("ts"))).over(later.rangeBetween(Window.unboundedPreceding, -cooldown_s * us))
-    nxt_sched = F.min("ts").over(later.rangeBetween(Window.unboundedPreceding, -every_s * us))
-    first = F.min("ts").over(Window.partitionBy("deployment"))
-    return (
-        t.withColumn("nxt", F.least(nxt_event, nxt_sched))
-        .withColumn("first_ts", first)
-        .withColumn(
-            "start",
-            F.min(F.when(F.col("event") | (F.col("ts") - F.col("first_ts") >= every_s * us), F.col("ts"))).over(
-                Window.partitionBy("deployment")
-            ),
-        )
-    )
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Folds rows sorted by deployment and time; a deployment's state carries over from batch to batch."""
+    current, state = object(), WatcherState()
+    for batch in batches:
+        rows = []
+        for deployment, group in groupby(batch.itertuples(index=False), key=lambda row: row.deployment):
+            times = list(group)
+            if deployment != current:
+                current, state = deployment, WatcherState(_moment(times[0].first_at), _moment(times[0].last_fire))
+            rows += fold_poll_times(state, (row[:4] for row in times))
+        if rows:
+            yield pd.DataFrame(rows, columns=DECISION_COLUMNS)
 
 
-def fired_poll_times(pointers: DataFrame, max_rounds: int = 64, checkpoint_every: int = 3) -> DataFrame:
-    """(deployment, ts) of every firing: the chain start, nxt(start), nxt(nxt(start)), ...
+def retrain_decisions(times: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Reasons, cooldown and firing of every poll time (rows of ``poll_times``).
 
-    Pointer doubling: ``jump`` maps a poll time to its 2^k-th successor and ``reached`` holds
-    the first 2^k firings; each round is two equi-joins on (deployment, ts), so the chain of any
-    length is found in log2(firings) rounds, spread over the cluster. Each round is cached and
-    every ``checkpoint_every`` rounds the lineage is cut by a checkpoint (``spark.checkpoint.dir``),
-    so a lost executor recomputes at most a few rounds.
+    Each firing depends on the one before, so a deployment's poll times are folded in order by one task. It reads
+    them as a sorted stream and keeps two moments, so memory doesn't grow with the log. ``state (deployment,
+    first_at, last_fire)`` continues an earlier replay.
     """
-    jump = pointers.select("deployment", "ts", F.col("nxt").alias("to")).where(F.col("to").isNotNull()).checkpoint()
-    reached = pointers.select("deployment", F.col("start").alias("ts")).where(F.col("ts").isNotNull()).distinct().checkpoint()
-    size = reached.count()
-    cached = []
-    for round_no in range(1, max_rounds + 1):
-        step = reached.join(jump, ["deployment", "ts"]).select("deployment", F.col("to").alias("ts"))
-        grown = reached.unionByName(step).distinct()
-        j2 = jump.alias("a").join(jump.alias("b"), (F.col("a.deployment") == F.col("b.deployment")) & (F.col("a.to") == F.col("b.ts")))
-        jump2 = j2.select(F.col("a.deployment").alias("deployment"), F.col("a.ts").alias("ts"), F.col("b.to").alias("to"))
-        if round_no % checkpoint_every == 0:
-            grown, jump2 = grown.checkpoint(), jump2.checkpoint()
-        else:
-            grown, jump2 = grown.persist(), jump2.persist()
-            cached += [grown, jump2]
-        new_size = grown.count()
-        reached, jump = grown, jump2
-        if new_size == size:
-            result = reached.checkpoint()
-            for df in cached:
-                df.unpersist()
-            return result
-        size = new_size
-    raise RuntimeError("firing chain longer than 2**max_rounds poll times")
-
-
-def decisions_from_fires(pointers: DataFrame, fires: DataFrame, every_s: int, cooldown_s: int) -> DataFrame:
-    """Reasons, cooldown and firing of every poll time, given the set of firings."""
-    us = 1_000_000
-    marked = pointers.join(fires.withColumn("fired", F.lit(True)), ["deployment", "ts"], "left").withColumn(
-        "fired", F.coalesce("fired", F.lit(False))
-    )
-    before = Window.partitionBy("deployment").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    last = F.max(F.when(F.col("fired"), F.col("ts"))).over(before)
-    out = marked.withColumn("last_fire", last)
-    return out.select(
-        "deployment", "polled_at", "new_data",
-        (F.col("ts") - F.coalesce("last_fire", "first_ts") >= every_s * us).alias("scheduled"),
-        "degraded",
-        F.coalesce(F.col("ts") - F.col("last_fire") < cooldown_s * us, F.lit(False)).alias("in_cooldown"),
-        "fired",
-    )
-
-
-def retrain_replay(times: DataFrame, every_s: int = SCHEDULE_EVERY_S, cooldown_s: int = COOLDOWN_S) -> DataFrame:
-    """The watcher over whole poll logs, distributed (same result as ``fold_poll_times``)."""
-    pointers = _next_pointers(times, every_s, cooldown_s).checkpoint()
-    return decisions_from_fires(pointers, fired_poll_times(pointers), every_s, cooldown_s)
+    if state is None:
+        times = times.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("first_at", "last_fire")})
+    else:
+        times = times.join(state.select("deployment", "first_at", "last_fire"), "deployment", "left")
+    rows = times.select("deployment", "polled_at", "new_data", "degraded", "first_at", "last_fire")
+    return rows.repartition("deployment").sortWithinPartitions("deployment", "polled_at").mapInPandas(_replay, DECISION_SCHEMA)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluation, governance
 from fleetlens.sources.sinks import append_table
 from fleetlens.sources.tables import read_dataset_polls, read_evaluation_runs
-from fleetlens.workspace import new_run_dir, work_root
+from fleetlens.workspace import new_run_dir
 
 
 def run_confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,46 +76,7 @@ def retrain_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.retrain_signals(read_dataset_polls(spark, data_dir), scores)
 
 
-DECISION_SCHEMA = (
-    "deployment string, polled_at timestamp_ntz, new_data boolean, scheduled boolean, degraded boolean, "
-    "in_cooldown boolean, fired boolean"
-)
-
-
-def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("polled_at", kind="stable")
-    state = governance.WatcherState()
-    rows = governance.fold_poll_times(state, pdf.itertuples(index=False))
-    return pd.DataFrame(rows, columns=["deployment", "polled_at", "new_data", "scheduled", "degraded", "in_cooldown", "fired"])
-
-
-# Deployments with at most this many poll times are folded in one pandas group (a few tens of
-# MB at most); heavier ones take the distributed replay.
-FOLD_GROUP_LIMIT = 500_000
-
-
-def retrain_decisions(spark: SparkSession, data_dir: str, fold_limit: int = FOLD_GROUP_LIMIT) -> DataFrame:
-    """Watcher replay over whole poll logs, split by log size.
-
-    Flags come from window expressions. A deployment with a bounded log is folded in order in
-    one pandas group; the heavy ones (at most total / ``fold_limit`` deployments, so their list
-    may be broadcast) are replayed by pointer doubling, which no single task has to hold.
-    """
-    work_root(spark)
-    scores = evaluation.run_scores(read_evaluation_runs(spark, data_dir))
-    times = governance.poll_times(read_dataset_polls(spark, data_dir), scores).persist()
-    sizes = times.groupBy("deployment").agg(F.count(F.lit(1)).alias("__n"))
-    heavy = sizes.where(F.col("__n") > fold_limit).select("deployment").checkpoint()
-    light = times.join(F.broadcast(heavy), "deployment", "left_anti")
-    folded = light.groupBy("deployment").applyInPandas(_fold_group, DECISION_SCHEMA)
-    if heavy.isEmpty():
-        return folded
-    replayed = governance.retrain_replay(times.join(F.broadcast(heavy), "deployment", "left_semi"))
-    return folded.unionByName(replayed)
-
-
-def retrain_decisions_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same replay as a sequential fold per deployment (one group per deployment's log)."""
+def retrain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retraining watcher replayed over whole poll logs."""
     scores = evaluation.run_scores(read_evaluation_runs(spark, data_dir))
-    times = governance.poll_times(read_dataset_polls(spark, data_dir), scores)
-    return times.groupBy("deployment").applyInPandas(_fold_group, DECISION_SCHEMA)
+    return governance.retrain_decisions(governance.poll_times(read_dataset_polls(spark, data_dir), scores))

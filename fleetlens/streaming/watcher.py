@@ -1,18 +1,19 @@
 """The retraining watcher as a stream over its poll log.
 
-Polls are appended to a store per batch. A poll time of a deployment is settled once the
-deployment has been seen ``lateness_s`` past it; settled poll times are folded in time order
-with the deployment's saved state (first poll time, last firing, last emitted time and the
-highest modification time seen per dataset) and emitted once. Only polls after the emitted
-times are read back, so a batch does not reread the whole log. The state is saved as a snapshot per batch id, so a replayed batch starts from
-the same state and rewrites the same rows. ``close()`` settles everything left once the log is
-complete (a bounded replay); rows it emits go to a separate closing table.
+A poll time can be decided only once the earlier ones of its deployment are complete. By default that is when
+the log ends: batches are stored, and ``close()`` decides everything. With ``lateness_s``, each batch also
+decides the poll times that lie that far behind the newest poll of their deployment; polls that arrive after
+their time was decided go to the ``missed`` table instead of changing it.
+
+The state of a deployment (first poll time, last firing, last decided time, newest modification time per
+dataset) is saved with every step. Steps are numbered: twice the batch id for a batch, one more for a closing after it.
+A step starts from the state of the step before and overwrites only its own output, so that a
+repeated step writes the same rows again.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import governance
@@ -20,138 +21,88 @@ from fleetlens.sources.schemas import DATASET_POLLS
 from fleetlens.streaming.common import run_available, table_stream, write_batch
 from fleetlens.workspace import exists
 
-DECISION_COLUMNS = ["deployment", "polled_at", "new_data", "scheduled", "degraded", "in_cooldown", "fired"]
-DECISION_SCHEMA = (
-    "deployment string, polled_at timestamp_ntz, new_data boolean, scheduled boolean, degraded boolean, "
-    "in_cooldown boolean, fired boolean"
-)
 STATE_SCHEMA = (
-    "deployment string, first_at timestamp_ntz, last_fire timestamp_ntz, emitted_upto timestamp_ntz, "
+    "deployment string, first_at timestamp_ntz, last_fire timestamp_ntz, decided_upto timestamp_ntz, "
     "seen map<string, timestamp_ntz>"
 )
 
 
-def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("polled_at", kind="stable")
-    head = pdf.iloc[0]
-    state = governance.WatcherState(
-        None if pd.isna(head["first_at"]) else head["first_at"].to_pydatetime(),
-        None if pd.isna(head["last_fire"]) else head["last_fire"].to_pydatetime(),
-    )
-    rows = governance.fold_poll_times(state, pdf[["deployment", "polled_at", "new_data", "degraded"]].itertuples(index=False))
-    return pd.DataFrame(rows, columns=DECISION_COLUMNS)
-
-
 class RetrainDecisionStream:
-    def __init__(self, spark: SparkSession, scores: DataFrame, state_dir: str, lateness_s: int = 86400):
+    def __init__(self, spark: SparkSession, scores: DataFrame, state_dir: str, lateness_s: int | None = None):
         """``scores``: ``evaluation.run_scores`` of the evaluation log (a small, slowly growing table)."""
         self.spark = spark
         self.scores = scores
         self.lateness_s = lateness_s
-        self.store = f"{state_dir}/polls"
-        self.sink = f"{state_dir}/decisions"
-        self.closing = f"{state_dir}/decisions_closing"
+        self.polls = f"{state_dir}/polls"
+        self.waiting = f"{state_dir}/waiting"
+        self.missed = f"{state_dir}/missed"
+        self.decisions = f"{state_dir}/decisions"
         self.state = f"{state_dir}/watcher_state"
         self.checkpoint = f"{state_dir}/checkpoints/watcher"
-        self.last_batch = -1
 
-    def _state_before(self, batch_id: int) -> DataFrame:
-        if not exists(self.spark, self.state):
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        snaps = self.spark.read.parquet(self.state).where(F.col("batch_id") < batch_id)
-        last = snaps.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return snaps.where(F.col("batch_id") == last).drop("batch_id")
-
-    def _pending_times(self, polls: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Poll times not yet emitted, with their flags.
+    def _last_step(self, path: str, before: int | None = None) -> int | None:
+        if not exists(self.spark, path):
+            return None
+        steps = self.spark.read.parquet(path).select("batch_id")
+        return (steps if before is None else steps.where(F.col("batch_id") < before)).agg(F.max("batch_id")).first()[0]
 
-        New data compares a dataset's modification time with the highest seen at earlier poll
-        times: the emitted ones (kept in the state) and the earlier pending ones (a window).
-        """
-        per_ds = polls.groupBy("deployment", "dataset", "polled_at").agg(
-            F.max("modified_at").alias("modified_at"), F.collect_set("metrics_run_id").alias("run_ids")
-        )
-        w = Window.partitionBy("deployment", "dataset").orderBy("polled_at").rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.element_at(F.col("seen"), F.col("dataset"))
-        per_ds = per_ds.join(state.select("deployment", "seen"), "deployment", "left").withColumn(
-            "new", F.coalesce(F.col("modified_at") > F.greatest(F.max("modified_at").over(w), seen), F.lit(False))
-        )
-        bad = self.scores.where(
-            F.coalesce(F.col("accuracy") < 0.80, F.lit(False)) | F.coalesce(F.col("degraded_recall") < 0.55, F.lit(False))
-        ).select(F.col("run_id").alias("bad_run"))
-        runs = per_ds.select("deployment", "polled_at", F.explode("run_ids").alias("bad_run")).join(bad, "bad_run", "left_semi")
-        deg = runs.select("deployment", "polled_at").distinct().withColumn("degraded", F.lit(True))
-        times = per_ds.groupBy("deployment", "polled_at").agg(F.max(F.col("new").cast("int")).cast("boolean").alias("new_data"))
-        times = times.join(deg, ["deployment", "polled_at"], "left").withColumn("degraded", F.coalesce("degraded", F.lit(False)))
-        return times, per_ds
-
-    def _settle(self, upto_batch: int, close: bool):
-        state = self._state_before(upto_batch + (1 if close else 0))
-        floor = state.agg(F.min("emitted_upto")).first()[0]
-        polls = self.spark.read.parquet(self.store).where(F.col("batch_id") <= upto_batch)
-        if floor is not None:
-            # A literal bound reaches the Parquet scan: files of settled times are skipped by their statistics.
-            polls = polls.where(F.col("polled_at") > F.lit(floor))
-        polls = polls.drop("batch_id").dropDuplicates(["poll_id"])
-        polls = polls.join(state.select("deployment", "emitted_upto"), "deployment", "left").where(
-            F.col("emitted_upto").isNull() | (F.col("polled_at") > F.col("emitted_upto"))
-        ).drop("emitted_upto")
-        times, per_ds = self._pending_times(polls, state)
-        horizon = polls.groupBy("deployment").agg(
-            (F.max("polled_at") - F.make_dt_interval(secs=F.lit(self.lateness_s))).alias("horizon")
-        )
-        todo = times.join(state.select("deployment", "first_at", "last_fire"), "deployment", "left").join(horizon, "deployment")
-        if not close:
-            todo = todo.where(F.col("polled_at") <= F.col("horizon"))
-        todo = todo.persist()
-        emitted = todo.groupBy("deployment").applyInPandas(_fold, DECISION_SCHEMA).persist()
-        progress = emitted.groupBy("deployment").agg(
-            F.min("polled_at").alias("__first"), F.max("polled_at").alias("__upto"),
-            F.max(F.when(F.col("fired"), F.col("polled_at"))).alias("__fire"),
-        )
-        newest = per_ds.join(emitted.select("deployment", "polled_at"), ["deployment", "polled_at"], "left_semi").groupBy(
-            "deployment", "dataset"
-        ).agg(F.max("modified_at").alias("m")).where(F.col("m").isNotNull()).groupBy("deployment").agg(
-            F.map_from_entries(F.collect_list(F.struct("dataset", "m"))).alias("__seen")
-        )
-        merged_seen = F.when(F.col("seen").isNull(), F.col("__seen")).when(F.col("__seen").isNull(), F.col("seen")).otherwise(
-            F.map_zip_with("seen", "__seen", lambda k, a, b: F.greatest(a, b))
+    def _undecided(self, step: int) -> tuple[DataFrame, DataFrame]:
+        """The state before ``step`` and every stored poll that it hasn't decided."""
+        polls = self.spark.read.parquet(self.polls).where(F.col("batch_id") <= step)
+        last = self._last_step(self.state, step)
+        if last is None:
+            return self.spark.createDataFrame([], STATE_SCHEMA), polls.drop("batch_id")
+        state = self.spark.read.parquet(self.state).where(F.col("batch_id") == last).drop("batch_id")
+        waiting = self.spark.read.parquet(f"{self.waiting}/batch_id={last}")
+        return state, waiting.unionByName(polls.where(F.col("batch_id") > last).drop("batch_id"))
+
+    def _decide(self, step: int, lateness_s: int | None) -> None:
+        state, polls = self._undecided(step)
+        polls = polls.dropDuplicates(["poll_id"]).join(state.select("deployment", "decided_upto"), "deployment", "left")
+        missed = F.coalesce(F.col("polled_at") <= F.col("decided_upto"), F.lit(False))
+        write_batch(polls.where(missed).drop("decided_upto"), self.missed, step)
+        polls = polls.where(~missed).drop("decided_upto")
+        if lateness_s is None:
+            due, waiting = polls, polls.limit(0)
+        else:
+            newest = polls.groupBy("deployment").agg((F.max("polled_at") - F.make_dt_interval(secs=F.lit(lateness_s))).alias("upto"))
+            polls = polls.join(newest, "deployment")
+            due, waiting = (polls.where(c).drop("upto") for c in (F.col("polled_at") <= F.col("upto"), F.col("polled_at") > F.col("upto")))
+        write_batch(waiting, self.waiting, step)
+
+        seen = state.select("deployment", F.explode("seen").alias("dataset", "modified_at"))
+        write_batch(governance.retrain_decisions(governance.poll_times(due, self.scores, seen), state), self.decisions, step)
+        decided = self.spark.read.schema(governance.DECISION_SCHEMA).parquet(f"{self.decisions}/batch_id={step}")
+        progress = decided.groupBy("deployment").agg(
+            F.min("polled_at").alias("first"), F.max("polled_at").alias("upto"), F.max(F.when(F.col("fired"), F.col("polled_at"))).alias("fire"),
         )
-        new_state = state.join(progress, "deployment", "full").join(newest, "deployment", "left").select(
-            "deployment",
-            F.coalesce("first_at", "__first").alias("first_at"),
-            F.greatest("last_fire", "__fire").alias("last_fire"),
-            F.greatest("emitted_upto", "__upto").alias("emitted_upto"),
-            merged_seen.alias("seen"),
+        seen = seen.unionByName(due.select("deployment", "dataset", "modified_at")).where("dataset IS NOT NULL AND modified_at IS NOT NULL")
+        seen = seen.groupBy("deployment", "dataset").agg(F.max("modified_at").alias("modified_at"))
+        seen = seen.groupBy("deployment").agg(F.map_from_entries(F.collect_list(F.struct("dataset", "modified_at"))).alias("seen"))
+        new_state = state.drop("seen").join(progress, "deployment", "full").join(seen, "deployment", "left").select(
+            "deployment", F.coalesce("first_at", "first").alias("first_at"), F.greatest("last_fire", "fire").alias("last_fire"),
+            F.greatest("decided_upto", "upto").alias("decided_upto"), "seen",
         )
-        return emitted, new_state, todo
+        write_batch(new_state, self.state, step)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(["poll_id"]), self.store, batch_id)
-        emitted, new_state, todo = self._settle(batch_id, close=False)
-        write_batch(emitted, self.sink, batch_id)
-        write_batch(new_state, self.state, batch_id)
-        emitted.unpersist()
-        todo.unpersist()
-        self.last_batch = batch_id
+        write_batch(batch, self.polls, 2 * batch_id)
+        if self.lateness_s is not None:
+            self._decide(2 * batch_id, self.lateness_s)
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = None):
         stream = table_stream(self.spark, source_dir, "dataset_polls", DATASET_POLLS, max_files_per_trigger)
         return run_available(stream, self.handle, self.checkpoint)
 
     def close(self) -> None:
-        """The log is complete: settle and emit every remaining poll time."""
-        last = self.spark.read.parquet(self.store).agg(F.max("batch_id")).first()[0]
-        emitted, _, todo = self._settle(last, close=True)
-        emitted.write.mode("overwrite").parquet(self.closing)
-        emitted.unpersist()
-        todo.unpersist()
+        """The log is complete so far: decide every remaining poll time. Later batches go on from there."""
+        steps = [s for s in (self._last_step(self.polls), self._last_step(self.state)) if s is not None]
+        if steps:
+            self._decide(max(steps) | 1, None)
 
 
 def read_decisions(spark: SparkSession, state_dir: str) -> DataFrame:
-    parts = [spark.read.parquet(f"{state_dir}/decisions").select(*DECISION_COLUMNS)]
-    if exists(spark, f"{state_dir}/decisions_closing"):
-        parts.append(spark.read.parquet(f"{state_dir}/decisions_closing").select(*DECISION_COLUMNS))
-    return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
+    path = f"{state_dir}/decisions"
+    if not exists(spark, path):
+        return spark.createDataFrame([], governance.DECISION_SCHEMA)
+    return spark.read.parquet(path).select(*governance.DECISION_COLUMNS)

@@ -53,26 +53,25 @@ def test_promotion_rules(spark):
     assert champ["d"].champion_run_id == 5 and champ["d"].promotions == 3
 
 
-@pytest.mark.parametrize("fold_limit", [0, 10**9])
-def test_replay_paths_equal_sequential_fold(spark, odd_dir, fold_limit):
-    from fleetlens.plans import models
-
-    a = models.retrain_decisions(spark, odd_dir, fold_limit=fold_limit)
-    b = models.retrain_decisions_sequential(spark, odd_dir)
-    assert a.count() == b.count() and a.exceptAll(b).count() == 0
-
-
-def test_distributed_replay_on_built_polls(spark):
+@pytest.mark.parametrize("batch_rows", [1, 5, 10_000])
+def test_replay_carries_state_across_batches(spark, batch_rows):
     # Poll times chosen around the cooldown and schedule boundaries.
     minutes = [0, 15, 30, 44, 45, 60, 405, 406, 800, 829, 830, 1300]
     events = {15: (True, False), 30: (True, False), 44: (True, False), 45: (False, True), 829: (True, False), 830: (True, False)}
     rows = [("d", _at(m), *events.get(m, (False, False))) for m in minutes]
     rows += [("e", _at(m), False, False) for m in (0, 360, 361, 720)]
-    times = spark.createDataFrame(rows, "deployment string, polled_at timestamp_ntz, new_data boolean, degraded boolean")
-    got = {(r.deployment, r.polled_at): tuple(r)[2:] for r in governance.retrain_replay(times).collect()}
-    want = {}
-    for dep in ("d", "e"):
-        seq = sorted((r for r in rows if r[0] == dep), key=lambda r: r[1])
-        for out in governance.fold_poll_times(governance.WatcherState(), seq):
-            want[(out[0], out[1])] = out[2:]
+    times = spark.createDataFrame(rows[::-1], "deployment string, polled_at timestamp_ntz, new_data boolean, degraded boolean")
+    want = [out for name in ("d", "e") for out in governance.fold_poll_times(governance.WatcherState(), [r for r in rows if r[0] == name])]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        got = sorted(map(tuple, governance.retrain_decisions(times).collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == want
+
+
+def test_replay_continues_from_a_state(spark):
+    times = spark.createDataFrame([("d", _at(20), True, False), ("d", _at(30), True, False), ("e", _at(0), False, False)], "deployment string, polled_at timestamp_ntz, new_data boolean, degraded boolean")
+    state = spark.createDataFrame([("d", _at(-100), _at(0))], "deployment string, first_at timestamp_ntz, last_fire timestamp_ntz")
+    got = {(r.deployment, r.polled_at): (r.in_cooldown, r.fired) for r in governance.retrain_decisions(times, state).collect()}
+    assert got == {("d", _at(20)): (True, False), ("d", _at(30)): (False, True), ("e", _at(0)): (False, False)}

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -89,8 +90,6 @@ def test_latest_reading_stream_equals_batch(spark, odd_dir, landing, state, spec
 
 def _ordered_parts_with_late_rows(src_dir, landing, parts):
     """Poll log cut in time order, the last rows of each part arriving with the next one."""
-    import pyarrow as pa
-
     t = pq.read_table(os.path.join(src_dir, "dataset_polls.parquet")).sort_by("polled_at")
     step = -(-t.num_rows // parts)
     pieces = [t.slice(i * step, step) for i in range(parts)]
@@ -101,15 +100,14 @@ def _ordered_parts_with_late_rows(src_dir, landing, parts):
     return [(os.path.join(landing, f"dataset_polls-part-{i}.parquet"), p) for i, p in enumerate(pieces)]
 
 
-def test_watcher_stream_equals_batch(spark, odd_dir, landing, state):
+def test_watcher_stream_with_lateness_equals_batch(spark, odd_dir, landing, state):
     parts = _ordered_parts_with_late_rows(odd_dir, landing, 4)
     scores = evaluation.run_scores(read_evaluation_runs(spark, odd_dir))
     _feed(parts, 2)
-    RetrainDecisionStream(spark, scores, state).run(landing, max_files_per_trigger=1)
-    emitted_before_restart = read_decisions(spark, state).count()
-    assert emitted_before_restart > 0
+    RetrainDecisionStream(spark, scores, state, lateness_s=86400).run(landing, max_files_per_trigger=1)
+    assert read_decisions(spark, state).count() > 0
     _feed(parts, 4)
-    watcher = RetrainDecisionStream(spark, scores, state)
+    watcher = RetrainDecisionStream(spark, scores, state, lateness_s=86400)
     watcher.run(landing, max_files_per_trigger=1)
     watcher.close()
     got = read_decisions(spark, state)
@@ -118,16 +116,34 @@ def test_watcher_stream_equals_batch(spark, odd_dir, landing, state):
     assert not mismatches(rows_of(got, cols), rows_of(models.retrain_decisions(spark, odd_dir), cols))
 
 
-def test_watcher_stream_shuffled_log_settles_at_close(spark, odd_dir, landing, state):
+def test_watcher_stream_of_a_shuffled_log_equals_batch(spark, odd_dir, landing, state):
     parts = _split_table(odd_dir, "dataset_polls", landing, 3)
-    _feed(parts, 3)
     scores = evaluation.run_scores(read_evaluation_runs(spark, odd_dir))
-    watcher = RetrainDecisionStream(spark, scores, state, lateness_s=10 * 86400)
-    watcher.run(landing, max_files_per_trigger=3)
-    watcher.close()
-    got = read_decisions(spark, state)
-    cols = got.columns
-    assert not mismatches(rows_of(got, cols), rows_of(models.retrain_decisions(spark, odd_dir), cols))
+    for fed in (1, 3):
+        _feed(parts, fed)
+        watcher = RetrainDecisionStream(spark, scores, state)
+        watcher.run(landing, max_files_per_trigger=1)
+    want = models.retrain_decisions(spark, odd_dir)
+    for _ in range(2):  # closing again changes nothing
+        watcher.close()
+        got = read_decisions(spark, state)
+        assert not mismatches(rows_of(got, want.columns), rows_of(want, want.columns))
+
+
+def test_watcher_stream_goes_on_after_closing_and_keeps_missed_polls(spark, odd_dir, landing, state):
+    table = pq.read_table(os.path.join(odd_dir, "dataset_polls.parquet")).to_pandas().drop_duplicates("poll_id").sort_values("polled_at", kind="stable")
+    middle = table["polled_at"].iloc[len(table) // 2]
+    early, late = table[table["polled_at"] <= middle], table[table["polled_at"] > middle]
+    scores = evaluation.run_scores(read_evaluation_runs(spark, odd_dir))
+    schema = pq.read_schema(os.path.join(odd_dir, "dataset_polls.parquet"))
+    for k, part in enumerate((early, late, early.head(3))):
+        pq.write_table(pa.Table.from_pandas(part, schema, preserve_index=False), os.path.join(landing, f"dataset_polls-part-{k}.parquet"))
+        watcher = RetrainDecisionStream(spark, scores, state)
+        watcher.run(landing)
+        watcher.close()
+    want = models.retrain_decisions(spark, odd_dir)
+    assert not mismatches(rows_of(read_decisions(spark, state), want.columns), rows_of(want, want.columns))
+    assert spark.read.parquet(f"{state}/missed").count() == 3
 
 
 def test_score_stream_exactly_once(spark, small_dir, landing, state):
