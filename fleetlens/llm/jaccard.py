@@ -11,8 +11,9 @@ never lists the pairs of a group; it returns each text's set size and its compon
    neighbouring ones. A large tile is cut into chunks, and each pair of chunks is a tile of its own.
    Inside a tile, the bit counts of hashed bitmaps bound the overlap of two sets from above. Pairs
    over the bound connect sets into blocks.
-4. Each block is dealt to tiles in the same way, now with its sorted shingle arrays. Pairs that pass
-   the bitmap bound are intersected exactly. A tile returns a spanning forest of its links.
+4. Each block is dealt to tiles in the same way, now with its sorted shingle arrays. Bitmaps as wide as the
+   tile's sets need give a sharper bound, and pairs that pass it are intersected exactly. A tile returns a
+   spanning forest of its links.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ SIGNATURE_WORDS = 16
 BUCKET_POSTINGS = 2_000_000
 TILE_SHINGLES = 4_000_000
 BATCH_BYTES = 16_000_000
-ROW_WORDS = 2_000_000
+SLICE_VALUES = 1 << 18
 ID_SLOTS = 1 << 22
 
 _COUNTERS = 1 << COUNTER_BITS
@@ -209,31 +210,36 @@ def _tiles(members: DataFrame, group: str, percent: int, weight: str) -> DataFra
     )
 
 
-def _bit_rows(codes: np.ndarray, starts: np.ndarray) -> np.ndarray | None:
-    """One bit for every shingle that several sets of a tile share, in a row per set; None if that takes too much memory.
-
-    Intersections of such rows are exact, and fast for the long texts that fill a bitmap signature.
-    """
-    shared = np.bincount(codes) > 1
-    place = np.cumsum(shared) - 1
-    words = int(shared.sum()) // 64 + 1
-    if words * (len(starts) - 1) > ROW_WORDS:
-        return None
-    rows = np.zeros((len(starts) - 1, words), dtype=np.uint64)
-    for i, (start, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)):
-        own, bits = codes[start:end], np.zeros(words * 64, dtype=bool)
-        bits[place[own[shared[own]]]] = True
-        rows[i] = np.packbits(bits).view(np.uint64)
+def _bitmaps(arrays: list[np.ndarray], largest: int) -> np.ndarray:
+    """A bitmap of hashed shingles for each set of a tile, with at least eight bits for every shingle of the largest."""
+    bits = 64 << (int(largest) // 8).bit_length()
+    rows = np.zeros((len(arrays), bits // 64), dtype=np.uint64)
+    for row, values in zip(rows, arrays, strict=True):
+        own = np.zeros(bits, dtype=bool)
+        own[(values & np.uint64(bits - 1)).astype(np.int64)] = True
+        row[:] = np.packbits(own).view(np.uint64)
     return rows
 
 
-def _forest(nodes: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, arrays: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
+def _shared_bits(bitmaps: np.ndarray, x: int, others: np.ndarray) -> np.ndarray:
+    step = max(1, SLICE_VALUES // bitmaps.shape[1])
+    return np.concatenate([np.bitwise_count(bitmaps[others[i : i + step]] & bitmaps[x]).sum(axis=1, dtype=np.int64) for i in range(0, len(others), step)])
+
+
+def _intersections(own: np.ndarray, others: list[np.ndarray], largest: int) -> np.ndarray:
+    """How many values of the sorted array ``own`` each of the sorted arrays ``others`` has."""
+    counts, step = [], max(1, SLICE_VALUES // int(largest))
+    for i in range(0, len(others), step):
+        part = others[i : i + step]
+        values = np.concatenate(part)
+        found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+        counts.append(np.add.reduceat(found, np.cumsum([0] + [len(x) for x in part[:-1]]), dtype=np.int64))
+    return np.concatenate(counts)
+
+
+def _forest(nodes: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray, arrays: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """A star for each group of members of a tile that their links connect; without ``arrays``, that the bitmap bound does."""
-    if arrays is not None:
-        _, codes = np.unique(np.concatenate(arrays), return_inverse=True)
-        starts = np.concatenate(([0], np.cumsum(sizes)))
-        flags = np.zeros(int(codes.max()) + 1, dtype=np.int64)
-        rows = _bit_rows(codes, starts)
+    filled = np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
     left, groups, queue = np.arange(len(nodes)), [], []
     while len(left):
         if not queue:
@@ -243,24 +249,13 @@ def _forest(nodes: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, arrays
         x = queue.pop()
         n, m = sizes[x], sizes[left]
         # Set bits of x that y lacks stand for at least as many shingles outside the overlap, and so do those of y.
-        common = np.minimum(
-            n - np.bitwise_count(signatures[x] & ~signatures[left]).sum(axis=1, dtype=np.int64),
-            m - np.bitwise_count(signatures[left] & ~signatures[x]).sum(axis=1, dtype=np.int64),
-        )
+        both = _shared_bits(bitmaps, x, left)
+        common = np.minimum(n - filled[x] + both, m - filled[left] + both)
         near = 100 * common >= percent * (n + m - common)
-        if arrays is not None and rows is not None and near.any():
-            some = np.flatnonzero(near)
-            common = np.bitwise_count(rows[x] & rows[left[some]]).sum(axis=1, dtype=np.int64)
-            near[some] = 100 * common >= percent * (n + sizes[left[some]] - common)
-        elif arrays is not None and near.any():
-            flags[codes[starts[x] : starts[x + 1]]] = 1
+        if arrays is not None and near.any():
             some = np.flatnonzero(near)
-            own = left[some]
-            lengths = sizes[own]
-            place = np.repeat(starts[own] - np.concatenate(([0], np.cumsum(lengths)[:-1])), lengths) + np.arange(lengths.sum())
-            common = np.add.reduceat(flags[codes[place]], np.concatenate(([0], np.cumsum(lengths)[:-1])))
-            near[some] = 100 * common >= percent * (n + lengths - common)
-            flags[codes[starts[x] : starts[x + 1]]] = 0
+            common = _intersections(arrays[x], [arrays[i] for i in left[some].tolist()], sizes.max())
+            near[some] = 100 * common >= percent * (n + m[some] - common)
         reached = left[near].tolist()
         groups[-1] += reached
         queue += reached
@@ -275,12 +270,13 @@ def _link_tiles(percent: int, exact: bool):
     def solve(table: pa.Table) -> list[tuple[int, int]]:
         tile = table.column("tile").to_numpy()
         nodes, sizes = table.column("node").to_numpy(), table.column("n").to_numpy()
-        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint64).reshape(len(tile), -1)
-        arrays = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table.column("shingles")] if exact else None
+        column = table.column("shingles" if exact else "signature")
         cuts = np.concatenate(([0], np.flatnonzero(tile[1:] != tile[:-1]) + 1, [len(tile)])).tolist()
         edges = []
         for s, e in zip(cuts[:-1], cuts[1:], strict=True):
-            edges += _forest(nodes[s:e], sizes[s:e], signatures[s:e], arrays[s:e] if exact else None, percent)
+            sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in column[s:e]]
+            bitmaps = _bitmaps(sets, sizes[s:e].max()) if exact else np.stack(sets)
+            edges += _forest(nodes[s:e], sizes[s:e], bitmaps, sets if exact else None, percent)
         return edges
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -351,9 +347,9 @@ def similarity_components(spark: SparkSession, docs: DataFrame, width: int = WID
 
     slot, wanted = _slots(spark, blocks.select(F.col("first_id").alias("doc_id")))
     arrays = texts.select("text", slot.alias("slot")).mapInArrow(_shingle_arrays(width, wanted), "node long, shingles binary")
-    tiles = _tiles(blocks.select("block", "node", "n"), "block", percent, "n + 64").join(blocks.select("node", "signature"), "node")
+    tiles = _tiles(blocks.select("block", "node", "n"), "block", percent, "n + 64")
     with _batches_of(spark, BATCH_BYTES):
-        linked = stored(spark, _edges(tiles.join(arrays, "node"), ["node", "n", "signature", "shingles"], percent), "links")
+        linked = stored(spark, _edges(tiles.join(arrays, "node"), ["node", "n", "shingles"], percent), "links")
     groups = connected_components(spark, linked)
 
     lowest = named.join(groups, "node").groupBy("component").agg(F.min("first_id").alias("lowest"))
