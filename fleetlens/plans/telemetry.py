@@ -87,7 +87,8 @@ def dsl_telemetry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _class_distribution(spark: SparkSession, data_dir: str, spec: FamilySpec) -> DataFrame:
-    snap = family_snapshot(spark, data_dir, spec)
+    # Labels need no filled measures, so no means are computed.
+    snap = prepare.snapshot(typed_telemetry(spark, data_dir, spec), spec, means=dict.fromkeys(spec.features))
     return profile.value_distribution(snap, ["health_score"], "devices")
 
 
