@@ -8,10 +8,11 @@ never lists the pairs of a group; it returns each text's set size and its compon
 2. Two linked sets share one of their first ``size - ceil(share * size) + 1`` shingles in any common
    order. Sets that share such a shingle form a bucket; buckets with equal members are one.
 3. Members of a bucket are dealt to tiles by size band: linked sets lie in the same band or in
-   neighbouring ones. A large tile is cut into chunks, and each pair of chunks is a tile of its own.
-   Inside a tile, the bit counts of hashed bitmaps bound the overlap of two sets from above. Pairs
-   over the bound connect sets into blocks.
-4. Each block is dealt to tiles in the same way, now with its sorted shingle arrays. Bitmaps as wide as the
+   neighbouring ones. Inside a tile, the bit counts of hashed bitmaps bound the overlap of two sets from
+   above. Pairs over the bound connect sets into blocks. What is too large for one tile is cut into several
+   that share a few members; then only sets that are still apart from the heaviest component meet the rest.
+4. Blocks are split in the same way by bitmaps that are as wide as their sets need, as long texts fill the first ones.
+5. Each block is dealt to tiles once more, now with its sorted shingle arrays. Bitmaps as wide as the
    tile's sets need give a sharper bound, and pairs that pass it are intersected exactly. A tile returns a
    spanning forest of its links.
 """
@@ -40,6 +41,7 @@ TILE_SHINGLES = 4_000_000
 BATCH_BYTES = 16_000_000
 SLICE_VALUES = 1 << 18
 ID_SLOTS = 1 << 22
+PIVOTS = 16
 
 _COUNTERS = 1 << COUNTER_BITS
 _CHUNKS = 16
@@ -60,29 +62,46 @@ def _signatures(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())
 
 
+def _wide_signature(values: np.ndarray) -> bytes | None:
+    """A bitmap with at least two bits for every shingle, where the common bitmap has fewer."""
+    bits = 1 << (2 * len(values) - 1).bit_length() if len(values) else 0
+    if bits <= SIGNATURE_WORDS * 64:
+        return None
+    own = np.zeros(bits, dtype=bool)
+    own[(values & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(own).tobytes()
+
+
+def _folded(bitmaps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps of different widths, all powers of two, brought to the smallest of them."""
+    width = min(len(x) for x in bitmaps)
+    return np.stack([x if len(x) == width else np.bitwise_or.reduce(x.reshape(-1, width), axis=0) for x in bitmaps])
+
+
 def _sets_and_counts(width: int):
-    """Per text its set's size, name and bitmap; per task the counts of hashed shingles, in chunks."""
+    """Per text its set's size, name and bitmaps; per task the counts of hashed shingles, in chunks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_COUNTERS, dtype=np.int64)
         for batch in batches:
-            sizes, nodes, bitmaps = [], [], []
+            sizes, nodes, bitmaps, wide = [], [], [], []
             for _, _, values, offsets in shingle_sets(batch.column("text"), width):
                 sizes.append(np.diff(offsets))
                 nodes.append(_node_ids(values, offsets))
                 bitmaps.append(_signatures(values, offsets))
+                wide += [_wide_signature(values[s:e]) for s, e in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
                 counts += np.bincount((values >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=_COUNTERS)
             if sizes:
                 none = pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())
                 yield pa.record_batch(
-                    [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nodes).view(np.int64)), pa.concat_arrays(bitmaps), *none],
-                    names=["doc_id", "n", "node", "signature", "chunk", "counts"],
+                    [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nodes).view(np.int64)), pa.concat_arrays(bitmaps), pa.array(wide, pa.binary()), *none],
+                    names=["doc_id", "n", "node", "signature", "wide", "chunk", "counts"],
                 )
         none = pa.nulls(_CHUNKS, pa.int64())
         parts = [part.astype(np.uint32).tobytes() for part in np.minimum(counts, 0xFFFFFFFF).reshape(_CHUNKS, -1)]
         yield pa.record_batch(
-            [none, none, none, pa.nulls(_CHUNKS, pa.binary()), pa.array(range(_CHUNKS), pa.int32()), pa.array(parts, pa.binary())],
-            names=["doc_id", "n", "node", "signature", "chunk", "counts"],
+            [none, none, none, *[pa.nulls(_CHUNKS, pa.binary())] * 2, pa.array(range(_CHUNKS), pa.int32()), pa.array(parts, pa.binary())],
+            names=["doc_id", "n", "node", "signature", "wide", "chunk", "counts"],
         )
 
     return run
@@ -184,29 +203,61 @@ def _shingle_arrays(width: int, wanted):
     return run
 
 
-def _tiles(members: DataFrame, group: str, percent: int, weight: str) -> DataFrame:
-    """``members (group, node, n)`` with the tile of each copy: any two of a group that may link meet in at least one tile.
+def _cells(members: DataFrame, group: str, percent: int, weight: str) -> DataFrame:
+    """``members (group, node, n, ...)`` with the size bands where they meet all members of their group that may link.
 
-    ``weight`` is what a member takes of TILE_SHINGLES. Bands are a trifle wider than the size ratio,
-    so that rounding never sets linked sizes two bands apart.
+    ``weight`` is what a member takes of TILE_SHINGLES, and ``_chunks`` how many tiles the members of a cell fill.
+    Bands are a trifle wider than the size ratio, so that rounding never sets linked sizes two bands apart.
     """
     band = F.floor(F.log(F.col("n")) / F.lit(math.log(100 / percent) * 1.000001)).cast("int")
-    dealt = members.withColumn("_band", band).withColumn("_tile", F.explode(F.array(F.col("_band"), F.col("_band") - 1)))
+    dealt = members.withColumn("_band", band).withColumn("_cell", F.explode(F.array(F.col("_band"), F.col("_band") - 1)))
     sizes = (
-        dealt.groupBy(group, "_tile")
-        .agg(F.sum(F.expr(weight)).alias("_weight"), F.count("*").alias("_members"), F.count_if(F.col("_band") == F.col("_tile")).alias("_home"))
-        # Without members of the next band, a tile repeats pairs of the tile below, if that has members of its own.
-        .withColumn("_below", F.expr(f"lag(struct(_tile, _home)) OVER (PARTITION BY {group} ORDER BY _tile)"))
-        .where("_members > 1 AND _home > 0 AND NOT (_members = _home AND coalesce(_below._tile = _tile - 1 AND _below._home > 0, false))")
-        .select(group, "_tile", F.ceil(F.col("_weight") / F.lit(TILE_SHINGLES)).cast("int").alias("_chunks"))
+        dealt.groupBy(group, "_cell")
+        .agg(F.sum(F.expr(weight)).alias("_weight"), F.count("*").alias("_members"), F.count_if(F.col("_band") == F.col("_cell")).alias("_home"))
+        # Without members of the next band, a cell repeats pairs of the cell below, if that has members of its own.
+        .withColumn("_below", F.expr(f"lag(struct(_cell, _home)) OVER (PARTITION BY {group} ORDER BY _cell)"))
+        .where("_members > 1 AND _home > 0 AND NOT (_members = _home AND coalesce(_below._cell = _cell - 1 AND _below._home > 0, false))")
+        .select(group, "_cell", "_members", F.ceil(F.col("_weight") / F.lit(TILE_SHINGLES)).cast("int").alias("_chunks"))
     )
-    chunk = F.pmod(F.xxhash64("node"), F.col("_chunks")).cast("int")
+    return dealt.join(sizes, [group, "_cell"]).drop("_band")
+
+
+def _chunk(chunks: str):
+    return F.pmod(F.xxhash64("node"), F.col(chunks)).cast("int")
+
+
+def _first_tiles(cells: DataFrame, group: str) -> DataFrame:
+    """Each member in one tile of its cell; about PIVOTS members of a cell are in all its tiles and connect them."""
+    pivot = F.pmod(F.xxhash64("node", F.lit(PIVOTS)), F.ceil(F.col("_members") / F.lit(PIVOTS))) == 0
+    chunks = F.when(pivot, F.sequence(F.lit(0), F.col("_chunks") - 1)).otherwise(F.array(_chunk("_chunks")))
+    return cells.withColumn("_own", F.explode(chunks)).withColumn("tile", F.xxhash64(group, "_cell", "_own"))
+
+
+def _other_tiles(cells: DataFrame, group: str, weight: str, known: DataFrame) -> DataFrame:
+    """Tiles for the pairs of a cell that have not met, but for those inside its heaviest component of ``known``.
+
+    Members outside that component meet each other and all of it; its own members need not meet again.
+    """
+    parts = cells.where("_chunks > 1").join(known, "node", "left").withColumn("_part", F.coalesce("component", "node")).drop("component")
+    weights = parts.groupBy(group, "_cell", "_part").agg(F.sum(F.expr(weight)).alias("_weight"))
+    main = (
+        weights.groupBy(group, "_cell")
+        .agg(F.max(F.struct("_weight", "_part")).alias("_main"), F.sum("_weight").alias("_all"))
+        .where("_all > _main._weight")
+        .select(
+            group, "_cell", F.col("_main._part").alias("_main"),
+            F.ceil(F.col("_main._weight") / F.lit(TILE_SHINGLES)).cast("int").alias("_inner"),
+            F.ceil((F.col("_all") - F.col("_main._weight")) / F.lit(TILE_SHINGLES)).cast("int").alias("_outer"),
+        )
+    )
+    # Chunks of the others are numbered from 0 to _outer - 1, those of the main component go on from there.
+    inside = F.col("_part") == F.col("_main")
     return (
-        dealt.join(sizes, [group, "_tile"])
-        .withColumn("_chunk", chunk)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
-        .withColumn("tile", F.xxhash64(group, "_tile", F.least("_chunk", "_other"), F.greatest("_chunk", "_other")))
-        .drop("_band", "_tile", "_chunks", "_chunk", "_other")
+        parts.join(main, [group, "_cell"])
+        .withColumn("_own", F.when(inside, F.col("_outer") + _chunk("_inner")).otherwise(_chunk("_outer")))
+        .withColumn("_with", F.explode(F.sequence(F.lit(0), F.when(inside, F.col("_outer")).otherwise(F.col("_outer") + F.col("_inner")) - 1)))
+        .where("_own <> _with")
+        .withColumn("tile", F.xxhash64(group, "_cell", F.least("_own", "_with"), F.greatest("_own", "_with")))
     )
 
 
@@ -275,7 +326,7 @@ def _link_tiles(percent: int, exact: bool):
         edges = []
         for s, e in zip(cuts[:-1], cuts[1:], strict=True):
             sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in column[s:e]]
-            bitmaps = _bitmaps(sets, sizes[s:e].max()) if exact else np.stack(sets)
+            bitmaps = _bitmaps(sets, sizes[s:e].max()) if exact else _folded(sets)
             edges += _forest(nodes[s:e], sizes[s:e], bitmaps, sets if exact else None, percent)
         return edges
 
@@ -307,6 +358,22 @@ def _edges(tiles: DataFrame, columns: list[str], percent: int) -> DataFrame:
     return rows.mapInArrow(_link_tiles(percent, "shingles" in columns), "a long, b long")
 
 
+def _components(spark: SparkSession, members: DataFrame, group: str, weight: str, percent: int, columns: list[str], sets_of) -> DataFrame:
+    """``(node, component)`` of all members that links inside their groups connect.
+
+    ``sets_of(cells)`` gives the bitmaps or shingle arrays of the nodes of ``cells``. A cell that fills several tiles is
+    first solved tile by tile; only what this leaves apart meets again, so a large group of near copies is read about once.
+    """
+    cells = stored(spark, _cells(members, group, percent, weight), "cells")
+    links = stored(spark, _edges(_first_tiles(cells, group).join(sets_of(cells), "node"), columns, percent), "links")
+    known = connected_components(spark, links)
+    tiles = stored(spark, _other_tiles(cells, group, weight, known), "other-tiles")
+    if tiles.isEmpty():
+        return known
+    others = stored(spark, _edges(tiles.join(sets_of(tiles), "node"), columns, percent), "links")
+    return connected_components(spark, links.unionByName(others))
+
+
 @contextmanager
 def _batches_of(spark: SparkSession, size: int):
     """Arrow batches of at most about ``size`` bytes for what runs inside: long texts have long shingle arrays."""
@@ -330,7 +397,7 @@ def similarity_components(spark: SparkSession, docs: DataFrame, width: int = WID
     ``doc_id``, a text counts as one of its component but never names it. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, n long, node long, signature binary, chunk int, counts binary"
+    schema = "doc_id long, n long, node long, signature binary, wide binary, chunk int, counts binary"
     found = stored(spark, texts.mapInArrow(_sets_and_counts(width), schema), "shingle-sets")
     sets = found.where("chunk IS NULL").select("doc_id", "n", "node")
     postings = sets.agg(F.sum(F.expr(f"n - ceil({percent} * n / 100) + 1"))).first()[0] or 0
@@ -340,17 +407,21 @@ def similarity_components(spark: SparkSession, docs: DataFrame, width: int = WID
     packed = texts.mapInArrow(_prefixes(width, percent, parts, commonness), "part int, tokens binary, nodes binary")
     buckets = stored(spark, packed.groupBy("part").applyInArrow(_buckets, "bucket long, node long").distinct(), "buckets")
 
-    named = stored(spark, found.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n").alias("n"), F.min("signature").alias("signature")), "sets")
-    tiles = _tiles(buckets.join(named.select("node", "n"), "node"), "bucket", percent, "64")
-    near = _edges(tiles.join(named.select("node", "signature"), "node"), ["node", "n", "signature"], percent)
-    blocks = stored(spark, connected_components(spark, near).withColumnRenamed("component", "block").join(named, "node"), "blocks")
+    named = stored(spark, found.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n").alias("n"), F.min("signature").alias("signature"), F.min("wide").alias("wide")), "sets")
+    members = buckets.join(named.select("node", "n"), "node")
+    near = _components(spark, members, "bucket", "64", percent, ["node", "n", "signature"], lambda cells: named.select("node", "signature"))
+    sizes = named.select("node", "n", "first_id")
+    blocks = stored(spark, near.withColumnRenamed("component", "block").join(sizes, "node"), "blocks")
+    wide = named.select("node", F.coalesce("wide", "signature").alias("signature"))
+    near = _components(spark, blocks, "block", "n / 8 + 64", percent, ["node", "n", "signature"], lambda cells: wide)
+    blocks = stored(spark, near.withColumnRenamed("component", "block").join(sizes, "node"), "blocks")
+
+    def arrays(cells: DataFrame) -> DataFrame:
+        slot, wanted = _slots(spark, cells.select(F.col("first_id").alias("doc_id")))
+        return texts.select("text", slot.alias("slot")).mapInArrow(_shingle_arrays(width, wanted), "node long, shingles binary")
 
-    slot, wanted = _slots(spark, blocks.select(F.col("first_id").alias("doc_id")))
-    arrays = texts.select("text", slot.alias("slot")).mapInArrow(_shingle_arrays(width, wanted), "node long, shingles binary")
-    tiles = _tiles(blocks.select("block", "node", "n"), "block", percent, "n + 64")
     with _batches_of(spark, BATCH_BYTES):
-        linked = stored(spark, _edges(tiles.join(arrays, "node"), ["node", "n", "shingles"], percent), "links")
-    groups = connected_components(spark, linked)
+        groups = _components(spark, blocks, "block", "n + 64", percent, ["node", "n", "shingles"], arrays)
 
     lowest = named.join(groups, "node").groupBy("component").agg(F.min("first_id").alias("lowest"))
     reached = groups.join(lowest, "component").select("node", "lowest")
