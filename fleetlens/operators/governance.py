@@ -64,6 +64,26 @@ def current_champions(registry: DataFrame) -> DataFrame:
     )
 
 
+def champions_at_requests(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each scoring request with the champion in force when it arrived; nulls where there was none yet.
+
+    A champion is in force from its run's end to the next promotion. Of promotions at the same moment only the last
+    has a period that isn't empty, so a request meets at most one.
+    """
+    order = Window.partitionBy("deployment", "family").orderBy("finished_at", "run_id")
+    periods = decisions.where(F.col("decision") == "promote").select(
+        "deployment", "family", F.col("run_id").alias("champion_run_id"), "model_version",
+        F.col("finished_at").alias("champion_since"), F.lead("finished_at").over(order).alias("__until"),
+    )
+    at, until = F.col("received_at"), F.col("__until")
+    in_force = (at >= F.col("champion_since")) & (until.isNull() | (at < until))
+    r, p = requests.alias("r"), periods.alias("p")
+    same = (F.col("r.deployment") == F.col("p.deployment")) & (F.col("r.family") == F.col("p.family"))
+    return r.join(p, same & in_force, "left").select(
+        "request_id", "received_at", "r.deployment", "r.family", "device_id", "champion_run_id", "model_version", "champion_since"
+    )
+
+
 def source_versions(polls: DataFrame) -> DataFrame:
     return polls.groupBy("deployment", "dataset").agg(
         F.max("modified_at").alias("last_modified"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluation, governance
 from fleetlens.sources.sinks import append_table
-from fleetlens.sources.tables import read_dataset_polls, read_evaluation_runs
+from fleetlens.sources.tables import read_dataset_polls, read_evaluation_runs, read_scoring_requests
 from fleetlens.workspace import new_run_dir
 
 
@@ -67,6 +67,11 @@ def current_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.current_champions(registry)
 
 
+def request_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail of the online scorer: the champion in force for each request when it arrived."""
+    return governance.champions_at_requests(read_scoring_requests(spark, data_dir), _decisions(spark, data_dir))
+
+
 def source_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.source_versions(read_dataset_polls(spark, data_dir))
 

@@ -75,3 +75,16 @@ def test_replay_continues_from_a_state(spark):
     state = spark.createDataFrame([("d", _at(-100), _at(0))], "deployment string, first_at timestamp_ntz, last_fire timestamp_ntz")
     got = {(r.deployment, r.polled_at): (r.in_cooldown, r.fired) for r in governance.retrain_decisions(times, state).collect()}
     assert got == {("d", _at(20)): (True, False), ("d", _at(30)): (False, True), ("e", _at(0)): (False, False)}
+
+
+def test_request_meets_the_champion_in_force(spark):
+    decisions = spark.createDataFrame(
+        [("d", "dsl", 1, "v1", _at(10), "promote"), ("d", "dsl", 2, "v2", _at(20), "promote"), ("d", "dsl", 3, "v3", _at(20), "promote"), ("d", "dsl", 4, "v4", _at(30), "keep")],
+        "deployment string, family string, run_id long, model_version string, finished_at timestamp_ntz, decision string",
+    )
+    requests = spark.createDataFrame(
+        [(1, _at(9), "d", "dsl", "a"), (2, _at(10), "d", "dsl", "a"), (3, _at(20), "d", "dsl", "a"), (4, _at(40), "d", "dsl", "a"), (5, _at(40), "d", "fibre", "a")],
+        "request_id long, received_at timestamp_ntz, deployment string, family string, device_id string",
+    )
+    found = governance.champions_at_requests(requests, decisions)
+    assert {r.request_id: r.champion_run_id for r in found.collect()} == {1: None, 2: 1, 3: 3, 4: 3, 5: None}
