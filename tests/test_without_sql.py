@@ -154,3 +154,11 @@ def test_forecast_reports(spark, small_dir):
             assert r.diagnostic.risque_identifie == "none"
     dsl = forecast.dsl_forecast_report(spark, small_dir)
     assert "snr_evolution" in dsl.columns and dsl.count() == forecast.dsl_forecast(spark, small_dir).count()
+
+
+def test_cause_agreement_shares_by_recorded_cause(spark):
+    rows = [("dsl", "NORMAL", "autre"), ("dsl", "NORMAL", "autre"), ("dsl", None, "autre"), ("fibre", "NORMAL", "autre")]
+    from fleetlens.operators import diagnosis
+
+    found = diagnosis.cause_agreement(spark.createDataFrame(rows, "family string, root_cause string, cause_principale string")).collect()
+    assert sorted((r.family, r.root_cause or "", r.devices, r.share) for r in found) == [("dsl", "", 1, 1.0), ("dsl", "NORMAL", 2, 1.0), ("fibre", "NORMAL", 1, 1.0)]
