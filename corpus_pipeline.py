@@ -25,9 +25,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates; all without words are kept.
 
-    Rows are told apart by their place in the stored table, so repeated ids do no harm.
+    Rows are told apart by a number, so repeated ids do no harm. The numbered rows are stored before they are
+    used: another scan of ``docs`` may cut its files into other partitions and would number them anew.
     """
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    placed = stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = jaccard.similarity_components(spark, placed.select(F.col("_row").alias("doc_id"), "text"))
     dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
     return placed.join(dropped, "_row", "left_anti").select(*docs.columns)
