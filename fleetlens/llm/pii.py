@@ -99,17 +99,23 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every confirmed span of ``text`` replaced by the name of its kind, as in ``[EMAIL]``.
+    """``docs`` with every span that ``find_personal_data`` returns replaced by the name of its kind, as in ``[EMAIL]``.
 
-    Kinds that need context words to count are left as they are. Kinds are masked one after the other. A null
+    Overlapping spans are masked as one, named after the first, or the longest of those that start there. A null
     text stays null, and other columns are kept; ``n_chars``, if there is one, follows the new text.
     """
-    for kind in KINDS:
-        if kind.score < LEAST_SCORE:
-            continue
-        pattern, valid = _quoted(kind.pattern), _about(kind.valid, "m.x")
-        docs = docs.withColumn("text", F.expr(
-            f"CASE WHEN {kind.needs} THEN array_join(transform({_pieces(pattern)}, "
-            f"m -> concat(m.gap, CASE WHEN m.x IS NULL THEN '' WHEN {valid} THEN '[{kind.name.upper()}]' ELSE m.x END)), '') ELSE text END"
-        ))
+    text = F.col("text")
+    # Sorted by start, longer ones first.
+    spans = F.array_sort(F.transform(F.concat(*[_spans(kind) for kind in KINDS]), lambda s: F.struct(s["start"], (-s["end"]).alias("until"), s["kind"])))
+    state = lambda at, parts: F.struct(at.alias("at"), parts.alias("parts"))
+    gap = lambda acc, s: F.substring(text, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))
+    masked = F.aggregate(
+        spans,
+        state(F.lit(0).cast("long"), F.array().cast("array<string>")),
+        lambda acc, s: F.when(s["start"] < acc["at"], state(F.greatest(acc["at"], -s["until"]), acc["parts"])).otherwise(
+            state(-s["until"], F.concat(acc["parts"], F.array(gap(acc, s), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))))
+        ),
+        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))),
+    )
+    docs = docs.withColumn("text", masked)
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs

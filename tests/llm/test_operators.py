@@ -194,6 +194,17 @@ def test_benchmark_passages_survive_edits_and_layout(spark):
 def test_fewest_edits_equals_full_table():
     rng = np.random.default_rng(2)
     for _ in range(50):
+def test_masking_covers_all_found_spans(spark):
+    # Made-up numbers and addresses, and a published example account number.
+    rows = [
+        (1, "ssn 123-45-6789, part 123-45-6789"), (2, "é😀 +33.1.42.68.53.00."), (3, "GB82 WEST 1234 5698 7654 32"), (4, ""),
+        (5, "a@b.c_d@e.f"), (6, "+4111 1111 1111 1111 x"), (7, "part 987-65"),
+    ]
+    masked = {r.doc_id: r.text for r in pii.mask_personal_data(documents(spark, rows)).collect()}
+    assert masked[1] == "ssn [NATIONAL_ID], part [NATIONAL_ID]" and masked[2] == "é😀 [PHONE]." and masked[3] == "[IBAN]"
+    assert masked[4] == "" and masked[5] == "[EMAIL][EMAIL]" and masked[6] == "+[CARD] x" and masked[7] == "part 987-65"
+
+
         item, text = rng.integers(0, 3, 12).astype(np.uint8), rng.integers(0, 3, 20).astype(np.uint8)
         cost = [0] * 21
         for i in range(12):
