@@ -418,7 +418,9 @@ def similarity_components(spark: SparkSession, docs: DataFrame, width: int = WID
 
     def arrays(cells: DataFrame) -> DataFrame:
         slot, wanted = _slots(spark, cells.select(F.col("first_id").alias("doc_id")))
-        return texts.select("text", slot.alias("slot")).mapInArrow(_shingle_arrays(width, wanted), "node long, shingles binary")
+        found = texts.select("text", slot.alias("slot")).mapInArrow(_shingle_arrays(width, wanted), "node long, shingles binary")
+        # Copies of a text may pass the bitmap too; each set goes to its tiles once.
+        return found.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
     with _batches_of(spark, BATCH_BYTES):
         groups = _components(spark, blocks, "block", "n + 64", percent, ["node", "n", "shingles"], arrays)

@@ -62,6 +62,23 @@ def test_similarity_components_equal_comparing_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == plain_components(rows)
 
 
+def test_copies_of_a_text_reach_a_tile_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "ID_SLOTS", 32)  # so that nearly all rows pass the bitmap
+    repeats, edges = [], jaccard._edges
+
+    def watched(tiles, columns, percent):
+        if "shingles" in columns:
+            repeats.append(tiles.groupBy("tile", "node").count().where("count > 1").count())
+        return edges(tiles, columns, percent)
+
+    monkeypatch.setattr(jaccard, "_edges", watched)
+    base = prose(1, 200)
+    rows = [(k, base) for k in range(200)] + [(500 + k, edited(base, k)) for k in range(30)] + [(None, edited(base, 50))] * 2
+    found = jaccard.similarity_components(spark, documents(spark, rows).repartition(5)).collect()
+    assert len(found) == len(rows) and {r.component_id for r in found} == {0}
+    assert repeats and not any(repeats)
+
+
 def test_similarity_components_of_no_rows(spark):
     assert jaccard.similarity_components(spark, documents(spark, [])).count() == 0
 
