@@ -54,13 +54,13 @@ def read_telemetry_csv(spark: SparkSession, path: str, spec: FamilySpec) -> Data
     return raw.select(*[value(f).alias(f.name) for f in declared])
 
 
-def read_results(spark: SparkSession, path: str, schema, optional: bool = False) -> DataFrame:
-    """JSON Lines results, one record to a line, with a declared schema.
+def read_results(spark: SparkSession, path: str, schema, optional: bool = False, lines: bool = True) -> DataFrame:
+    """JSON results with a declared schema: one record to a line, or without ``lines`` an array or object to a file.
 
-    With ``optional``, a missing path reads as an empty frame, as monitoring treats absent results.
+    A malformed record fails the read, as does a file of the other layout whose records span lines. With ``optional``, a missing path reads as an empty frame, as monitoring treats absent results.
     """
     try:
-        return spark.read.schema(schema).json(path)
+        return spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", str(not lines).lower()).json(path)
     except Exception as exc:
         if optional and ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)):
             return spark.createDataFrame([], schema)

@@ -31,6 +31,22 @@ def test_optional_results(spark):
         tables.read_results(spark, missing, schemas.MODEL_REPLIES).count()
 
 
+def test_results_in_lines_and_arrays(spark, tmp_path):
+    # Made-up results for the test.
+    records = [{"device": "é1", "steps": 3}, {"device": "d2", "steps": None}]
+    whole, lines, broken = (str(tmp_path / name) for name in ("whole.json", "lines.json", "broken.json"))
+    for path, text in ((whole, json.dumps(records, indent=2)), (lines, "\n".join(map(json.dumps, records))), (broken, '{"device": "d1"}\n{"device": ')):
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+    schema = "device string, steps int"
+    expected = [("é1", 3), ("d2", None)]
+    assert [tuple(r) for r in tables.read_results(spark, whole, schema, lines=False).collect()] == expected
+    assert [tuple(r) for r in tables.read_results(spark, lines, schema).collect()] == expected
+    for path in (whole, broken):
+        with pytest.raises(Exception, match="MALFORMED"):
+            tables.read_results(spark, path, schema).collect()
+
+
 def test_knowledge_base_numbering(spark):
     path = os.path.join(tempfile.mkdtemp(), "kb.json")
     # A made-up two-cause catalog for the test.
