@@ -17,6 +17,9 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_WINDOWS = 32
 
+#: Strings that are one token wherever they occur in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 #: How the byte-level vocabulary cuts a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -24,12 +27,12 @@ PIECES = "doc_id long, start long, length long, token_bytes binary, doc_tokens l
 
 
 def load_encoder(tokenizer_dir: str):
-    """The byte-level BPE of 50,257 ids from its rank file; strings of special tokens count as plain text."""
+    """The byte-level BPE of 50,257 ids from its rank file and its special token."""
     import tiktoken
 
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def balanced_windows(sizes: list[int], windows: int) -> list[list[int]]:
@@ -105,7 +108,7 @@ def _pack(tokenizer_dir: str, capacity: int, end_id: int):
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "")
+                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 doc = (doc_id, np.append(ids, end_id).astype("<u4"))
                 whole = len(doc[1]) // capacity * capacity
                 for first in range(0, whole, GROUP_WINDOWS * capacity):

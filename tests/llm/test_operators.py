@@ -93,7 +93,6 @@ def test_packing_loses_no_token_and_pads_little(spark):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rows = [(k, prose(k, 30 + 37 * k)) for k in range(60)] + [(60, None), (61, ""), (62, "é😀 <|endoftext|>\n\n  x"), (63, prose(5, 9000)), (63, "again")]
     pieces = packing.pack_sequences(documents(spark, rows).coalesce(1), folder).collect()
     read = {}
