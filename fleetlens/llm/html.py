@@ -19,10 +19,12 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd dt h1 h2 h3 h4 h5 h6 figcaption".split())
-DROPPED = frozenset("head nav footer aside form button dialog menu".split())
-DROPPED_ROLES = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)|\bhidden\b(?!=)|aria-hidden\s*=\s*[\"']?true", re.I)
+DROPPED = frozenset("head nav footer aside button dialog menu".split())
+#: What forms and elements with a doubtful role, class or id count of their points: most hold no article, but some wrap a whole page.
+DOUBTFUL_SHARE = 0.25
+DOUBTFUL_ROLES = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)|\bhidden\b(?!=)|aria-hidden\s*=\s*[\"']?true", re.I)
 NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-DROPPED_NAMES = re.compile(
+DOUBTFUL_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|cookies?|consent|"
     r"notice|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|disqus|replies|respond)(?:$|[\s_-])",
     re.I,
@@ -30,15 +32,16 @@ DROPPED_NAMES = re.compile(
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "text", "linked", "score", "order", "dropped")
+    __slots__ = ("tag", "parent", "text", "linked", "score", "order", "dropped", "doubts")
 
-    def __init__(self, tag: str, parent: _Node | None, order: int, dropped: bool) -> None:
+    def __init__(self, tag: str, parent: _Node | None, order: int, dropped: bool, doubtful: bool = False) -> None:
         self.tag, self.parent, self.order, self.dropped = tag, parent, order, dropped
+        self.doubts = (parent.doubts if parent else 0) + doubtful
         self.text = self.linked = 0
         self.score = 0.0
 
 
-def _is_dropped(tag: str, attributes: str, parent: _Node) -> bool:
+def _is_dropped(tag: str, parent: _Node) -> bool:
     if parent.dropped or tag in DROPPED:
         return True
     if tag == "header":
@@ -46,9 +49,15 @@ def _is_dropped(tag: str, attributes: str, parent: _Node) -> bool:
         while above is not None and above.tag not in ("article", "main"):
             above = above.parent
         return above is None
+    return False
+
+
+def _is_doubtful(tag: str, attributes: str) -> bool:
+    if tag == "form":
+        return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    return bool(DROPPED_ROLES.search(attributes)) or any(DROPPED_NAMES.search(" ".join(x)) for x in NAMES.findall(attributes))
+    return bool(DOUBTFUL_ROLES.search(attributes)) or any(DOUBTFUL_NAMES.search(" ".join(x)) for x in NAMES.findall(attributes))
 
 
 def main_text(page: str) -> str:
@@ -56,7 +65,8 @@ def main_text(page: str) -> str:
 
     Each paragraph gives points for its length and commas to its container and half as many to the next
     one up; links discount a container's points. The best container is kept, and with it those of its
-    siblings that hold text rather than links.
+    siblings that hold text rather than links. A doubtful element keeps its points to itself, at a discount,
+    and its text is left out unless the best container is that element or lies in it.
     """
     root = _Node("", None, 0, False)
     node, order, links, at = root, 0, 0, 0
@@ -99,19 +109,19 @@ def main_text(page: str) -> str:
         while node.parent is not None and (node.tag == "p" or node.tag == tag and tag in ("li", "dt", "dd", "td", "tr")):
             node = node.parent
         order += 1
-        node = _Node(tag, node, order, _is_dropped(tag, token[4], node))
+        node = _Node(tag, node, order, _is_dropped(tag, node), _is_doubtful(tag, token[4]))
     if at < len(page):
         pieces.append(page[at:])
     close_block()
 
     holders: dict[int, _Node] = {}
     for block, text in blocks:
-        holder = block.parent if block.tag in PARAGRAPHS and block.parent is not None else block
+        holder = block.parent if block.tag in PARAGRAPHS and block.parent is not None and block.parent.doubts == block.doubts else block
         points = 1 + len(text) / 100 + text.count(",")
         for part in (1, 2):
             holder.score += points / part
             holders[holder.order] = holder
-            if holder.parent is None or holder.parent.tag in ("", "html"):
+            if holder.parent is None or holder.parent.tag in ("", "html") or holder.doubts > holder.parent.doubts:
                 break
             holder = holder.parent
         up: _Node | None = block
@@ -119,16 +129,21 @@ def main_text(page: str) -> str:
             up.text += len(text)
             if up is not block:
                 up.linked += min(block.linked, len(text))
-            up = up.parent
+            up = up.parent if up.parent is not None and up.parent.doubts == up.doubts else None
     if not holders:
         return ""
     density = lambda x: min(x.linked / max(x.text, 1), 1.0)
-    best = max(holders.values(), key=lambda x: (x.score * (1 - density(x)) * (2 if x.tag in ("article", "main") else 1), -x.order))
+    worth = lambda x: x.score * (1 - density(x)) * (2 if x.tag in ("article", "main") else 1) * DOUBTFUL_SHARE**x.doubts
+    best = max(holders.values(), key=lambda x: (worth(x), -x.doubts, -x.order))
+    if best.doubts and density(best) == 1:
+        return ""
     kept = []
     for block, text in blocks:
         child, up = block, block
         while up is not None and up is not best and up is not best.parent:
             child, up = up, up.parent
+        if up is not None and block.doubts > up.doubts:
+            continue
         if up is best or child is best or up is not None and best.parent is not None and density(child) < 0.3 and best.tag not in ("article", "main"):
             kept.append(text)
     return "\n".join(kept)

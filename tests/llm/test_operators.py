@@ -247,6 +247,14 @@ def test_main_text(spark):
     assert html.main_text("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
 
 
+def test_main_text_inside_doubtful_wrappers():
+    for start, end in (('<form action="x">', "</form>"), ('<div class="layout with-sidebar">', "</div>"), ('<form><div style="overflow: hidden">', "</div></form>")):
+        wrapped = PAGE.replace("<body>", "").replace("<header>", start + "<header>").replace("<form><p>Mail", end + "<form><p>Mail")
+        assert html.main_text(wrapped) == html.main_text(PAGE)
+        assert html.main_text(wrapped.replace("<article>", "<div>").replace("</article>", "</div>")) == html.main_text(PAGE)
+    assert html.main_text('<div class="menu"><p><a href="/">Home</a></p></div>') == ""
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 9
     rows = [(5, "http://a", long), (3, "http://b", long), (4, None, long), (6, "x\r\ny", "short"), (7, "x", "short"), (8, "x", None), (9, "x", "")]
