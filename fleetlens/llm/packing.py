@@ -2,39 +2,23 @@
 
 from __future__ import annotations
 
-import base64
 import heapq
-import os
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.tokens import TextEncoder
+
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_WINDOWS = 32
 
-#: Strings that are one token wherever they occur in a text.
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-
-#: How the byte-level vocabulary cuts a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 PIECES = "doc_id long, start long, length long, token_bytes binary, doc_tokens long, sequence_id long, offset long"
 
 
-def load_encoder(tokenizer_dir: str):
-    """The byte-level BPE of 50,257 ids from its rank file and its special token."""
-    import tiktoken
-
-    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
-
-
 def balanced_windows(sizes: list[int], windows: int) -> list[list[int]]:
     """Indices of ``sizes`` in ``windows`` groups of nearly equal sums, by Karmarkar-Karp differencing.
 
@@ -89,7 +73,7 @@ def pack_pieces(pieces: list[tuple], capacity: int) -> list[list[tuple]]:
 
 def _pack(tokenizer_dir: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(tokenizer_dir)
+        encoder = TextEncoder(tokenizer_dir)
         sequence = TaskContext.get().partitionId() << 33
         waiting, tokens = [], 0
 
@@ -108,8 +92,7 @@ def _pack(tokenizer_dir: str, capacity: int, end_id: int):
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                doc = (doc_id, np.append(ids, end_id).astype("<u4"))
+                doc = (doc_id, encoder.encode(text.as_py(), end_id))
                 whole = len(doc[1]) // capacity * capacity
                 for first in range(0, whole, GROUP_WINDOWS * capacity):
                     yield emit([[(doc, start, capacity)] for start in range(first, min(whole, first + GROUP_WINDOWS * capacity), capacity)])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import chat, decontamination, html, jaccard, packing, pii, toxicity, vectors, warc
-from fleetlens.workspace import new_run_dir
+from fleetlens.llm import chat, decontamination, fill_in_middle, html, jaccard, packing, pii, token_files, toxicity, vector_codes, vectors, warc
+from fleetlens.workspace import new_run_dir, stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +87,34 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(joined(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of every document to a fresh compressed archive and returns what reading it back gives."""
+    path = f"{new_run_dir(spark, 'token-archive')}/tokens"
+    token_files.write_token_files(spark, _table(spark, data_dir, "documents"), path, os.environ["TOKENIZER_DIR"], end_id=2)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in middles, with digests of the output and of the text read back from it."""
+    found = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+#: With more labels than this, rows meet their label's sum by a shuffle instead of a broadcast.
+BROADCAST_LABELS = 100_000
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes by learned codebooks, with its error and the errors' sum over its label."""
+    rows = _table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), "label")
+    books = vector_codes.learn_codebooks(rows)
+    codes = stored(spark, vector_codes.encode_vectors(rows, books), "vector-codes")
+    sums = stored(spark, codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    few = sums.count() <= BROADCAST_LABELS
+    digest = hashlib.sha256(",".join(map(str, books.components() if books else [])).encode()).hexdigest()
+    return codes.join(F.broadcast(sums) if few else sums, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
