@@ -52,15 +52,37 @@ def promotion_decisions(scores: DataFrame) -> DataFrame:
 
 
 def current_champions(registry: DataFrame) -> DataFrame:
-    """Latest promoted run per (deployment, family) from the append-only registry."""
-    promoted = registry.where(F.col("decision") == "promote")
-    key = F.struct("finished_at", "run_id")
-    return promoted.groupBy("deployment", "family").agg(
-        F.max_by(F.struct("run_id", "model_version", "accuracy", "f1_macro", "finished_at"), key).alias("c"),
-        F.count(F.lit(1)).alias("promotions"),
+    """The champion in force per (deployment, family), and how many promotions there were, from ``champion_periods``."""
+    in_force = F.struct("run_id", "model_version", "accuracy", "f1_macro", "valid_from")
+    return registry.groupBy("deployment", "family").agg(
+        F.max(F.when(F.col("valid_to").isNull(), in_force)).alias("c"), F.count(F.lit(1)).alias("promotions")
     ).select(
         "deployment", "family", F.col("c.run_id").alias("champion_run_id"), "c.model_version", "c.accuracy",
-        "c.f1_macro", F.col("c.finished_at").alias("promoted_at"), "promotions",
+        "c.f1_macro", F.col("c.valid_from").alias("promoted_at"), "promotions",
+    )
+
+
+REGISTRY_SCHEMA = (
+    "deployment string, family string, run_id bigint, model_version string, reason string, accuracy double, f1_macro double, "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
+
+
+def champion_periods(scores: DataFrame, promoted: DataFrame | None = None) -> DataFrame:
+    """Each promoted run with its reason and the period in which it was champion; ``valid_to`` is null for the one in force.
+
+    ``promoted`` is an earlier result for the same deployments. Only promoted runs can keep a later one from being
+    promoted, so that they stand for all runs that it was made from.
+    """
+    runs = scores.select("deployment", "family", "run_id", "model_version", "accuracy", "f1_macro", "finished_at", "gate_passed")
+    if promoted is not None:
+        earlier = promoted.withColumnRenamed("valid_from", "finished_at").withColumn("gate_passed", F.lit(True))
+        runs = runs.unionByName(earlier.select(*runs.columns)).dropDuplicates(["run_id"])
+    decisions = promotion_decisions(runs).where(F.col("decision") == "promote")
+    order = Window.partitionBy("deployment", "family").orderBy("finished_at", "run_id")
+    return decisions.select(
+        "deployment", "family", "run_id", "model_version", "reason", "accuracy", "f1_macro",
+        F.col("finished_at").alias("valid_from"), F.lead("finished_at").over(order).alias("valid_to"),
     )
 
 

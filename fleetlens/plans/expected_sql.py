@@ -532,6 +532,11 @@ SELECT deployment, family, arg_max(run_id, (finished_at, run_id)) AS champion_ru
   arg_max(f1_macro, (finished_at, run_id)) AS f1_macro, max(finished_at) AS promoted_at, count(*) AS promotions
 FROM p GROUP BY deployment, family"""
 
+CHAMPION_REGISTRY_SQL = f"""
+SELECT p.deployment, p.family, p.run_id, r.model_version, p.reason, p.accuracy, p.f1_macro, p.finished_at AS valid_from,
+  lead(p.finished_at) OVER (PARTITION BY p.deployment, p.family ORDER BY p.finished_at, p.run_id) AS valid_to
+FROM ({CHAMPION_PROMOTION_SQL}) p JOIN ({_RUNS}) r USING (run_id) WHERE p.decision = 'promote'"""
+
 SOURCE_VERSIONS_SQL = """
 WITH p AS (SELECT DISTINCT ON (poll_id) * FROM dataset_polls)
 SELECT deployment, dataset, max(modified_at) AS last_modified, count(DISTINCT modified_at) AS versions, count(DISTINCT poll_id) AS polls,
@@ -653,6 +658,7 @@ EXPECTED_SQL = {
     "retrain_signals": RETRAIN_SIGNALS_SQL,
     "class_weights": CLASS_WEIGHTS_SQL,
     "champion_promotion": CHAMPION_PROMOTION_SQL,
+    "champion_registry": CHAMPION_REGISTRY_SQL,
     "current_champions": CURRENT_CHAMPIONS_SQL,
     "fleet_kpis": FLEET_KPIS_SQL,
     "forecast_summary": FORECAST_SUMMARY_SQL,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluation, governance
 from fleetlens.sources.sinks import append_table
 from fleetlens.sources.tables import read_dataset_polls, read_evaluation_runs, read_scoring_requests
-from fleetlens.workspace import new_run_dir
+from fleetlens.streaming.registry import ChampionRegistry
+from fleetlens.workspace import new_run_dir, work_root
 
 
 def run_confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +64,22 @@ def champion_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.select(*PROMOTION_COLUMNS)
 
 
+def champion_registry(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """Adds the evaluation runs that have landed since the last call to the champion registry and returns it.
+
+    The registry lasts: without ``registry_dir`` it lies in the jobs' shared folder, one for each ``data_dir``. Every file of
+    runs is read once, so that new runs come in new files.
+    """
+    if registry_dir is None:
+        registry_dir = f"{work_root(spark)}/champion_registry/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    registry = ChampionRegistry(spark, registry_dir)
+    registry.run(data_dir)
+    return registry.table()
+
+
 def current_champions(spark: SparkSession, data_dir: str) -> DataFrame:
-    registry = run_promotion(spark, data_dir, f"{new_run_dir(spark, 'champion_registry')}/registry")
-    return governance.current_champions(registry)
+    """The champion in force of each deployment and family, from the lasting registry."""
+    return governance.current_champions(champion_registry(spark, data_dir))
 
 
 def request_champions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ QUERIES = {
     "run_quality_gate": models.run_quality_gate,
     "run_vendor_metrics": models.run_vendor_metrics,
     "champion_promotion": models.champion_promotion,
+    "champion_registry": models.champion_registry,
     "current_champions": models.current_champions,
     "source_versions": models.source_versions,
     "retrain_signals": models.retrain_signals,

@@ -49,7 +49,7 @@ def test_promotion_rules(spark):
         1: ("promote", "initial", None), 2: ("keep", "gate_failed", 1), 3: ("promote", "f1_tie", 1),
         4: ("keep", "not_better", 3), 5: ("promote", "accuracy", 3), 6: ("promote", "initial", None),
     }
-    champ = {r.deployment: r for r in governance.current_champions(governance.promotion_decisions(scores)).collect()}
+    champ = {r.deployment: r for r in governance.current_champions(governance.champion_periods(scores)).collect()}
     assert champ["d"].champion_run_id == 5 and champ["d"].promotions == 3
 
 
