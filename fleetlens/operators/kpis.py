@@ -28,19 +28,21 @@ def _sets_for(family_has_vendor: bool, sets) -> list[tuple[str, ...]]:
 
 
 def _grouped(rows: DataFrame, sets, aggs: dict) -> DataFrame:
-    """Grouping sets per family (vendor sets only where the family has vendors)."""
+    """Grouping sets per family (vendor sets only where the family has vendors), and an overall row for each family.
+
+    One empty row a family is added to ``rows``, so that a family without any device gets its overall row from the same aggregate.
+    """
+    counted = rows.withColumn("__device", F.lit(1))
+    families = rows.sparkSession.createDataFrame([(name,) for name in FAMILIES], "family string")
+    rows = counted.unionByName(families, allowMissingColumns=True)
     fibre_sets = _sets_for(True, sets)
     grouped = rows.groupingSets([["family", *s] for s in fibre_sets], "family", "vendor", "city").agg(
         *[a.alias(n) for n, a in aggs.items()],
-        F.grouping("vendor").alias("__gv"), F.grouping("city").alias("__gc"),
+        F.count("__device").alias("__devices"), F.grouping("vendor").alias("__gv"), F.grouping("city").alias("__gc"),
     )
     # DSL has no vendor: its vendor sets would repeat the city-only or overall sets.
     dsl_ok = (F.col("family") != "dsl") | (F.col("__gv") == 1)
-    grouped = grouped.where(dsl_ok)
-    # One overall row for each family, also for one without any device: its figures are then empty.
-    families = rows.sparkSession.createDataFrame([(name, 1, 1) for name in FAMILIES], "family string, __gv byte, __gc byte")
-    overall = families.join(grouped.where(_overall(grouped)).drop("__gv", "__gc"), "family", "left").select(*grouped.columns)
-    return grouped.where(~_overall(grouped)).unionByName(overall)
+    return grouped.where(dsl_ok & (_overall(grouped) | (F.col("__devices") > 0)))
 
 
 def _kpi(df: DataFrame, bucket, value) -> DataFrame:
@@ -60,7 +62,7 @@ def risk_counts(fc: DataFrame) -> DataFrame:
     rows = _keyed(fc)
     levels = list(RISK_LEVELS)
     aggs = {lv: F.count_if(F.col("risk_level") == lv) for lv in levels}
-    aggs["total"] = F.count(F.lit(1))
+    aggs["total"] = F.count("__device")
     g = _grouped(rows, [OVERALL, BY_VENDOR, BY_CITY, BY_CITY_VENDOR], aggs)
     names = levels + ["total"]
     long = g.select(

@@ -1,7 +1,7 @@
 """Telemetry preparation: typed ingest with quarantine, mean imputation, latest row per device.
 
-``SIGNAL_TEXT`` carries the raw text of the family's forecast signal; it is the last
-tie-break when two readings of a device share both timestamp and arrival time.
+``SIGNAL_TEXT`` carries the raw text of the family's forecast signal, and ``OTHER_TEXTS`` those of the other measures:
+they order the readings of a device that share both timestamp and arrival time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,11 @@ from fleetlens.functions.parsing import parse_decimal
 from fleetlens.spec import FamilySpec
 
 SIGNAL_TEXT = "signal_text"
+OTHER_TEXTS = "other_texts"
+
+
+def other_measures(spec: FamilySpec) -> list[str]:
+    return [m for m in spec.measures if m != spec.signal]
 
 
 def ingest_columns(spec: FamilySpec) -> list[str]:
@@ -28,7 +33,7 @@ def parse_telemetry(raw: DataFrame, spec: FamilySpec, keep_signal_text: bool = F
     for c in ingest_columns(spec):
         cols.append(parse_decimal(F.col(c)).alias(c) if c in spec.measures else F.col(c))
     if keep_signal_text:
-        cols.append(F.col(spec.signal).alias(SIGNAL_TEXT))
+        cols += [F.col(spec.signal).alias(SIGNAL_TEXT), F.struct(*other_measures(spec)).alias(OTHER_TEXTS)]
     return raw.where(F.col("timestamp").isNotNull()).select(*cols)
 
 
@@ -77,14 +82,19 @@ def latest_per_device(typed: DataFrame, order_cols: list[str], key: str = "devic
     )
 
 
+def latest_order(spec: FamilySpec) -> list[str]:
+    """What the latest reading is greatest by: time, arrival, signal text, then the other raw columns as the table has them."""
+    return ["timestamp", "received_at", SIGNAL_TEXT, *spec.passthrough, OTHER_TEXTS, "health_score", "root_cause", *spec.metadata]
+
+
 def snapshot(typed_with_text: DataFrame, spec: FamilySpec, means: dict | None = None) -> DataFrame:
     """Latest reading per device, measures imputed with the all-history means.
 
-    Imputation is per value and the choice of row uses only time and the raw signal text, so
+    Imputation is per value and the choice of row uses only raw columns, so
     choosing first and imputing after gives the same rows while filling only one row per device.
     """
     means = measure_means(typed_with_text, spec.features) if means is None else means
-    latest = latest_per_device(typed_with_text, ["timestamp", "received_at", SIGNAL_TEXT])
+    latest = latest_per_device(typed_with_text, latest_order(spec))
     filled = impute_mean(latest, spec.features, means)
     cols = ["device_id", "timestamp", *spec.features, "health_score", *spec.metadata]
     return filled.select(*cols, "root_cause", "received_at")

@@ -10,20 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import rules
-from fleetlens.operators.prepare import SIGNAL_TEXT
+from fleetlens.operators.prepare import OTHER_TEXTS, SIGNAL_TEXT, other_measures
 from fleetlens.operators.skew import keep_keys_with_count
 from fleetlens.spec import FamilySpec
 
 SERIES_LENGTH = 10
 
 
+def _ordering_columns(spec: FamilySpec) -> list[tuple[str, str, str]]:
+    """Name, source column and type of what orders readings of one time and arrival: the raw columns, signal first."""
+    texts = [(f"{m}_text", f"{OTHER_TEXTS}.{m}", "string") for m in other_measures(spec)]
+    named = [(c, c, "string") for c in (*spec.passthrough, "root_cause", *spec.metadata)]
+    split = len(spec.passthrough)
+    return [(SIGNAL_TEXT, SIGNAL_TEXT, "string"), *named[:split], *texts, ("health_score", "health_score", "int"), *named[split:]]
+
+
 def reading_struct(spec: FamilySpec):
-    """One reading as a struct whose natural order is the series order: time, arrival, then the
-    raw signal text with missing text last, then the remaining values."""
-    return F.struct(
-        "timestamp", "received_at", F.col(SIGNAL_TEXT).isNull().alias("text_missing"), SIGNAL_TEXT,
-        F.col(spec.signal).alias("value"), "health_score", "root_cause", *spec.metadata,
-    )
+    """One reading as a struct whose natural order is the series order: time, arrival, then the raw columns, missing values last."""
+    ties = [c for name, source, _ in _ordering_columns(spec) for c in (F.col(source).isNull().alias(f"{name}_missing"), F.col(source).alias(name))]
+    return F.struct("timestamp", "received_at", *ties, F.col(spec.signal).alias("value"))
+
+
+def reading_schema(spec: FamilySpec) -> str:
+    """The type of ``reading_struct``."""
+    ties = "".join(f"{name}_missing: boolean, {name}: {kind}, " for name, _, kind in _ordering_columns(spec))
+    return f"struct<timestamp: timestamp_ntz, received_at: timestamp_ntz, {ties}value: double>"
 
 
 def ordered_series(typed: DataFrame, spec: FamilySpec, n: int = SERIES_LENGTH) -> DataFrame:

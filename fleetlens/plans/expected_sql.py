@@ -21,9 +21,17 @@ def _typed(spec: FamilySpec) -> str:
     cols = ["device_id", *spec.passthrough, "timestamp", "received_at"]
     cols += [f"{_num(m)} AS {m}" for m in spec.measures]
     cols += ["health_score", "root_cause", *spec.metadata, f"{spec.signal} AS signal_text"]
+    cols += [f"{m} AS {m}_text" for m in spec.measures if m != spec.signal]
     return f"SELECT {', '.join(cols)} FROM {spec.table} WHERE timestamp IS NOT NULL"
 
 
+def _ties(spec: FamilySpec, direction: str = "") -> str:
+    """Readings of one time and arrival are ordered by the signal's raw text, then by the other raw columns."""
+    texts = [f"{m}_text" for m in spec.measures if m != spec.signal]
+    cols = ["signal_text", *spec.passthrough, *texts, "health_score", "root_cause", *spec.metadata]
+    return ", ".join(f"{c} {direction} NULLS LAST" for c in cols)
+
+
 def _ingest(spec: FamilySpec) -> str:
     cols = ["device_id", *spec.passthrough, "timestamp", "received_at", *spec.measures, "health_score", "root_cause", *spec.metadata]
     return f"SELECT {', '.join(cols)} FROM ({_typed(spec)})"
@@ -37,12 +45,6 @@ def _impute(spec: FamilySpec) -> str:
     return f"WITH t AS ({_typed(spec)}), m AS (SELECT {means} FROM t) SELECT {', '.join(cols)} FROM t, m"
 
 
-def _rest_desc(spec: FamilySpec) -> str:
-    """Complete ties go to the greatest remaining values, a missing value being the smallest."""
-    rest = [*spec.passthrough, *spec.measures, "health_score", "root_cause", *spec.metadata]
-    return ", ".join(f"{c} DESC NULLS LAST" for c in rest)
-
-
 def _snapshot(spec: FamilySpec, extra: str = "") -> str:
     means = ", ".join(f"avg({f}) AS m_{f}" for f in spec.features)
     cols = ["device_id", "timestamp"] + [f"coalesce(l.{f}, m.m_{f}) AS {f}" for f in spec.features]
@@ -50,7 +52,7 @@ def _snapshot(spec: FamilySpec, extra: str = "") -> str:
     return (
         f"WITH t AS ({_typed(spec)}), m AS (SELECT {means} FROM t), "
         "l AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY device_id "
-        f"ORDER BY timestamp DESC, received_at DESC, signal_text DESC NULLS LAST, {_rest_desc(spec)}) = 1) "
+        f"ORDER BY timestamp DESC, received_at DESC, {_ties(spec, 'DESC')}) = 1) "
         f"SELECT {', '.join(cols)}{extra} FROM l, m"
     )
 
@@ -58,11 +60,9 @@ def _snapshot(spec: FamilySpec, extra: str = "") -> str:
 def _forecast(spec: FamilySpec) -> str:
     p, thr = spec.prefix, spec.threshold
     meta = ", ".join(f"max(CASE WHEN i = 10 THEN {c} END) AS {c}" for c in spec.metadata)
-    _meta_asc = ", ".join(f"{c} NULLS FIRST" for c in spec.metadata)
     return f"""
 WITH t AS ({_typed(spec)}),
-n AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp, received_at, signal_text NULLS LAST,
-             {spec.signal} NULLS FIRST, health_score NULLS FIRST, root_cause NULLS FIRST, {_meta_asc}) AS i,
+n AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp, received_at, {_ties(spec)}) AS i,
              count(*) OVER (PARTITION BY device_id) AS cnt FROM t),
 s AS (SELECT device_id, {meta},
         max(CASE WHEN i = 10 THEN health_score END) AS health_score,
@@ -86,6 +86,24 @@ SELECT device_id, {', '.join(spec.metadata)}, health_score, root_cause, {p}_seri
 FROM e"""
 
 
+def _lead_time(spec: FamilySpec) -> str:
+    order = "PARTITION BY device_id ORDER BY timestamp, received_at, signal"
+    return f"""
+SELECT '{spec.name}' AS family, device_id, alert_at, breached_at,
+  CASE WHEN b <= 2 THEN 'too_early' WHEN alert_at IS NULL AND breached_at IS NULL THEN 'quiet' WHEN alert_at IS NULL THEN 'missed'
+       WHEN breached_at IS NULL THEN 'false_alarm' ELSE 'warned' END AS outcome,
+  CASE WHEN alert_at IS NOT NULL THEN epoch(breached_at - alert_at) / 3600.0 END AS lead_hours
+FROM (
+  SELECT device_id, any_value(b) AS b, min(timestamp) FILTER (i = b) AS breached_at, arg_min(timestamp, i) FILTER (steps <= 7 AND (b IS NULL OR i < b)) AS alert_at
+  FROM (
+    SELECT *, min(i) FILTER (signal <= {spec.threshold}) OVER (PARTITION BY device_id) AS b,
+      CASE WHEN signal < earliest THEN round(({spec.threshold}::DOUBLE - signal) / ((signal - earliest) / (least(i, 10) - 1)), 2) END AS steps
+    FROM (
+      SELECT *, row_number() OVER ({order}) AS i, first_value(signal) OVER ({order} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS earliest
+      FROM (SELECT DISTINCT device_id, timestamp, received_at, {spec.signal} AS signal FROM ({_typed(spec)}) WHERE {spec.signal} IS NOT NULL)))
+  GROUP BY device_id)"""
+
+
 def _both_forecasts() -> str:
     return (
         f"SELECT 'fibre' AS family, device_id, vendor, city, health_score, rx_last AS signal_last, slope, steps_to_threshold, risk_level, trend FROM ({_forecast(FIBRE)}) "
@@ -110,6 +128,8 @@ DSL_SNAPSHOT_SQL = _snapshot(DSL)
 FIBRE_FORECAST_SQL = _forecast(FIBRE)
 DSL_FORECAST_SQL = _forecast(DSL)
 
+FORECAST_LEAD_TIME_SQL = f"{_lead_time(FIBRE)} UNION ALL {_lead_time(DSL)}"
+
 VENDOR_COUNTS_SQL = """
 SELECT v.vendor, count(r.device_id) AS readings, count(DISTINCT r.device_id) AS devices
 FROM (VALUES ('HUAWEI'), ('NOKIA')) AS v(vendor) LEFT JOIN fibre_readings r ON starts_with(r.device_id, v.vendor)
@@ -580,9 +600,7 @@ def _wide(spec: FamilySpec) -> str:
     times = ", ".join(f"max(CASE WHEN i = {i} THEN timestamp END) AS timestamp_T{i}" for i in range(1, 11))
     meta = ", ".join(spec.metadata)
     stats = ", ".join(f"{p}_{s}" for s in ("mean", "std", "min", "max", "last", "first"))
-    order = f"timestamp, received_at, signal_text NULLS LAST, {spec.signal} NULLS FIRST, health_score NULLS FIRST, root_cause NULLS FIRST, " + ", ".join(
-        f"{c} NULLS FIRST" for c in spec.metadata
-    )
+    order = f"timestamp, received_at, {_ties(spec)}"
     return f"""
 WITH t AS ({_typed(spec)}),
 n AS (SELECT device_id, timestamp, row_number() OVER (PARTITION BY device_id ORDER BY {order}) AS i FROM t),
@@ -635,6 +653,7 @@ EXPECTED_SQL = {
     "dsl_forecast_job": DSL_FORECAST_SQL,
     "fibre_critical_devices": FIBRE_CRITICAL_DEVICES_SQL,
     "dsl_critical_devices": DSL_CRITICAL_DEVICES_SQL,
+    "forecast_lead_time": FORECAST_LEAD_TIME_SQL,
     "risk_counts": RISK_COUNTS_SQL,
     "urgent_counts": URGENT_COUNTS_SQL,
     "mean_slope": MEAN_SLOPE_SQL,

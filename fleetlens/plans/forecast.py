@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import series
+from fleetlens.operators import lead_time, series
 from fleetlens.plans.common import family_forecast, typed_telemetry
 from fleetlens.sources.sinks import write_all, write_results, write_table
 from fleetlens.sources.tables import read_results
@@ -100,3 +100,16 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = reports[0].unionByName(reports[1])
     write_results(reports, out)
     return read_results(spark, out, reports.schema)
+
+
+def forecast_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device whether the forecast would have warned before its signal left the norm, and how long before.
+
+    The run's folder also gets the devices per outcome and the mean lead of each family.
+    """
+    out = new_run_dir(spark, "forecast-lead-time")
+    parts = [lead_time.warnings(typed_telemetry(spark, data_dir, spec, keep_signal_text=False), spec) for spec in (FIBRE, DSL)]
+    write_table(parts[0].unionByName(parts[1]), f"{out}/devices")
+    found = spark.read.parquet(f"{out}/devices")
+    write_results(lead_time.outcome_summary(found), f"{out}/summary")
+    return found

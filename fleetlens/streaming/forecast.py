@@ -32,12 +32,7 @@ STORED_SCHEMA = (
 
 
 def _state_schema(spec: FamilySpec) -> str:
-    meta = ", ".join(f"{c}: string" for c in spec.metadata)
-    reading = (
-        "struct<timestamp: timestamp_ntz, received_at: timestamp_ntz, text_missing: boolean, signal_text: string, "
-        f"value: double, health_score: int, root_cause: string, {meta}>"
-    )
-    return f"device_id string, n bigint, readings array<{reading}>"
+    return f"device_id string, n bigint, readings array<{series.reading_schema(spec)}>"
 
 
 class ForecastStream:

@@ -33,6 +33,7 @@ QUERIES = {
     "forecast_summary": forecast.forecast_summary,
     "fibre_wide_series": forecast.fibre_wide_series,
     "dsl_wide_series": forecast.dsl_wide_series,
+    "forecast_lead_time": forecast.forecast_lead_time,
     "risk_counts": kpis.risk_counts,
     "urgent_counts": kpis.urgent_counts,
     "mean_slope": kpis.mean_slope,
