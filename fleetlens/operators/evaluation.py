@@ -102,3 +102,16 @@ def vendor_metrics(runs: DataFrame) -> DataFrame:
 def quality_gate(runs: DataFrame) -> DataFrame:
     """Gap and status, degraded recall and retrain flag, and the pass/fail of the quality gate."""
     return run_scores(runs).select("run_id", "gap", "status", "degraded_recall", "trigger_retraining", "gate_passed")
+
+
+def evaluation_records(runs: DataFrame, vendors: tuple[str, ...]) -> DataFrame:
+    """One record per run with its matrices, scores and gate, and one per run and named vendor with the vendor's own."""
+    matrices = runs.select("run_id", "test_confusion", "train_confusion")
+    sizes = summary_metrics(runs).select("run_id", "test_n")
+    whole = run_scores(runs).join(sizes, "run_id").join(matrices, "run_id").select(
+        "family", F.lit(None).cast("string").alias("vendor"), "test_n", "accuracy", "f1_macro", "test_confusion", "train_confusion",
+        "gap", "status", "degraded_recall", "trigger_retraining", "gate_passed",
+    )
+    own = runs.select("run_id", "family", F.explode("vendor_confusion").alias("v")).select("run_id", "family", F.col("v.vendor").alias("vendor"), F.col("v.confusion").alias("test_confusion"))
+    parts = vendor_metrics(runs).where(F.col("vendor").isin(*vendors)).join(own, ["run_id", "vendor"])
+    return whole.unionByName(parts.select("family", "vendor", F.col("n_test").alias("test_n"), "accuracy", "f1_macro", "test_confusion"), allowMissingColumns=True)

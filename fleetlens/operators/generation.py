@@ -62,48 +62,6 @@ class HttpGenerateBackend:
         return out
 
 
-class CatalogRankingBackend:
-    """Local stand-in for a language model: ranks the numbered catalog causes of the prompt by
-    embedding distance to the device line and answers in the requested JSON shape.
-
-    It reads only the prompt, like a remote model would, so the whole generation and parsing
-    path runs without a network service.
-    """
-
-    model_name = "catalog-ranking"
-    _ITEM = re.compile(r"^(\d+)\. (.*)$")
-
-    def __init__(self, dim: int = 256):
-        self.embedder = HashingEmbedder(dim)
-
-    def open(self):
-        return self
-
-    def _answer(self, prompt: str) -> str:
-        lines = prompt.split("\n")
-        device = next((ln for ln in lines if ln.startswith("Équipement")), "")
-        items = [(int(m.group(1)), m.group(2)) for m in (self._ITEM.match(ln) for ln in lines) if m]
-        if not items:
-            return "Aucune cause candidate dans la demande."
-        vecs = self.embedder.embed([device] + [t for _, t in items])
-        dist = ((vecs[1:] - vecs[0]) ** 2).sum(axis=1)
-        order = sorted(range(len(items)), key=lambda i: (dist[i], items[i][0]))[:3]
-        weights = np.exp(-dist[order] * 4.0)
-        pct = np.round(weights / weights.sum() * 100.0, 1)
-        names = [f"Cause {items[i][0]} : {items[i][1].split(' — ')[0]}" for i in order]
-        probs = {f"cause_{k + 1}": {"nom": n, "probabilite": f"{p:.1f}%"} for k, (n, p) in enumerate(zip(names, pct))}
-        diag = {
-            "cause_principale": names[0],
-            "probabilites": probs,
-            "explication": "Classement par proximité entre l'état mesuré et les indicateurs du catalogue.",
-            "action_recommandee": "Vérifier en priorité la première cause proposée.",
-        }
-        return json.dumps({"diagnostic": diag}, ensure_ascii=False)
-
-    def generate(self, prompts: list[str]) -> list[str]:
-        return [self._answer(p) for p in prompts]
-
-
 REPLY_SCHEMA = "family string, device_id string, model_name string, prompt string, raw_response string"
 
 

@@ -7,19 +7,21 @@ lineage stays short and a retried step does not recompute the ones before it.
 from __future__ import annotations
 
 import datetime as dt
-import json
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.parsing import half_up
 from fleetlens.operators import evaluation, kpis, prepare, training
-from fleetlens.plans.common import family_snapshot
+from fleetlens.plans.common import family_snapshot, typed_telemetry
 from fleetlens.sources import schemas
 from fleetlens.sources.sinks import write_results, write_table
-from fleetlens.spec import DSL, FIBRE, FamilySpec
-from fleetlens.workspace import new_run_dir
+from fleetlens.sources.tables import read_results, table_path
+from fleetlens.spec import CLASS_NAMES, DSL, FIBRE, VENDORS, FamilySpec
+from fleetlens.workspace import exists, input_version, new_run_dir, work_root
 
 
 class QualityGateFailed(RuntimeError):
@@ -28,9 +30,13 @@ class QualityGateFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class HealthRun:
+    """A trained and evaluated forest, and the folder that holds its tables."""
+
     spec: FamilySpec
     out_dir: str
     model_version: str
+    gate_passed: bool
+    status: str | None
 
     @property
     def model_path(self) -> str:
@@ -40,15 +46,20 @@ class HealthRun:
         return RandomForestClassificationModel.load(self.model_path)
 
 
-_RUNS: dict[tuple[str, str], HealthRun] = {}
+MODEL_INFO_SCHEMA = (
+    "family string, n_estimators int, max_depth int, class_weight string, random_state int, n_features int, n_samples_train bigint, "
+    "feature_names array<string>, feature_importance array<struct<feature: string, importance: double>>, classes array<int>"
+)
 
 
-def prediction_records(preds: DataFrame, spec: FamilySpec) -> DataFrame:
+def nested_predictions(preds: DataFrame, spec: FamilySpec) -> DataFrame:
+    """One nested record per scored device; decisions rest on the probabilities before rounding."""
+    vendor = F.col("vendor") if spec.has_vendor else F.lit(None).cast("string")
     return preds.select(
-        "device_id", *spec.metadata,
+        F.lit(spec.name).alias("family"), "device_id", vendor.alias("vendor"), "city",
         F.struct(
             "predicted_class",
-            F.struct(F.col("p_optimal").alias("optimal"), F.col("p_degraded").alias("degraded"), F.col("p_critical").alias("critical")).alias("class_probabilities"),
+            F.struct(*[half_up(F.col(f"p_{name}"), 3).alias(name) for name in CLASS_NAMES]).alias("class_probabilities"),
             "confidence",
         ).alias("prediction"),
         F.struct(F.col("health").alias("health_score"), "risk_score", "risk_level").alias("health_metrics"),
@@ -56,27 +67,16 @@ def prediction_records(preds: DataFrame, spec: FamilySpec) -> DataFrame:
     )
 
 
-def model_info(model: RandomForestClassificationModel, spec: FamilySpec, train_rows: int, test_rows: int) -> dict:
-    imp = model.featureImportances.toArray().tolist()
-    ranked = sorted(zip(spec.features, imp), key=lambda x: (-x[1], x[0]))
-    return {
-        "family": spec.name,
-        "model_type": "RandomForestClassifier",
-        "n_trees": spec.n_trees,
-        "max_depth": spec.max_depth,
-        "min_instances_per_node": spec.min_instances_per_node,
-        "class_weight": "balanced",
-        "features": list(spec.features),
-        "classes": [0, 1, 2],
-        "train_size": train_rows,
-        "test_size": test_rows,
-        "feature_importances": [{"feature": f, "importance": v} for f, v in ranked],
-    }
-
-
-def run_health_job(spark: SparkSession, data_dir: str, spec: FamilySpec, out_dir: str, gate: bool = True) -> HealthRun:
+def ranked_importances(model: RandomForestClassificationModel, spec: FamilySpec) -> list[tuple[str, float]]:
+    return sorted(zip(spec.features, model.featureImportances.toArray().tolist(), strict=True), key=lambda x: (-x[1], x[0]))
+
+
+def run_health_job(spark: SparkSession, data_dir: str, spec: FamilySpec, out_dir: str, version: str) -> HealthRun:
+    """Snapshot, split, forest with its info record, scored test devices and metrics, each written before the next step.
+
+    Nested predictions are only written for a model that passes the quality gate.
+    """
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    version = f"{spec.name}-rf-{finished:%Y%m%d%H%M%S}"
     snap = family_snapshot(spark, data_dir, spec).select(*prepare.snapshot_columns(spec))
     write_table(snap, f"{out_dir}/snapshot")
     snap = spark.read.parquet(f"{out_dir}/snapshot")
@@ -88,17 +88,15 @@ def run_health_job(spark: SparkSession, data_dir: str, spec: FamilySpec, out_dir
 
     model = training.train_forest(train, spec)
     model.write().overwrite().save(f"{out_dir}/model")
+    sizes = {r["health_score"]: r["count"] for r in train.groupBy("health_score").count().collect()}
+    info = (spec.name, spec.n_trees, spec.max_depth, "balanced", training.SEED, len(spec.features), sum(sizes.values()), list(spec.features), ranked_importances(model, spec), sorted(sizes))
+    write_results(spark.createDataFrame([info], MODEL_INFO_SCHEMA), f"{out_dir}/model_info")
+
     keep = ["device_id", *spec.metadata, "health_score"]
     write_table(training.predict(model, test, spec, keep), f"{out_dir}/scored_test")
     scored_test = spark.read.parquet(f"{out_dir}/scored_test")
     # Training-split predictions only feed one 3x3 matrix: aggregated directly, not stored.
     scored_train = training.predict(model, train, spec, keep)
-
-    counts = split.groupBy("split").count().collect()
-    sizes = {r["split"]: r["count"] for r in counts}
-    info = model_info(model, spec, sizes.get("train", 0), sizes.get("test", 0))
-    spark.createDataFrame([(json.dumps(info, ensure_ascii=False),)], "info string").write.mode("overwrite").text(f"{out_dir}/model_info")
-
     metrics = evaluation_row(spark, spec, version, finished, scored_train, scored_test)
     write_results(metrics, f"{out_dir}/metrics")
     metrics = spark.read.json(f"{out_dir}/metrics", schema=metrics.schema)
@@ -106,12 +104,9 @@ def run_health_job(spark: SparkSession, data_dir: str, spec: FamilySpec, out_dir
     if spec.has_vendor:
         write_results(evaluation.vendor_metrics(metrics), f"{out_dir}/vendor_metrics")
     verdict = evaluation.quality_gate(metrics).first()
-    if gate and not verdict["gate_passed"]:
-        raise QualityGateFailed(f"{spec.name} model {version} failed the quality gate (status {verdict['status']})")
-    write_results(prediction_records(scored_test, spec), f"{out_dir}/predictions")
-    run = HealthRun(spec, out_dir, version)
-    _RUNS[(data_dir, spec.name)] = run
-    return run
+    if verdict["gate_passed"]:
+        write_results(nested_predictions(scored_test, spec), f"{out_dir}/predictions")
+    return HealthRun(spec, out_dir, version, verdict["gate_passed"], verdict["status"])
 
 
 def evaluation_row(spark, spec, version, finished, scored_train, scored_test) -> DataFrame:
@@ -128,11 +123,25 @@ def evaluation_row(spark, spec, version, finished, scored_train, scored_test) ->
     return spark.createDataFrame([row], schemas.EVALUATION_RUNS)
 
 
-def trained_run(spark: SparkSession, data_dir: str, spec: FamilySpec) -> HealthRun:
-    """The health run of this session for ``data_dir``, training it once if needed."""
-    run = _RUNS.get((data_dir, spec.name))
-    if run is None:
-        run = run_health_job(spark, data_dir, spec, new_run_dir(spark, f"{spec.name}_health"))
+_RUN_SCHEMA = "out_dir string, model_version string, gate_passed boolean, status string"
+
+
+def trained_run(spark: SparkSession, data_dir: str, spec: FamilySpec, gate: bool = True) -> HealthRun:
+    """The health run on the telemetry in ``data_dir`` as it is now; trains only if there is none yet for these files and settings.
+
+    Runs are recorded in the jobs' shared folder, so that later sessions find them too. With ``gate``, a model that fails the
+    quality gate is an error.
+    """
+    files = input_version(spark, table_path(data_dir, spec.table))
+    key = hashlib.sha256(f"{files} {spec}".encode()).hexdigest()[:16]
+    record = f"{work_root(spark)}/health_models/{spec.name}/{key}"
+    if exists(spark, f"{record}/_SUCCESS"):
+        run = HealthRun(spec, *spark.read.schema(_RUN_SCHEMA).json(record).first())
+    else:
+        run = run_health_job(spark, data_dir, spec, new_run_dir(spark, f"{spec.name}_health"), f"{spec.name}-rf-{key}")
+        write_results(spark.createDataFrame([(run.out_dir, run.model_version, run.gate_passed, run.status)], _RUN_SCHEMA), record)
+    if gate and not run.gate_passed:
+        raise QualityGateFailed(f"{spec.name} model {run.model_version} failed the quality gate (status {run.status})")
     return run
 
 
@@ -143,7 +152,7 @@ PREDICTION_COLUMNS = [
 
 
 def _job(spark: SparkSession, data_dir: str, spec: FamilySpec) -> DataFrame:
-    run = run_health_job(spark, data_dir, spec, new_run_dir(spark, f"{spec.name}_health"))
+    run = trained_run(spark, data_dir, spec)
     return spark.read.parquet(f"{run.out_dir}/scored_test").select("device_id", *spec.metadata, "health_score", *PREDICTION_COLUMNS)
 
 
@@ -173,7 +182,9 @@ def dsl_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for spec in (FIBRE, DSL):
-        snap = family_snapshot(spark, data_dir, spec).where(F.col("health_score").isin(0, 1, 2)).select("device_id", "health_score")
+        typed = typed_telemetry(spark, data_dir, spec)
+        latest = prepare.latest_per_device(typed, prepare.latest_order(spec)).select("device_id", "health_score")
+        snap = latest.where(F.col("health_score").isin(0, 1, 2))
         train = training.stratified_split(snap).where(F.col("split") == "train")
         parts.append(training.balanced_weights(train).select(F.lit(spec.name).alias("family"), "health_score", "train_rows", "weight"))
     return parts[0].unionByName(parts[1])
@@ -182,8 +193,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for spec in (FIBRE, DSL):
-        model = trained_run(spark, data_dir, spec).model()
-        ranked = sorted(zip(spec.features, model.featureImportances.toArray().tolist()), key=lambda x: (-x[1], x[0]))
+        ranked = ranked_importances(trained_run(spark, data_dir, spec).model(), spec)
         rows += [(spec.name, f, float(v), i + 1, spec.n_trees, spec.max_depth) for i, (f, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "family string, feature string, importance double, rank int, n_trees int, max_depth int")
 
@@ -196,3 +206,25 @@ def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         vendor = F.col("vendor") if spec.has_vendor else F.lit(None).cast("string")
         parts.append(preds.select(F.lit(spec.name).alias("family"), vendor.alias("vendor"), "city", "predicted_class"))
     return kpis.predicted_class_counts(parts[0].unionByName(parts[1]))
+
+
+def _both(frames: list[DataFrame]) -> DataFrame:
+    return frames[0].unionByName(frames[1])
+
+
+def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The info record stored with each family's forest: settings, training size, classes and importances."""
+    return _both([read_results(spark, f"{trained_run(spark, data_dir, spec, gate=False).out_dir}/model_info", MODEL_INFO_SCHEMA) for spec in (FIBRE, DSL)])
+
+
+def prediction_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested prediction records that the health jobs wrote for their test devices."""
+    runs = [trained_run(spark, data_dir, spec) for spec in (FIBRE, DSL)]
+    schema = nested_predictions(spark.read.parquet(f"{runs[0].out_dir}/scored_test"), FIBRE).schema
+    return _both([read_results(spark, f"{run.out_dir}/predictions", schema) for run in runs])
+
+
+def health_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrices and scores of each family's forest, and of the fibre forest by vendor, whether or not it passes the gate."""
+    runs = [trained_run(spark, data_dir, spec, gate=False) for spec in (FIBRE, DSL)]
+    return evaluation.evaluation_records(_both([read_results(spark, f"{run.out_dir}/metrics", schemas.EVALUATION_RUNS).withColumn("run_id", F.lit(k).cast("long")) for k, run in enumerate(runs)]), VENDORS)

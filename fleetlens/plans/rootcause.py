@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.rules import class_name
 from fleetlens.functions.text import build_prompt, describe_device, display_label
 from fleetlens.operators import diagnosis, generation, prepare, retrieval, training
 from fleetlens.plans.common import family_snapshot
@@ -17,12 +18,12 @@ from fleetlens.workspace import new_run_dir
 UNHEALTHY = ("degraded", "critical")
 
 
-def default_backend(spark: SparkSession):
-    """The HTTP model named by ``fleetlens.llm.url`` / ``fleetlens.llm.model``, else the local ranker."""
+def configured_backend(spark: SparkSession) -> generation.HttpGenerateBackend:
+    """The text-generation service that ``fleetlens.llm.url`` and ``fleetlens.llm.model`` name."""
     url = spark.conf.get("fleetlens.llm.url", None)
-    if url:
-        return generation.HttpGenerateBackend(url, spark.conf.get("fleetlens.llm.model", "default"))
-    return generation.CatalogRankingBackend()
+    if not url:
+        raise RuntimeError("set fleetlens.llm.url to the address of a text-generation service")
+    return generation.HttpGenerateBackend(url, spark.conf.get("fleetlens.llm.model", "default"))
 
 
 def unhealthy_devices(spark: SparkSession, data_dir: str, spec: FamilySpec) -> DataFrame:
@@ -58,7 +59,7 @@ def run_generation(spark: SparkSession, prompt_rows: DataFrame, backend, out_dir
 
 def generate_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "generate_diagnoses")
-    return run_generation(spark, diagnosis_prompts(spark, data_dir), default_backend(spark), out)
+    return run_generation(spark, diagnosis_prompts(spark, data_dir), configured_backend(spark), out)
 
 
 def run_root_cause_job(spark: SparkSession, data_dir: str, spec: FamilySpec, out_dir: str, backend=None) -> DataFrame:
@@ -66,7 +67,7 @@ def run_root_cause_job(spark: SparkSession, data_dir: str, spec: FamilySpec, out
     p = prompts(spark, data_dir, spec)
     write_table(p, f"{out_dir}/prompts")
     p = spark.read.parquet(f"{out_dir}/prompts")
-    replies = run_generation(spark, p, backend or default_backend(spark), out_dir)
+    replies = run_generation(spark, p, backend or configured_backend(spark), out_dir)
     parsed = diagnosis.parse_diagnoses(replies.withColumn("reply_id", F.monotonically_increasing_id()))
     probs = F.try_variant_get(F.col("diag"), "$.probabilites", "map<string,struct<nom:string,probabilite:string>>")
     joined = parsed.join(p.select("device_id", "predicted_class", "health_label", "confidence", "risk_level", "recommended_action"), "device_id")
@@ -109,16 +110,10 @@ def embed_cause_documents(spark: SparkSession, data_dir: str, embedder: generati
 
 
 def nearest_causes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """The k nearest catalog causes of every snapshot device's description, per family."""
-    embedder = generation.HashingEmbedder()
-    embed = generation.embedding_udf(embedder)
-    causes = retrieval.cause_documents(read_cause_catalog(spark, data_dir)).select(
-        "family", "cause_no", "cause", embed(F.col("document")).alias("vector")
-    )
+    """The k catalog causes whose documents are nearest to every snapshot device's description, per family."""
     parts = []
     for spec in (FIBRE, DSL):
         snap = family_snapshot(spark, data_dir, spec)
-        state = F.when(F.col("health_score") == 2, "critical").when(F.col("health_score") == 1, "degraded").when(F.col("health_score") == 0, "optimal").otherwise("inconnu")
+        state = F.coalesce(class_name(F.col("health_score")), F.lit("inconnu"))
         parts.append(snap.select(F.lit(spec.name).alias("family"), "device_id", describe_device(spec, state).alias("text")))
-    devices = parts[0].unionByName(parts[1]).select("family", "device_id", embed(F.col("text")).alias("vector"))
-    return retrieval.nearest_causes(devices, causes, k)
+    return retrieval.nearest_causes(parts[0].unionByName(parts[1]), cause_documents(spark, data_dir), k)

@@ -44,6 +44,9 @@ RISK_LEVELS = ("critique", "eleve", "modere", "faible", "stable")
 # What each risk level calls for.
 RISK_ACTIONS = (("stable", "none"), ("faible", "watch"), ("modere", "plan_check"), ("eleve", "prevent"), ("critique", "urgent"))
 
+# Vendors whose share of a fibre model's figures is reported.
+VENDORS = ("HUAWEI", "NOKIA")
+
 # Health classes: label 0, 1, 2.
 CLASS_NAMES = ("optimal", "degraded", "critical")
 

@@ -6,6 +6,7 @@ path). Only a local-mode session without that setting gets a fresh local folder,
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -41,6 +42,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A fingerprint of the files at ``path``: their names, sizes and times of change."""
+    fs, target = hadoop_path(spark, path)
+    files, found = fs.listFiles(target, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job: nothing in it predates the run."""
     path = f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"

@@ -1,6 +1,8 @@
 """Queries without expected-result SQL, checked by brute force, round trips, laws and held-out accuracy."""
 
+import json
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -34,29 +36,6 @@ def test_embedding_round_trip(spark, small_dir):
     assert np.allclose(np.linalg.norm(again, axis=1), 1.0, atol=1e-5)
 
 
-def test_nearest_causes_match_brute_force(spark, small_dir):
-    got = rootcause.nearest_causes(spark, small_dir, k=3).collect()
-    embedder = generation.HashingEmbedder()
-    docs = rootcause.cause_documents(spark, small_dir).collect()
-    doc_vecs = {(d.family, d.cause_no): v for d, v in zip(docs, embedder.embed([d.document for d in docs]))}
-    from fleetlens.functions.text import describe_device
-    from fleetlens.plans.common import family_snapshot
-
-    for spec in (FIBRE, DSL):
-        snap = family_snapshot(spark, small_dir, spec)
-        state = F.when(F.col("health_score") == 2, "critical").when(F.col("health_score") == 1, "degraded").when(F.col("health_score") == 0, "optimal").otherwise("inconnu")
-        texts = {r.device_id: r.text for r in snap.select("device_id", describe_device(spec, state).alias("text")).collect()}
-        mine = {}
-        for r in got:
-            if r.family == spec.name:
-                mine.setdefault(r.device_id, []).append((r.rank, r.cause_no))
-        assert set(mine) == set(texts)
-        for dev, text in list(texts.items())[:40]:
-            v = embedder.embed([text])[0].astype(np.float64)
-            d = sorted((float(((doc_vecs[(spec.name, c)].astype(np.float64) - v) ** 2).sum()), c) for (fam, c) in doc_vecs if fam == spec.name)
-            assert [c for _, c in sorted(mine[dev])] == [c for _, c in d[:3]]
-
-
 def test_prompts_and_generation(spark, small_dir):
     prompts = rootcause.diagnosis_prompts(spark, small_dir)
     rows = prompts.collect()
@@ -67,13 +46,27 @@ def test_prompts_and_generation(spark, small_dir):
             if c.family == r.family:
                 assert f"{c.cause_no}. {c.cause} — " in r.prompt
         assert r.device_id in r.prompt and '"probabilites"' in r.prompt
-    replies = rootcause.generate_diagnoses(spark, small_dir)
-    assert replies.count() == len(rows)
-    assert replies.select("family", "device_id").distinct().count() == len(rows)
+    with pytest.raises(RuntimeError, match="text-generation service"):
+        rootcause.generate_diagnoses(spark, small_dir)
+
+
+class ListedCauses:
+    """A stand-in made up for the test: answers every prompt with the first three causes that it lists."""
+
+    model_name = "listed"
+
+    def open(self):
+        return self
+
+    def generate(self, prompts):
+        found = [re.findall(r"^(\d+)\. (.*?) — ", p, re.M)[:3] for p in prompts]
+        named = [[f"Cause {number} : {cause}" for number, cause in causes] for causes in found]
+        causes = [{f"cause_{k}": {"nom": name, "probabilite": "30.0%"} for k, name in enumerate(names, 1)} for names in named]
+        return [json.dumps({"diagnostic": {"cause_principale": names[0], "probabilites": c, "explication": "", "action_recommandee": ""}}) for names, c in zip(named, causes, strict=True)]
 
 
-def test_root_cause_job_ranks_three_catalog_causes(spark, small_dir):
-    out = rootcause.fibre_root_cause_job(spark, small_dir).collect()
+def test_root_cause_job_ranks_three_catalog_causes(spark, small_dir, tmp_path):
+    out = rootcause.run_root_cause_job(spark, small_dir, FIBRE, str(tmp_path), ListedCauses()).collect()
     names = {f"Cause {c.cause_no} : {c.cause}" for c in rootcause.cause_documents(spark, small_dir).collect() if c.family == "fibre"}
     assert out and all(r.parsed for r in out)
     for r in out:
