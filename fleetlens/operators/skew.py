@@ -47,4 +47,5 @@ def keep_keys_with_count(df: DataFrame, key: str, rows: int) -> DataFrame:
     ).where(F.col("__bits").isNotNull())
     light = (F.size("__heavy") == 0) | ~F.array_contains("__heavy", F.col(key))
     possible = df.withColumn("__word", _word(key)).join(F.broadcast(words), "__word").where((F.col("__bits").bitwiseAND(_bits(key)) == _bits(key)) & light)
-    return possible.select(*df.columns).join(counts.where(F.col("__rows") == rows).select(key), key, "left_semi")
+    # Counts have one row a key. Spark would move a semi join below the filter; an inner one stays above it.
+    return possible.select(*df.columns).join(counts.where(F.col("__rows") == rows).select(key), key).select(*df.columns)

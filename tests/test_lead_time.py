@@ -62,7 +62,7 @@ def test_rows_of_other_keys_are_dropped_before_the_shuffle(spark, tmp_path, monk
         plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert plan.index("LeftSemi") < plan.index("Exchange hashpartitioning(device_id") < plan.index("BroadcastHashJoin [__word")
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(device_id") < plan.index("BroadcastHashJoin [__word")
 
 
 def _raw(**changes):
