@@ -10,25 +10,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Comments, raw-text elements with their content, declarations, tags; an unfinished one runs to the end.
+#: Comments, raw-text elements with their content, declarations, tags; an unfinished one runs to the end. Quotes count only where a value starts.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|\Z)""",
     re.S | re.I,
 )
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd dt h1 h2 h3 h4 h5 h6 figcaption".split())
+SECTIONS = frozenset("section article main".split())
 DROPPED = frozenset("head nav footer aside button dialog menu".split())
 #: What forms and elements with a doubtful role, class or id count of their points: most hold no article, but some wrap a whole page.
 DOUBTFUL_SHARE = 0.25
 DOUBTFUL_ROLES = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)|\bhidden\b(?!=)|aria-hidden\s*=\s*[\"']?true", re.I)
 NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Words that articles use too count as a whole name, or with a word for a page element.
 DOUBTFUL_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|cookies?|consent|"
-    r"notice|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|disqus|replies|respond)(?:$|[\s_-])",
+    r"popup|modal|newsletter|subscribe|comments?|disqus|replies|respond)(?:$|[\s_-])"
+    r"|(?:^|\s)(?:notice|share|sharing|social|related)(?:$|\s|[\s_-](?:bar|box|buttons?|links?|icons?|tools?|widgets?|list|media|posts?|articles?|stories|items?|content|section|block|panel|area|container|wrapper)(?:$|[\s_-]))",
     re.I,
 )
+#: What part of a paragraph's points the next container up gets.
+PASSED_ON = 0.5
 
 
 class _Node:
@@ -63,9 +68,9 @@ def _is_doubtful(tag: str, attributes: str) -> bool:
 def main_text(page: str) -> str:
     """The article of a page: its blocks in order, one to a line, with white space folded and references decoded.
 
-    Each paragraph gives points for its length and commas to its container and half as many to the next
-    one up; links discount a container's points. The best container is kept, and with it those of its
-    siblings that hold text rather than links. A doubtful element keeps its points to itself, at a discount,
+    Each paragraph gives points for its length and commas to its container and half as many to each
+    next one up; links discount a container's points. The best container is kept, or the outermost section or article that it is
+    a section of, and with it those of its siblings that hold text rather than links. A doubtful element keeps its points to itself, at a discount,
     and its text is left out unless the best container is that element or lies in it.
     """
     root = _Node("", None, 0, False)
@@ -118,8 +123,9 @@ def main_text(page: str) -> str:
     for block, text in blocks:
         holder = block.parent if block.tag in PARAGRAPHS and block.parent is not None and block.parent.doubts == block.doubts else block
         points = 1 + len(text) / 100 + text.count(",")
-        for part in (1, 2):
-            holder.score += points / part
+        while True:
+            holder.score += points
+            points *= PASSED_ON
             holders[holder.order] = holder
             if holder.parent is None or holder.parent.tag in ("", "html") or holder.doubts > holder.parent.doubts:
                 break
@@ -137,6 +143,8 @@ def main_text(page: str) -> str:
     best = max(holders.values(), key=lambda x: (worth(x), -x.doubts, -x.order))
     if best.doubts and density(best) == 1:
         return ""
+    while best.tag in SECTIONS and best.parent is not None and best.parent.tag in SECTIONS and best.parent.doubts == best.doubts:
+        best = best.parent
     kept = []
     for block, text in blocks:
         child, up = block, block
