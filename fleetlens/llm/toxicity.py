@@ -1,6 +1,6 @@
-"""Toxicity of texts from maximum-scoring segments over the log-odds of word stems.
+"""Toxicity of texts from maximum-scoring segments over the log-odds of words.
 
-Stems (the first bytes of each word, so that inflected forms count together) get the log-odds of
+Stems (the first letters of each word, so that inflected forms count together) get the log-odds of
 occurring in toxic rather than clean labelled texts, with a Dirichlet prior spread over stems as the
 whole corpus uses them. A linear scan finds every maximal segment of a text whose sum is positive.
 Segment sums are set against the extreme values that clean texts of the same length reach by chance,
@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.words import hash_spans, spans, text_slices
 
-STEM_BYTES = 5
+#: A stem has so many characters, and one more if they are all ASCII letters.
+STEM_CHARS = 4
 PRIOR_TEXTS = 20.0
 LEAST_Z = 2.5
 LEAST_ODDS = 1.0
 GAP = -0.2
 CHANCE_SUM = 2.0
-LEXICON_SIZE = 50_000
 TRAINING_ROWS = 20_000
 
 _LETTER = np.zeros(256, dtype=bool)
@@ -45,9 +45,13 @@ class ToxicityModel:
 
 
 def _stems(column: pa.Array) -> Iterator[tuple]:
+    """For runs of texts: first and last row, bytes, text starts, the words' starts, ends and bounds by text, and hashes of their stems."""
     for first, last, data, text_starts in text_slices(column):
         starts, ends, bounds = spans(_LETTER[data], text_starts)
-        yield first, last, data, text_starts, starts, ends, bounds, hash_spans(data, starts, np.minimum(ends, starts + STEM_BYTES))
+        begins = (data & 0xC0) != 0x80
+        chars = np.append(np.flatnonzero(begins), len(data))
+        stem_ends = np.maximum(chars[np.minimum(np.cumsum(begins)[starts] - 1 + STEM_CHARS, len(chars) - 1)], starts + STEM_CHARS + 1)
+        yield first, last, data, text_starts, starts, ends, bounds, hash_spans(data, starts, np.minimum(ends, stem_ends))
 
 
 def _texts_with_stem(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +79,7 @@ def maximal_segments(items: list[tuple[int, int, float]]) -> list[tuple[int, int
 
     Words between two items count GAP each; ``start`` and ``end`` are word positions, end exclusive.
     """
-    kept: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum with it
+    kept: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum with it, the last segment before it with a lower sum before
     total, at = 0.0, 0
     for start, end, score in items:
         total += GAP * (start - at)
@@ -83,20 +87,18 @@ def maximal_segments(items: list[tuple[int, int, float]]) -> list[tuple[int, int
         if score <= 0:
             total += score
             continue
-        segment = (start, end, total, total + score)
-        total += score
+        low, high, k = total, total + score, len(kept) - 1
+        total = high
         while True:
-            k = len(kept) - 1
-            hops = []
-            while k >= 0 and kept[k][2] >= segment[2]:
-                hops.append(k)
-                k -= 1
-            if k < 0 or kept[k][3] >= segment[3]:
-                kept.append(segment)
+            while k >= 0 and kept[k][2] >= low:
+                k = kept[k][4]
+            if k < 0 or kept[k][3] >= high:
+                kept.append((start, end, low, high, k))
                 break
-            segment = (kept[k][0], segment[1], kept[k][2], segment[3])
+            start, _, low, _, before = kept[k]
             del kept[k:]
-    return [(start, end, high - low) for start, end, low, high in kept]
+            k = before
+    return [(start, end, high - low) for start, end, low, high, _ in kept]
 
 
 def _evidence(model: ToxicityModel, segments: list[tuple[int, int, float]], words: int) -> float:
@@ -162,8 +164,8 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, training_rows
     """A model from ``labels (doc_id, toxic 0/1)`` of ``docs (doc_id, text)``.
 
     Stem frequencies come from all texts. At most ``training_rows`` labelled rows are used, chosen by a hash of
-    the id, so that they can be broadcast; rows with a null id or label are left out, and of contradicting
-    labels the toxic one counts. Without toxic or clean examples every text gets a score below one half.
+    the id, so that they can be broadcast; they bound the number of stems that can get log-odds. Rows with a null id or label are
+    left out, and of contradicting labels the toxic one counts. Without toxic or clean examples every text gets a score below one half.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
@@ -182,7 +184,6 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, training_rows
         counts.where("toxic + clean > 0")
         .select("stem", (F.log(part("toxic", sizes[1])) - F.log(part("clean", sizes[0]))).alias("odds"), F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)).alias("error"))
         .where((F.abs(F.col("odds")) >= LEAST_Z * F.col("error")) & (F.abs(F.col("odds")) >= LEAST_ODDS))
-        .orderBy(F.desc(F.abs(F.col("odds")) / F.col("error")), "stem").limit(LEXICON_SIZE)
     ).select("stem", "odds").toPandas()
     stems = odds["stem"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(stems)
