@@ -328,3 +328,63 @@ def test_held_out_toxicity(spark, data_root):
     scores = toxicity.score_texts(spark, docs, toxicity.train(spark, docs, kept)).join(labels, "doc_id").where("toxic IS NOT NULL").collect()
     held = [r for r in scores if zlib.crc32(str(r.doc_id).encode()) % 5 == 0]
     assert np.mean([(r.score >= 0.5) == (r.toxic == 1) for r in held]) > 0.95
+
+
+def fewest_edits_anywhere(item, text):
+    """Edits of the best occurrence of ``item`` in ``text``, by the whole table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+        row = new
+    return min(row)
+
+
+def test_benchmark_items_of_all_lengths_equal_a_search_everywhere():
+    import pyarrow as pa
+
+    rng = np.random.default_rng(5)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    items = [(k, letters(n)) for k, n in enumerate([3, 8, 12, 13, 19, 20, 21, 22, 23, 24, 39, 40, 45, 60, 61, 80] * 4)]
+    texts = []
+    for _, item in items:
+        changed = list(item)
+        for _ in range(int(rng.integers(0, len(item) // 20 + 2))):
+            place = int(rng.integers(0, len(changed)))
+            changed[place : place + int(rng.integers(0, 2))] = letters(int(rng.integers(0, 2)))
+        texts.append(f"{letters(20)} {''.join(changed)}, {letters(int(rng.integers(0, 30)))}")
+    found = {(row, index.ids[item]): edits for index in decontamination.build_indexes(items) for row, item, edits, *_ in decontamination._matches(index, pa.array(texts))}
+    want = {}
+    for row, text in enumerate(texts):
+        for k, item in items:
+            edits = (0 if item in re.findall("[a-h]+", text) else 1) if len(item) <= 12 else fewest_edits_anywhere(item, re.sub("[^a-h]", "", text))
+            if edits <= len(item) // 20:
+                want[row, k] = edits
+    assert found == want and len(want) > 30
+
+
+def test_many_segments_are_found_in_linear_time():
+    items = [(9 * k, 9 * k + 1, 1.0) for k in range(300_000)]  # each stays a segment of its own
+    assert len(toxicity.maximal_segments(items)) == len(items)
+
+
+def test_stems_are_characters_of_any_script():
+    import pyarrow as pa
+
+    (*_, stems), = toxicity._stems(pa.array(["приветствие привеет привычка", "abcdef abcdexyz abcd"]))
+    assert (stems[0] == stems[1]) and stems[0] == stems[2] and stems[3] == stems[4] != stems[5]
+
+
+def test_main_text_of_nested_sections_and_odd_attributes():
+    block = lambda k: f"<p>Block {k} has some words, and a few more of them, to read.</p>"
+    nested = lambda tag: "".join(f"<{tag}>" + "".join(map(block, range(3 * k, 3 * k + 3))) for k in range(4)) + f"</{tag}>" * 4
+    for tag in ("div", "section"):
+        assert len(html.main_text(f"<body><div class=menu><a href=x>x</a></div>{nested(tag)}</body>").split("\n")) == 12
+    page = "<article><p title=it's>one, two</p><p>don't</p><p class='share-price'>three</p><div class=\"social-history\"><p>four</p></div><div class='share-buttons'><p>no</p></div></article>"
+    assert html.main_text(page) == "one, two\ndon't\nthree\nfour"
+
+
+def test_packing_takes_very_long_blanks(spark):
+    rows = [(1, "a" + " " * 1_600_000 + "b")]
+    assert sum(r.length for r in packing.pack_sequences(documents(spark, rows), os.environ["TOKENIZER_DIR"]).collect()) > 1_000_000 / 16
