@@ -38,11 +38,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
 def touched_buckets(df: DataFrame, col: str = "bucket") -> list[int]:
     """The bucket numbers of a batch: at most the configured bucket count, so bounded."""
     return [r[0] for r in df.select(col).distinct().collect()]

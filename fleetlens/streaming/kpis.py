@@ -9,17 +9,14 @@ those per-device tables, not from history, and the KPI table is replaced as a wh
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import diagnosis
-
 from fleetlens.plans.kpis import refresh_kpis
 from fleetlens.sources.schemas import EVALUATION_RUNS, MODEL_REPLIES, raw_telemetry_schema
 from fleetlens.spec import DSL, FIBRE
-from fleetlens.streaming.common import (
-    DEFAULT_BUCKETS, bucket_of, overwrite_partitions, run_available, table_stream, touched_buckets, write_batch,
-)
+from fleetlens.streaming.common import DEFAULT_BUCKETS, bucket_of, run_available, table_stream, touched_buckets, write_batch
 from fleetlens.streaming.forecast import ForecastStream, read_forecasts
+from fleetlens.streaming.versioned import VersionedBuckets, columns_of
 from fleetlens.workspace import exists
 
 
@@ -29,7 +26,8 @@ class KpiRefreshStream:
         self.state_dir = state_dir
         self.buckets = buckets
         self.forecasts = [ForecastStream(spark, spec, state_dir, buckets) for spec in (FIBRE, DSL)]
-        self.replies = f"{state_dir}/latest_replies"
+        none = diagnosis.latest_per_device(diagnosis.parse_diagnoses(spark.createDataFrame([], MODEL_REPLIES)))
+        self.replies = VersionedBuckets(spark, f"{state_dir}/latest_replies", columns_of(none))
         self.runs = f"{state_dir}/runs"
         self.kpi_dir = f"{state_dir}/kpi"
 
@@ -40,10 +38,7 @@ class KpiRefreshStream:
 
     def refresh(self) -> None:
         forecasts = read_forecasts(self.spark, self.state_dir, (FIBRE, DSL))
-        if exists(self.spark, self.replies):
-            latest = self.spark.read.parquet(self.replies).drop("bucket")
-        else:
-            latest = diagnosis.latest_per_device(diagnosis.parse_diagnoses(self.spark.createDataFrame([], MODEL_REPLIES)))
+        latest = self.replies.read().drop("bucket")
         runs = self._stored(self.runs, EVALUATION_RUNS, "run_id")
         refresh_kpis(self.spark, forecasts, latest, runs, self.kpi_dir)
 
@@ -52,11 +47,8 @@ class KpiRefreshStream:
         newest = newest.withColumn("bucket", bucket_of("family", "device_id", buckets=self.buckets)).persist()
         buckets = touched_buckets(newest)
         if buckets:
-            merged = newest
-            if exists(self.spark, self.replies):
-                stored = self.spark.read.parquet(self.replies).where(F.col("bucket").isin(buckets))
-                merged = diagnosis.latest_per_device(stored.unionByName(newest))
-            overwrite_partitions(merged, self.replies, ["bucket"])
+            stored = self.replies.read(before=batch_id, buckets=buckets)
+            self.replies.write(diagnosis.latest_per_device(stored.unionByName(newest)), batch_id, buckets)
         newest.unpersist()
         self.refresh()
 

@@ -1,22 +1,19 @@
 """Latest reading per device, upserted while telemetry streams in.
 
 Each batch is reduced to its newest row per device (a partial aggregate), then merged with the
-stored rows of the touched device buckets by the same ordering, and those buckets are replaced.
-Merging takes a maximum, so late rows win only when newer and a replayed batch changes nothing.
+stored rows of the touched device buckets by the same ordering, and those buckets get a new version.
+Merging takes a maximum, so late rows win only when newer; old versions stay, so that a batch can be repeated after a failure at any point.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import prepare
 from fleetlens.sources.schemas import raw_telemetry_schema
 from fleetlens.spec import FamilySpec
-from fleetlens.streaming.common import (
-    DEFAULT_BUCKETS, bucket_of, overwrite_partitions, run_available, table_stream, touched_buckets, write_batch,
-)
-from fleetlens.workspace import exists
+from fleetlens.streaming.common import DEFAULT_BUCKETS, bucket_of, run_available, table_stream, touched_buckets, write_batch
+from fleetlens.streaming.versioned import VersionedBuckets, columns_of
 
 ORDER = ["timestamp", "received_at", prepare.SIGNAL_TEXT]
 
@@ -26,7 +23,8 @@ class LatestReadingStream:
         self.spark = spark
         self.spec = spec
         self.buckets = buckets
-        self.target = f"{state_dir}/latest/{spec.name}"
+        empty = prepare.parse_telemetry(spark.createDataFrame([], raw_telemetry_schema(spec)), spec, keep_signal_text=True)
+        self.latest = VersionedBuckets(spark, f"{state_dir}/latest/{spec.name}", columns_of(empty))
         self.quarantine = f"{state_dir}/quarantine/{spec.name}"
         self.checkpoint = f"{state_dir}/checkpoints/latest_{spec.name}"
 
@@ -36,11 +34,8 @@ class LatestReadingStream:
         newest = prepare.latest_per_device(typed, ORDER).withColumn("bucket", bucket_of("device_id", buckets=self.buckets)).persist()
         buckets = touched_buckets(newest)
         if buckets:
-            merged = newest
-            if exists(self.spark, self.target):
-                stored = self.spark.read.parquet(self.target).where(F.col("bucket").isin(buckets))
-                merged = prepare.latest_per_device(stored.unionByName(newest), ORDER)
-            overwrite_partitions(merged, self.target, ["bucket"])
+            stored = self.latest.read(before=batch_id, buckets=buckets)
+            self.latest.write(prepare.latest_per_device(stored.unionByName(newest), ORDER), batch_id, buckets)
         newest.unpersist()
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = None):
@@ -50,4 +45,4 @@ class LatestReadingStream:
 
 def read_latest(spark: SparkSession, state_dir: str, spec: FamilySpec) -> DataFrame:
     cols = [c for c in prepare.ingest_columns(spec) if c not in spec.passthrough]
-    return spark.read.parquet(f"{state_dir}/latest/{spec.name}").select(*cols)
+    return LatestReadingStream(spark, spec, state_dir).latest.read().select(*cols)

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from fleetlens.workspace import exists
 
 
+def columns_of(df: DataFrame) -> str:
+    """The columns of ``df`` as a schema text."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in df.schema)
+
+
 class VersionedBuckets:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         """``schema``: DDL of the rows without the ``bucket`` column."""
