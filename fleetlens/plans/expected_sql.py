@@ -629,6 +629,51 @@ FLEET_KPIS_SQL = " UNION ALL ".join(
     )
 )
 
+_STATES = " UNION ALL ".join(
+    f"SELECT '{spec.name}' AS family, device_id, timestamp, received_at, health_score, root_cause, city FROM {spec.table} WHERE timestamp IS NOT NULL"
+    for spec in (FIBRE, DSL)
+)
+
+HEALTH_INCIDENTS_SQL = f"""
+WITH input AS (SELECT * FROM ({_STATES}) WHERE health_score IN (0, 1, 2)),
+moments AS (SELECT family, device_id, timestamp, max(health_score) AS score FROM input GROUP BY ALL),
+numbered AS (
+  SELECT *, sum(CASE WHEN score = 0 THEN 1 ELSE 0 END) OVER w AS run, lead(timestamp) OVER w AS following
+  FROM moments WINDOW w AS (PARTITION BY family, device_id ORDER BY timestamp)
+),
+runs AS (
+  SELECT family, device_id, run, min(timestamp) AS started_at, max(timestamp) AS last_at, last(following ORDER BY timestamp) AS ended_at,
+    count(*) AS readings, CASE max(score) WHEN 2 THEN 'critical' ELSE 'degraded' END AS worst_state
+  FROM numbered WHERE score > 0 GROUP BY ALL
+)
+SELECT family, device_id, started_at, ended_at, date_diff('microsecond', started_at, ended_at) / 3.6e9 AS hours, readings, worst_state,
+  coalesce((
+    SELECT list_sort(list(DISTINCT i.root_cause)) FROM input i WHERE i.family = r.family AND i.device_id = r.device_id
+    AND i.timestamp BETWEEN r.started_at AND r.last_at AND i.root_cause <> 'NORMAL'
+  ), []) AS root_causes
+FROM runs r
+"""
+
+FLEET_HEALTH_HISTORY_SQL = f"""
+WITH input AS ({_STATES}),
+ends AS (
+  SELECT family, date_trunc('hour', min(received_at) + INTERVAL '3599.999999 seconds') AS low,
+    date_trunc('hour', max(received_at) + INTERVAL '3599.999999 seconds') AS high
+  FROM input GROUP BY family
+),
+hours AS (SELECT family, unnest(generate_series(low, high, INTERVAL 1 HOUR)) AS hour FROM ends),
+known AS (
+  SELECT family, hour, device_id, health_score, city FROM hours JOIN input USING (family) WHERE received_at <= hour
+  QUALIFY row_number() OVER (
+    PARTITION BY family, hour, device_id
+    ORDER BY timestamp DESC, received_at DESC, health_score DESC NULLS LAST, city DESC NULLS LAST
+  ) = 1
+)
+SELECT family, hour, coalesce(city, 'UNKNOWN') AS city,
+  CASE health_score WHEN 0 THEN 'optimal' WHEN 1 THEN 'degraded' WHEN 2 THEN 'critical' ELSE 'unknown' END AS state, count(*) AS devices
+FROM known GROUP BY ALL
+"""
+
 EXPECTED_SQL = {
     "fibre_ingest": FIBRE_INGEST_SQL,
     "dsl_ingest": DSL_INGEST_SQL,
@@ -654,6 +699,8 @@ EXPECTED_SQL = {
     "fibre_critical_devices": FIBRE_CRITICAL_DEVICES_SQL,
     "dsl_critical_devices": DSL_CRITICAL_DEVICES_SQL,
     "forecast_lead_time": FORECAST_LEAD_TIME_SQL,
+    "health_incidents": HEALTH_INCIDENTS_SQL,
+    "fleet_health_history": FLEET_HEALTH_HISTORY_SQL,
     "risk_counts": RISK_COUNTS_SQL,
     "urgent_counts": URGENT_COUNTS_SQL,
     "mean_slope": MEAN_SLOPE_SQL,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import diagnosis, forecast, health, kpis, models, rootcause, telemetry
+from fleetlens.plans import diagnosis, forecast, health, history, kpis, models, rootcause, telemetry
 from fleetlens.plans.expected_sql import EXPECTED_SQL
 from tests.compare import duck_connection, duck_rows, mismatches, rows_of
 
@@ -34,6 +34,8 @@ QUERIES = {
     "fibre_wide_series": forecast.fibre_wide_series,
     "dsl_wide_series": forecast.dsl_wide_series,
     "forecast_lead_time": forecast.forecast_lead_time,
+    "health_incidents": history.health_incidents,
+    "fleet_health_history": history.fleet_health_history,
     "risk_counts": kpis.risk_counts,
     "urgent_counts": kpis.urgent_counts,
     "mean_slope": kpis.mean_slope,
