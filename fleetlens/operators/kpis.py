@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.diagnosis import cause_counts
 from fleetlens.operators.grouping import KPI_COLUMNS, UNKNOWN
 from fleetlens.spec import CLASS_NAMES, FAMILIES, RISK_LEVELS
 
@@ -80,14 +81,17 @@ def urgent_counts(fc: DataFrame) -> DataFrame:
     return _kpi(g.where(_overall(g) | (F.col("urgent") > 0)), F.lit("urgent"), F.coalesce("urgent", F.lit(0)))
 
 
-def mean_slope(fc: DataFrame) -> DataFrame:
+def _slope_sums(fc: DataFrame) -> DataFrame:
     # Four-place slopes are summed as exact decimals: the mean is then the same whatever the
     # partitioning or batch split that fed the sum.
     rows = _keyed(fc).withColumn("__s", F.round("slope", 4).cast("decimal(24,4)"))
-    exact_mean = F.try_divide(F.sum("__s").cast("double"), F.count("__s"))
-    g = _grouped(rows, [OVERALL, BY_VENDOR, BY_CITY], {"m": exact_mean, "n": F.count("__s")})
+    return _grouped(rows, [OVERALL, BY_VENDOR, BY_CITY], {"total": F.sum("__s"), "n": F.count("__s")})
+
+
+def mean_slope(fc: DataFrame) -> DataFrame:
+    g = _slope_sums(fc)
     g = g.where(_overall(g) | (F.col("n") > 0))
-    return _kpi(g, F.lit("mean_slope"), F.coalesce("m", F.lit(0.0)))
+    return _kpi(g, F.lit("mean_slope"), F.coalesce(F.try_divide(F.col("total").cast("double"), "n"), F.lit(0.0)))
 
 
 def health_state_counts(fc: DataFrame) -> DataFrame:
@@ -146,3 +150,41 @@ def model_kpis(scores: DataFrame, vendor_scores: DataFrame) -> DataFrame:
         )).alias("k"),
     ).select("deployment", "family", "vendor", F.lit(None).cast("string").alias("city"), "k.bucket", "k.value")
     return run_rows.unionByName(vend_rows).select(*KPI_COLUMNS)
+
+
+TOTAL_KEYS = ["metric", "family", "vendor", "city", "bucket"]
+TOTALS_SCHEMA = ", ".join(f"{key} string" for key in TOTAL_KEYS) + ", total decimal(38,4), n bigint"
+
+
+def _as_totals(metric: str, counts: DataFrame) -> DataFrame:
+    return counts.select(F.lit(metric).alias("metric"), *TOTAL_KEYS[1:], F.col("value").cast("decimal(38,4)").alias("total"), F.col("value").cast("long").alias("n"))
+
+
+def forecast_totals(fc: DataFrame) -> DataFrame:
+    """The forecast figures as sums over devices, so that figures of some devices can be added to or taken from others."""
+    slopes = _slope_sums(fc).select(
+        F.lit("mean_slope").alias("metric"), "family", F.when(F.col("__gv") == 0, F.col("vendor")).alias("vendor"),
+        F.when(F.col("__gc") == 0, F.col("city")).alias("city"), F.lit("mean_slope").alias("bucket"), F.coalesce("total", F.lit(0)).cast("decimal(38,4)").alias("total"), "n",
+    )
+    for build in (risk_counts, urgent_counts, health_state_counts):
+        slopes = slopes.unionByName(_as_totals(build.__name__, build(fc)))
+    return slopes
+
+
+def cause_totals(latest_replies: DataFrame) -> DataFrame:
+    """The diagnosis counts as sums over devices."""
+    return _as_totals("cause_counts", cause_counts(latest_replies))
+
+
+def move_totals(before: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """``before`` without the figures ``old`` and with ``new``. Groups without any device left vanish, but for those of a whole family."""
+    taken = old.withColumns({"total": -F.col("total"), "n": -F.col("n")})
+    moved = before.unionByName(taken).unionByName(new).groupBy(*TOTAL_KEYS).agg(F.sum("total").cast("decimal(38,4)").alias("total"), F.sum("n").alias("n"))
+    return moved.where((F.col("n") > 0) | (F.col("vendor").isNull() & F.col("city").isNull()))
+
+
+def kpis_of_totals(totals: DataFrame, metric: str) -> DataFrame:
+    """The KPI rows of one metric from totals, which may come in several parts."""
+    summed = totals.where(F.col("metric") == metric).groupBy(*TOTAL_KEYS).agg(F.sum("total").cast("double").alias("total"), F.sum("n").alias("n"))
+    value = F.coalesce(F.try_divide("total", "n"), F.lit(0.0)) if metric == "mean_slope" else F.col("total")
+    return summed.withColumn("deployment", F.lit(None).cast("string")).withColumn("value", value).select(*KPI_COLUMNS)

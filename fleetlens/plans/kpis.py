@@ -53,6 +53,10 @@ def kpi_groups(forecasts: DataFrame, latest_replies: DataFrame, runs: DataFrame)
 
 
 def refresh_kpis(spark: SparkSession, forecasts: DataFrame, latest_replies: DataFrame, runs: DataFrame, out_dir: str) -> DataFrame:
+    return write_kpis(spark, kpi_groups(forecasts, latest_replies, runs), out_dir)
+
+
+def write_kpis(spark: SparkSession, builders: dict, out_dir: str) -> DataFrame:
     """Compute every group into its own folder, then replace the KPI table with the union.
 
     A group that fails is logged and left out; the others are still written. The KPI table is
@@ -68,7 +72,7 @@ def refresh_kpis(spark: SparkSession, forecasts: DataFrame, latest_replies: Data
             return None
 
     # The groups are small independent jobs: submitted together, Spark runs them side by side.
-    groups = list(kpi_groups(forecasts, latest_replies, runs).items())
+    groups = list(builders.items())
     with ThreadPoolExecutor(max_workers=len(groups)) as pool:
         done = [n for n in pool.map(compute, groups) if n is not None]
     if not done:

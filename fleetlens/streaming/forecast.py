@@ -4,8 +4,8 @@ A device's forecast needs exactly ten readings, and a device past ten never retu
 state of a device is its reading count plus, while the count is at most ten, its readings.
 Each batch is reduced per device on the map side (counts by partial aggregate; readings are
 collected only for devices with at most ten rows in the batch, so a device flooding a batch
-adds a count, never a list), merged into the state of the touched device buckets, and the
-forecasts of those buckets are rewritten. Late rows simply join the state; their timestamp
+adds a count, never a list) and merged into the state of the same devices; only their states and
+forecasts are written. Late rows simply join the state; their timestamp
 decides their place. State and results are versioned per bucket and batch id, so a replayed
 batch reads the versions before it and rewrites the same content.
 """
@@ -63,19 +63,21 @@ class ForecastStream:
         buckets = touched_buckets(fresh)
         if buckets:
             old = self.state.read(before=batch_id, buckets=buckets)
-            merged = old.alias("o").join(fresh.alias("f"), ["device_id", "bucket"], "full_outer")
-            n = F.coalesce(F.col("o.n"), F.lit(0)) + F.coalesce(F.col("f.n"), F.lit(0))
+            merged = fresh.alias("f").join(old.alias("o"), ["device_id", "bucket"], "left")
+            n = F.coalesce(F.col("o.n"), F.lit(0)) + F.col("f.n")
             readings = F.when(n <= N, F.concat(F.coalesce("o.readings", F.array()), F.coalesce("f.readings", F.array())))
-            state = merged.select("device_id", n.alias("n"), readings.alias("readings"), "bucket").persist()
-            self.state.write(state, batch_id, buckets)
+            state = merged.select("device_id", n.alias("n"), readings.alias("readings"), "bucket", (F.col("o.n") == N).alias("was_complete")).persist()
+            self.state.write(state.drop("was_complete"), batch_id, buckets)
             complete = state.where(F.col("n") == N).withColumn("readings", F.array_sort("readings"))
             fc = series.from_readings(complete, spec, N, keep=("bucket",))
             vendor = F.col("vendor") if spec.has_vendor else F.lit(None).cast("string")
             rows = fc.select(
                 F.lit(spec.name).alias("family"), "device_id", F.col(f"{spec.prefix}_last").alias("signal_last"), "slope",
                 "steps_to_threshold", "risk_level", "trend", vendor.alias("vendor"), "city", "health_score", "bucket",
+                F.lit(False).alias("gone"),
             )
-            self.result.write(rows, batch_id, buckets)
+            over = state.where(F.col("was_complete") & (F.col("n") > N)).select("device_id", "bucket", F.lit(True).alias("gone"))
+            self.result.write(rows.unionByName(over, allowMissingColumns=True), batch_id, buckets)
             state.unpersist()
         fresh.unpersist()
         typed.unpersist()

@@ -1,7 +1,7 @@
 """Latest reading per device, upserted while telemetry streams in.
 
 Each batch is reduced to its newest row per device (a partial aggregate), then merged with the
-stored rows of the touched device buckets by the same ordering, and those buckets get a new version.
+stored rows of the same devices by the same ordering; only those devices are written again.
 Merging takes a maximum, so late rows win only when newer; old versions stay, so that a batch can be repeated after a failure at any point.
 """
 
@@ -34,7 +34,7 @@ class LatestReadingStream:
         newest = prepare.latest_per_device(typed, ORDER).withColumn("bucket", bucket_of("device_id", buckets=self.buckets)).persist()
         buckets = touched_buckets(newest)
         if buckets:
-            stored = self.latest.read(before=batch_id, buckets=buckets)
+            stored = self.latest.read(before=batch_id, buckets=buckets).join(newest.select("device_id"), "device_id", "left_semi")
             self.latest.write(prepare.latest_per_device(stored.unionByName(newest), ORDER), batch_id, buckets)
         newest.unpersist()
 

@@ -1,18 +1,22 @@
-"""A table kept as device buckets, each batch writing new versions of the buckets it touched.
+"""A table kept as device buckets, each batch writing only the rows that it changed.
 
-``data/batch_id=N/bucket=B`` holds the content of bucket B as of batch N, and
-``manifest/batch_id=N`` lists the buckets batch N wrote (with whether they are empty). The
-current table is the latest version of every bucket. Batch N reads versions older than N and
-writes version N with overwrite, so a replayed batch reproduces the same content.
+``data/batch_id=N/bucket=B`` holds what batch N changed in bucket B; a key's newest row counts, and a row marked ``gone``
+removes its key. Every FULL_EVERY-th version of a bucket holds the whole bucket, so that reading it takes few files.
+``manifest/batch_id=N`` lists the buckets batch N wrote. Batch N reads versions older than N and writes version N with
+overwrite, so a replayed batch reproduces the same content.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.workspace import exists
 
+FULL_EVERY = 10
+
 
 def columns_of(df: DataFrame) -> str:
     """The columns of ``df`` as a schema text."""
@@ -20,45 +24,70 @@ def columns_of(df: DataFrame) -> str:
 
 
 class VersionedBuckets:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        """``schema``: DDL of the rows without the ``bucket`` column."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: tuple[str, ...] = ("device_id",)):
+        """``schema``: DDL of the rows without the ``bucket`` column; ``keys`` tell them apart."""
         self.spark = spark
         self.data = f"{path}/data"
         self.manifest = f"{path}/manifest"
         self.schema = schema
+        self.keys = list(keys)
 
-    def versions(self, before: int | None = None, buckets: list[int] | None = None) -> list[tuple[int, int, bool]]:
-        """(bucket, batch_id, has_rows) of the latest version of each bucket; at most one per bucket."""
+    def versions(self, before: int | None = None, buckets: list[int] | None = None) -> dict[int, list[int]]:
+        """The batches that make up each bucket: its last full version and those after it, at most FULL_EVERY."""
         if not exists(self.spark, self.manifest):
-            return []
-        m = self.spark.read.parquet(self.manifest)
+            return {}
+        m = self.spark.read.schema("bucket int, full boolean, batch_id bigint").parquet(self.manifest)
         if before is not None:
             m = m.where(F.col("batch_id") < before)
         if buckets is not None:
             m = m.where(F.col("bucket").isin(buckets))
-        latest = m.groupBy("bucket").agg(F.max_by(F.struct("batch_id", "has_rows"), "batch_id").alias("v"))
-        return [(r.bucket, r.v.batch_id, r.v.has_rows) for r in latest.collect()]
+        last_full = m.where("full").groupBy("bucket").agg(F.max("batch_id").alias("since"))
+        found = defaultdict(list)
+        for row in m.join(last_full, "bucket").where("batch_id >= since").collect():
+            found[row.bucket].append(row.batch_id)
+        return dict(found)
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        schema = f"{self.schema}, gone boolean, bucket int, batch_id bigint"
+        return self.spark.read.schema(schema).option("basePath", self.data).parquet(*paths)
 
     def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        paths = [f"{self.data}/batch_id={v}/bucket={b}" for b, v, rows in self.versions(before, buckets) if rows]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).withColumn("bucket", F.lit(None).cast("int"))
-        return (
-            self.spark.read.schema(f"{self.schema}, bucket int").option("basePath", self.data).parquet(*paths)
-            .drop("batch_id")
-        )
-
-    def write(self, df: DataFrame, batch_id: int, buckets: list[int]) -> None:
-        """Write the new content of ``buckets`` (rows carry ``bucket``); a bucket may become empty."""
+        versions = self.versions(before, buckets)
+        if not versions:
+            return self.spark.createDataFrame([], f"{self.schema}, bucket int")
+        rows = self._load([f"{self.data}/batch_id={v}/bucket={b}" for b, batches in versions.items() for v in batches])
+        if any(len(batches) > 1 for batches in versions.values()):
+            kept = [c for c in rows.columns if c not in (*self.keys, "bucket")]
+            newest = rows.groupBy(*self.keys, "bucket").agg(F.max_by(F.struct(*kept), "batch_id").alias("newest"))
+            rows = newest.select(*self.keys, "bucket", "newest.*").select(*rows.columns)
+        return rows.where("NOT gone").drop("gone", "batch_id")
+
+    def write(self, changed: DataFrame, batch_id: int, buckets: list[int]) -> None:
+        """Write the new rows of the keys that changed; ``buckets`` names all buckets that they may lie in."""
+        if "gone" not in changed.columns:
+            changed = changed.withColumn("gone", F.lit(False))
+        versions = self.versions(batch_id, buckets)
+        due = [b for b in buckets if len(versions.get(b, [])) >= FULL_EVERY - 1]
+        if due:
+            others = self.read(batch_id, due).join(changed.select(*self.keys), self.keys, "left_anti")
+            changed = changed.unionByName(others.withColumn("gone", F.lit(False)))
         target = f"{self.data}/batch_id={batch_id}"
         # Rows of one bucket are brought together first: one file per bucket and version,
         # instead of one per task and bucket.
-        df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
-        written = _written_buckets(self.spark, target)
-        rows = [(b, b in written) for b in buckets]
-        self.spark.createDataFrame(rows, "bucket int, has_rows boolean").write.mode("overwrite").parquet(
-            f"{self.manifest}/batch_id={batch_id}"
-        )
+        changed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+        rows = [(b, b in due or b not in versions) for b in sorted(_written_buckets(self.spark, target))]
+        self.spark.createDataFrame(rows, "bucket int, full boolean").coalesce(1).write.mode("overwrite").parquet(f"{self.manifest}/batch_id={batch_id}")
+
+    def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of all keys that a batch wrote, as they were before it and as they are since."""
+        target = f"{self.data}/batch_id={batch_id}"
+        buckets = sorted(_written_buckets(self.spark, target))
+        if not buckets:
+            none = self.spark.createDataFrame([], f"{self.schema}, bucket int")
+            return none, none
+        written = self._load([f"{target}/bucket={b}" for b in buckets])
+        old = self.read(batch_id, buckets).join(written.select(*self.keys), self.keys, "left_semi")
+        return old, written.where("NOT gone").drop("gone", "batch_id")
 
 
 def _written_buckets(spark: SparkSession, path: str) -> set[int]:

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluation, prepare
-from fleetlens.plans import forecast, models, scoring as scoring_plans
+from fleetlens.plans import forecast, kpis, models, scoring as scoring_plans
 from fleetlens.plans.health import trained_run
 from fleetlens.sources.tables import read_evaluation_runs
 from fleetlens.spec import DSL, FIBRE
 from fleetlens.streaming.forecast import RESULT_COLUMNS, ForecastStream, read_forecasts
+from fleetlens.streaming import versioned
+from fleetlens.streaming.kpis import KpiRefreshStream
 from fleetlens.streaming.latest import LatestReadingStream, read_latest
 from fleetlens.streaming.scoring import ScoreRequestStream, read_predictions
 from fleetlens.streaming.watcher import RetrainDecisionStream, read_decisions
@@ -88,6 +90,26 @@ def test_latest_reading_stream_equals_batch(spark, odd_dir, landing, state, spec
     assert quarantined == raw.where("timestamp IS NULL").count()
 
 
+def test_kpi_stream_in_small_batches_equals_batch_and_writes_only_changed_devices(spark, odd_dir, landing, state, monkeypatch):
+    monkeypatch.setattr(versioned, "FULL_EVERY", 2)
+    tables = {name: _split_table(odd_dir, name, landing, 3) for name in ("fibre_readings", "dsl_readings", "model_replies", "evaluation_runs")}
+    for upto in (1, 3):
+        for parts in tables.values():
+            _feed(parts, upto)
+        KpiRefreshStream(spark, state, buckets=2).run(landing, max_files_per_trigger=1)
+    want = kpis.fleet_kpis(spark, odd_dir)
+    got = KpiRefreshStream(spark, state, buckets=2).table()
+    assert not mismatches(rows_of(got, want.columns), rows_of(want, want.columns))
+
+    device = pq.read_table(os.path.join(odd_dir, "dsl_readings.parquet")).slice(0, 1)
+    pq.write_table(device, os.path.join(landing, "dsl_readings-last.parquet"))
+    stream = ForecastStream(spark, DSL, state, buckets=2)
+    monkeypatch.setattr(versioned, "FULL_EVERY", 100)
+    stream.run(landing)
+    written = spark.read.parquet(f"{stream.state.data}/batch_id=3")
+    assert written.count() == 1
+
+
 def _ordered_parts_with_late_rows(src_dir, landing, parts):
     """Poll log cut in time order, the last rows of each part arriving with the next one."""
     t = pq.read_table(os.path.join(src_dir, "dataset_polls.parquet")).sort_by("polled_at")
