@@ -48,7 +48,10 @@ class KpiTotals:
         return self.spark.read.schema(kpis.TOTALS_SCHEMA).parquet(f"{self.path}/batch_id={max(batches)}")
 
     def move(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        old, new = old.persist(), new.persist()  # each figure reads them once more
         write_batch(kpis.move_totals(self.read(batch_id), self.totals_of(old), self.totals_of(new)).coalesce(1), self.path, batch_id)
+        old.unpersist()
+        new.unpersist()
 
 
 class KpiRefreshStream:
