@@ -9,6 +9,7 @@ deployments it touches, so that repeated runs and replayed batches change nothin
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluation, governance
 from fleetlens.sources.schemas import EVALUATION_RUNS
@@ -23,7 +24,7 @@ class ChampionRegistry:
         """``registry_dir`` holds the registry and how far its stream has read; name the same folder to go on."""
         self.spark = spark
         self.buckets = buckets
-        self.periods = VersionedBuckets(spark, f"{registry_dir}/periods", governance.REGISTRY_SCHEMA)
+        self.periods = VersionedBuckets(spark, f"{registry_dir}/periods", governance.REGISTRY_SCHEMA, keys=("deployment", "family", "run_id"))
         self.checkpoint = f"{registry_dir}/checkpoint"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -32,8 +33,10 @@ class ChampionRegistry:
         buckets = touched_buckets(fresh)
         if buckets:
             promoted = self.periods.read(before=batch_id, buckets=buckets)
-            merged = governance.champion_periods(fresh, promoted)
-            self.periods.write(merged.withColumn("bucket", bucket_of("deployment", "family", buckets=self.buckets)), batch_id, buckets)
+            merged = governance.champion_periods(fresh, promoted).withColumn("bucket", bucket_of("deployment", "family", buckets=self.buckets))
+            # A run that arrives late can undo promotions that came after it.
+            undone = promoted.join(merged.select("run_id"), "run_id", "left_anti").withColumn("gone", F.lit(True))
+            self.periods.write(merged.withColumn("gone", F.lit(False)).unionByName(undone), batch_id, buckets)
         fresh.unpersist()
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = None):
