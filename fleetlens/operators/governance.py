@@ -86,6 +86,27 @@ def champion_periods(scores: DataFrame, promoted: DataFrame | None = None) -> Da
     )
 
 
+def release_decisions(pairs: DataFrame, champions: DataFrame, trained: DataFrame) -> DataFrame:
+    """Whether each family's newly trained model replaces the champion of each deployment, and why.
+
+    ``pairs (deployment, family)``; ``champions`` as from ``current_champions``; ``trained (family, accuracy, f1_macro, gate_passed)`` has one
+    row a family. A model has to pass its gate and be more accurate, or as accurate with a higher macro F1.
+    """
+    champion = champions.select("deployment", "family", "champion_run_id", F.col("accuracy").alias("champion_accuracy"), F.col("f1_macro").alias("champion_f1_macro"))
+    met = pairs.join(F.broadcast(trained), "family", "left").join(champion, ["deployment", "family"], "left")
+    tied = F.col("accuracy") == F.col("champion_accuracy")
+    decision = (
+        F.when(~F.col("gate_passed"), _decision("keep", "gate_failed"))
+        .when(F.col("champion_run_id").isNull(), _decision("promote", "initial"))
+        .when(F.col("accuracy") > F.col("champion_accuracy"), _decision("promote", "accuracy"))
+        .when(tied & (F.col("f1_macro") > F.col("champion_f1_macro")), _decision("promote", "f1_tie"))
+        .otherwise(_decision("keep", "not_better"))
+    )
+    return met.withColumn("__d", decision).select(
+        "deployment", "family", "champion_run_id", "champion_accuracy", "champion_f1_macro", "accuracy", "f1_macro", "gate_passed", "__d.decision", "__d.reason"
+    )
+
+
 def champions_at_requests(requests: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each scoring request with the champion in force when it arrived; nulls where there was none yet.
 

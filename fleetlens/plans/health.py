@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.parsing import half_up
-from fleetlens.operators import evaluation, kpis, prepare, training
+from fleetlens.operators import evaluation, expected_rate, kpis, prepare, training
 from fleetlens.plans.common import family_snapshot, typed_telemetry
 from fleetlens.sources import schemas
 from fleetlens.sources.sinks import write_results, write_table
@@ -228,3 +228,19 @@ def health_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matrices and scores of each family's forest, and of the fibre forest by vendor, whether or not it passes the gate."""
     runs = [trained_run(spark, data_dir, spec, gate=False) for spec in (FIBRE, DSL)]
     return evaluation.evaluation_records(_both([read_results(spark, f"{run.out_dir}/metrics", schemas.EVALUATION_RUNS).withColumn("run_id", F.lit(k).cast("long")) for k, run in enumerate(runs)]), VENDORS)
+
+
+def dsl_expected_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each DSL line falls short of the rate that healthy lines like it carry; the model and its test error are stored too."""
+    out = new_run_dir(spark, "dsl_expected_rate")
+    snap = family_snapshot(spark, data_dir, DSL).select("device_id", *DSL.features, "health_score")
+    write_table(snap, f"{out}/snapshot")
+    write_table(expected_rate.split_healthy(spark.read.parquet(f"{out}/snapshot")), f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    model = expected_rate.fit_expected_rate(lines)
+    if model is not None:
+        model.write().save(f"{out}/model")
+    write_table(expected_rate.shortfalls(lines, model), f"{out}/shortfalls")
+    found = spark.read.parquet(f"{out}/shortfalls")
+    write_results(expected_rate.test_errors(found), f"{out}/test_errors")
+    return found

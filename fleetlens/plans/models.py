@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluation, governance
-from fleetlens.sources.sinks import append_table
+from fleetlens.plans.health import health_model_evaluation, trained_run
+from fleetlens.sources.sinks import append_table, write_table
 from fleetlens.sources.tables import read_dataset_polls, read_evaluation_runs, read_scoring_requests
+from fleetlens.spec import FAMILIES
 from fleetlens.streaming.registry import ChampionRegistry
 from fleetlens.workspace import new_run_dir, work_root
 
@@ -82,6 +85,25 @@ def current_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.current_champions(champion_registry(spark, data_dir))
 
 
+def release_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lets the newly trained forests challenge the champion of every deployment, and releases those that win.
+
+    The run's ``released`` table names the winners' stored model and figures per deployment. Deployments that it doesn't name keep their champion.
+    """
+    out = new_run_dir(spark, "release")
+    trained = health_model_evaluation(spark, data_dir).where("vendor IS NULL").select("family", "accuracy", "f1_macro", "gate_passed")
+    pairs = read_evaluation_runs(spark, data_dir).select("deployment", "family").distinct()
+    write_table(governance.release_decisions(pairs, current_champions(spark, data_dir), trained), f"{out}/decisions")
+    decisions = spark.read.parquet(f"{out}/decisions")
+    runs = [trained_run(spark, data_dir, spec, gate=False) for spec in FAMILIES.values()]
+    for run in runs:
+        run.model().write().save(f"{out}/models/{run.spec.name}")
+    models = spark.createDataFrame([(run.spec.name, run.model_version, f"{out}/models/{run.spec.name}") for run in runs], "family string, model_version string, model_path string")
+    released = decisions.where(F.col("decision") == "promote").join(F.broadcast(models), "family")
+    write_table(released.select("deployment", "family", "model_version", "model_path", "accuracy", "f1_macro"), f"{out}/released")
+    return decisions
+
+
 def request_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit trail of the online scorer: the champion in force for each request when it arrived."""
     return governance.champions_at_requests(read_scoring_requests(spark, data_dir), _decisions(spark, data_dir))
