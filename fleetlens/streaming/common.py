@@ -9,11 +9,11 @@ DEFAULT_BUCKETS = 64
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files ``<table>*.parquet`` landing in ``source_dir``, read with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """What lands in ``source_dir`` as ``<table>*.parquet``, single files or folders of part files, read with a declared schema."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None):

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from fleetlens.operators import evaluation, prepare
 from fleetlens.plans import forecast, kpis, models, scoring as scoring_plans
 from fleetlens.plans.health import trained_run
+from fleetlens.sources.schemas import DATASET_POLLS
 from fleetlens.sources.tables import read_evaluation_runs
 from fleetlens.spec import DSL, FIBRE
 from fleetlens.streaming.forecast import RESULT_COLUMNS, ForecastStream, read_forecasts
 from fleetlens.streaming import versioned
+from fleetlens.streaming.common import run_available, table_stream
 from fleetlens.streaming.kpis import KpiRefreshStream
 from fleetlens.streaming.latest import LatestReadingStream, read_latest
 from fleetlens.streaming.scoring import ScoreRequestStream, read_predictions
@@ -53,6 +55,17 @@ def state(spark):
     return tempfile.mkdtemp(prefix="stream-state-")
 
 
+def test_streams_read_files_and_folders_of_part_files(spark, landing, state):
+    rows = spark.range(5).select(F.col("id").alias("poll_id"), F.lit("a").alias("deployment"))
+    rows.where("poll_id < 4").repartition(2).write.parquet(os.path.join(landing, "dataset_polls.parquet"))
+    pq.write_table(pa.table({"poll_id": [4], "deployment": ["a"]}), os.path.join(landing, "dataset_polls-later.parquet"))
+    pq.write_table(pa.table({"poll_id": [9], "deployment": ["a"]}), os.path.join(landing, "other.parquet"))
+    seen = []
+    for _ in range(2):  # the second run finds nothing new
+        run_available(table_stream(spark, landing, "dataset_polls", DATASET_POLLS), lambda batch, _: seen.extend(r.poll_id for r in batch.collect()), state)
+    assert sorted(seen) == [0, 1, 2, 3, 4]
+
+
 def test_forecast_stream_equals_batch(spark, odd_dir, landing, state):
     fibre = _split_table(odd_dir, "fibre_readings", landing, 4)
     dsl = _split_table(odd_dir, "dsl_readings", landing, 3)
