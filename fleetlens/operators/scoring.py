@@ -82,6 +82,11 @@ SCORE_COLUMNS = [
     "p_degraded", "p_critical", "confidence", "health", "risk_score", "risk_level", "recommended_action",
     "priority_level", "auto_ticket",
 ]
+SCORE_SCHEMA = (
+    "request_id bigint, instance_no int, family string, device_id string, model_version string, predicted_class string, p_optimal double, "
+    "p_degraded double, p_critical double, confidence double, health double, risk_score double, risk_level string, recommended_action string, "
+    "priority_level int, auto_ticket boolean"
+)
 
 
 def score_valid(validated: DataFrame, model, spec: FamilySpec, model_version: str) -> DataFrame:

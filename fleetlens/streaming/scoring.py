@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import scoring
 from fleetlens.sources.schemas import SCORING_REQUESTS
 from fleetlens.streaming.common import run_available, table_stream, write_batch
+from fleetlens.workspace import exists
 
 
 class ScoreRequestStream:
@@ -41,4 +42,7 @@ class ScoreRequestStream:
 
 
 def read_predictions(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/predictions").select(*scoring.SCORE_COLUMNS)
+    path = f"{state_dir}/predictions"
+    if not exists(spark, path):  # no request has come yet
+        return spark.createDataFrame([], scoring.SCORE_SCHEMA)
+    return spark.read.parquet(path).select(*scoring.SCORE_COLUMNS)

@@ -181,6 +181,19 @@ def test_watcher_stream_goes_on_after_closing_and_keeps_missed_polls(spark, odd_
     assert spark.read.parquet(f"{state}/missed").count() == 3
 
 
+def test_score_stream_reads_a_folder_of_part_files_and_may_wait_for_its_first_request(spark, small_dir, landing, state):
+    run = trained_run(spark, small_dir, FIBRE)
+    stream = ScoreRequestStream(spark, {"fibre": (FIBRE, run.model(), run.model_version)}, state)
+    stream.run(landing)
+    empty = read_predictions(spark, state)
+    assert empty.count() == 0
+    spark.read.parquet(os.path.join(small_dir, "scoring_requests.parquet")).repartition(2).write.parquet(os.path.join(landing, "scoring_requests.parquet"))
+    stream.run(landing)
+    got, want = read_predictions(spark, state), scoring_plans.score_requests(spark, small_dir).where("family = 'fibre'")
+    assert got.dtypes == empty.dtypes
+    assert not mismatches(rows_of(got, got.columns), rows_of(want, got.columns))
+
+
 def test_score_stream_exactly_once(spark, small_dir, landing, state):
     parts = _split_table(small_dir, "scoring_requests", landing, 3)
     dup = pq.read_table(parts[0][0]) if os.path.exists(parts[0][0]) else parts[0][1]
