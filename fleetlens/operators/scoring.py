@@ -30,7 +30,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
     One pass: each body is parsed once, instances are exploded with ``posexplode_outer`` (a
     missing array gives the malformed row, an empty one gives no row), and the feature list is
-    chosen per row by family.
+    chosen per row by family. The values are read once; what is missing is told from them.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     single = F.try_variant_get(F.col("__w"), "$[1]", "variant").isNull()
@@ -45,16 +45,16 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     missing_by_family, values_by_family = None, None
     for spec in FAMILIES.values():
         values = [F.when(is_obj, _feature_value(F.col("__e"), f)) for f in spec.features]
-        missing = F.filter(F.array(*[F.when(v.isNull(), F.lit(f)) for v, f in zip(values, spec.features)]), lambda x: x.isNotNull())
+        missing = F.filter(F.array(*[F.when(F.col("__vals")[i].isNull(), F.lit(f)) for i, f in enumerate(spec.features)]), lambda x: x.isNotNull())
         fam = F.col("family") == spec.name
         missing_by_family = F.when(fam, missing) if missing_by_family is None else missing_by_family.when(fam, missing)
         values_by_family = F.when(fam, F.array(*values)) if values_by_family is None else values_by_family.when(fam, F.array(*values))
     missing_col = F.when(~F.col("__bad"), missing_by_family.otherwise(F.array().cast("array<string>")))
     known = F.col("family").isin(*FAMILIES)
-    checked = staged.select(
+    checked = staged.withColumn("__vals", values_by_family).select(
         "request_id", "family", "device_id", "__bad",
         F.when(~F.col("__bad"), (F.col("__pos") + 1).cast("int")).alias("instance_no"),
-        missing_col.alias("missing_features"), values_by_family.alias("__vals"),
+        missing_col.alias("missing_features"), "__vals",
     )
     status = (
         F.when(F.col("__bad"), "malformed")

@@ -9,7 +9,7 @@ from fleetlens.plans.health import trained_run
 from fleetlens.sources.sinks import write_table
 from fleetlens.sources.tables import read_scoring_requests
 from fleetlens.spec import DSL, FIBRE
-from fleetlens.workspace import new_run_dir
+from fleetlens.workspace import new_run_dir, stored
 
 
 def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    validated = scoring.validate_requests(read_scoring_requests(spark, data_dir))
+    # Stored, so that the requests are read and checked once for both families.
+    validated = stored(spark, scoring.validate_requests(read_scoring_requests(spark, data_dir)), "score_requests")
     parts = []
     for spec in (FIBRE, DSL):
         run = trained_run(spark, data_dir, spec)

@@ -194,6 +194,11 @@ def test_score_stream_reads_a_folder_of_part_files_and_may_wait_for_its_first_re
     assert not mismatches(rows_of(got, got.columns), rows_of(want, got.columns))
 
 
+def test_scored_requests_are_checked_once_for_both_families(spark, small_dir):
+    files = scoring_plans.score_requests(spark, small_dir).inputFiles()
+    assert files and not [f for f in files if "scoring_requests" in f]
+
+
 def test_score_stream_exactly_once(spark, small_dir, landing, state):
     parts = _split_table(small_dir, "scoring_requests", landing, 3)
     dup = pq.read_table(parts[0][0]) if os.path.exists(parts[0][0]) else parts[0][1]
