@@ -3,8 +3,10 @@
 import datetime as dt
 
 from fleetlens.operators import prepare
+from fleetlens.plans import dossier
+from fleetlens.plans.health import trained_run
 from fleetlens.sources.schemas import FIBRE_RAW
-from fleetlens.spec import FIBRE
+from fleetlens.spec import DSL, FIBRE
 
 
 def test_measures_are_parsed_for_the_chosen_readings_only(spark):
@@ -20,3 +22,9 @@ def test_measures_are_parsed_for_the_chosen_readings_only(spark):
     assert got == {"a": (5.5, None, None, 10.0), "b": (7.0, -21.0, 8.0, None)}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" in plan and "RLIKE" not in plan[plan.index("Aggregate"):]
+
+
+def test_dossier_takes_the_snapshot_that_the_forest_was_trained_from(spark, small_dir, monkeypatch):
+    devices = sum(trained_run(spark, small_dir, spec).snapshot(spark).count() for spec in (FIBRE, DSL))
+    monkeypatch.delattr(prepare, "snapshot")
+    assert dossier.device_dossier(spark, small_dir).count() == devices
